@@ -11,7 +11,7 @@ PACKAGES = ("needscope.plans", "needscope.jobs", "needscope.streaming")
 
 
 def runnables(*packages: str) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir, ...)`` that return a DataFrame, by name."""
+    """The public functions that need only ``spark`` and ``data_dir`` and return a DataFrame, by name."""
     found = {}
     for package in map(import_module, packages or PACKAGES):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -23,8 +23,9 @@ def runnables(*packages: str) -> dict[str, Callable[..., DataFrame]]:
 
 def _is_runnable(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     )

@@ -48,11 +48,12 @@ SHARED_VIEWS = {
 
 
 def sql_definitions(folder: Path = Path(__file__).parent) -> dict[str, str]:
-    """The statements below ``folder`` by query name, each complete with the shared views that it uses."""
-    return {path.stem: _standalone(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("*.sql"))}
+    """The statements below ``folder`` by query name, each ready to run."""
+    return {path.stem: standalone(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("*.sql"))}
 
 
-def _standalone(statement: str) -> str:
+def standalone(statement: str) -> str:
+    """``statement`` preceded by the shared views that it uses."""
     views: list[str] = []
     for name, body in reversed(SHARED_VIEWS.items()):
         if re.search(rf"\b{name}\b", " ".join([statement, *views])):

@@ -4,6 +4,8 @@ A *pattern* is one integer holding all the flags of a record. Its low 15 bits ar
 with ``i1`` highest so that patterns sort like their written profiles; the next 15 bits mark the flags
 that are unknown. Shuffles carry one column instead of fifteen, and records with equal flags collapse
 under one grouping key. Flags must be 0, 1 or null.
+
+These expressions run once per fact, so they use bit operations: unlike sums, those need no overflow check.
 """
 
 from collections.abc import Sequence
@@ -30,25 +32,27 @@ def all_known(flags: Sequence[str] = FLAGS) -> Column:
 
 def deprivation_count(flags: Sequence[str] = FLAGS) -> Column:
     """How many of ``flags`` are 1; null if any is unknown."""
-    return F.expr(" + ".join(flags))
+    bits = " | ".join(f"shiftleft({flag}, {_SHIFTS[flag]})" for flag in flags)
+    return F.expr(f"bit_count({bits})")
 
 
 def known_deprivations() -> Column:
     """How many flags are 1, with unknown ones adding nothing."""
-    return F.expr(" + ".join(f"coalesce({flag}, 0)" for flag in FLAGS))
+    bits = " | ".join(f"shiftleft(coalesce({flag}, 0), {by})" for flag, by in _SHIFTS.items())
+    return F.expr(f"bit_count({bits})")
 
 
 def weighted_parts() -> Column:
-    """The domain-weighted score in ``WEIGHT_PARTS``: an integer, so that cutoffs compare exactly."""
+    """The domain-weighted score of ``pattern`` in ``WEIGHT_PARTS``: whole, so cutoffs compare exactly."""
     per_domain = WEIGHT_PARTS // len(DOMAINS)
-    terms = [f"({' + '.join(flags)}) * {per_domain // len(flags)}" for flags in DOMAINS.values()]
+    terms = [f"bit_count(pattern & {mask(*flags)}) * {per_domain // len(flags)}" for flags in DOMAINS.values()]
     return F.expr(" + ".join(terms))
 
 
 def pattern() -> Column:
     """The flag columns packed into the column ``pattern``."""
-    terms = [f"coalesce({flag} * {1 << by}, {COMPLETE_PATTERNS << by})" for flag, by in _SHIFTS.items()]
-    return F.expr(f"{' + '.join(terms)} AS pattern")
+    bits = [f"shiftleft(coalesce({flag}, {COMPLETE_PATTERNS}), {by})" for flag, by in _SHIFTS.items()]
+    return F.expr(f"{' | '.join(bits)} AS pattern")
 
 
 def bit_sql(flag: str) -> str:
@@ -83,6 +87,7 @@ def flag_names() -> Column:
 def linear(weights: Sequence[float], intercept: float = 0.0) -> Column:
     """``intercept`` plus the weights of the flags set in ``pattern``."""
     terms = [
-        f"double({bit_sql(flag)}) * {float(weight)!r}D" for flag, weight in zip(FLAGS, weights, strict=True)
+        f"IF(pattern & {mask(flag)} > 0, {float(weight)!r}D, 0D)"
+        for flag, weight in zip(FLAGS, weights, strict=True)
     ]
     return F.expr(" + ".join([f"{float(intercept)!r}D", *terms]))

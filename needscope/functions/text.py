@@ -3,7 +3,7 @@
 The cleaning functions take the name of a string column.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,22 +28,28 @@ def _trimmed(name: str) -> str:
     return f"btrim(`{name}`, {_WHITE_SPACE_SQL})"
 
 
-def _answered(name: str) -> str:
-    return rf"{_trimmed(name)} NOT RLIKE r'(?i)^({'|'.join(NO_ANSWER)})\z'"
+def _answered(trimmed_text: str) -> str:
+    longest = max(map(len, NO_ANSWER))
+    return f"(octet_length({trimmed_text}) > {longest} OR upper({trimmed_text}) NOT IN {NO_ANSWER})"
 
 
 def _digits(name: str, count: str) -> str:
     return rf"try_cast(regexp_extract({_trimmed(name)}, r'^[0-9]{{{count}}}\z', 0) AS INT)"
 
 
-def is_answered(name: str) -> Column:
-    """Whether the field holds more than white space or a no-answer placeholder."""
-    return F.expr(f"coalesce({_answered(name)}, false)")
+def trimmed(name: str) -> Column:
+    """The field without white space of any kind at either end."""
+    return F.expr(_trimmed(name))
+
+
+def answer_count(fields: Sequence[str]) -> Column:
+    """How many ``fields``, given as SQL, hold more than white space or a no-answer placeholder."""
+    return F.expr(f"size(filter(array({', '.join(fields)}), field -> {_answered(_trimmed('field'))}))")
 
 
 def answer(name: str) -> Column:
-    """The trimmed field, or null if it was not answered."""
-    return F.expr(f"IF({_answered(name)}, {_trimmed(name)}, NULL)")
+    """A field that is already trimmed, or null if it is empty or a no-answer placeholder."""
+    return F.expr(f"IF({_answered(f'`{name}`')}, `{name}`, NULL)")
 
 
 def code(name: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from needscope.operators import indicators
-from needscope.operators.star import Star
+from needscope.operators.star import Star, unique_periods
 from needscope.runtime import spread, work_folder
 from needscope.schema import DIMENSION_KEYS, DIMENSIONS, TABLES
 from needscope.sources.store import TableStore
@@ -19,12 +19,12 @@ def bi_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     star = Star(spark, data_dir)
     kept = (*DIMENSION_KEYS, "survey_year")
-    dated = spread(star.facts).join(star.dimension("period", "survey_year"), "period_sk", "left")
+    dated = spread(star.facts, "record_id").join(star.dimension("period", "survey_year"), "period_sk", "left")
     long_table = indicators.labelled(indicators.long_form(dated, ["record_id", *kept]), star.catalog)
     exports = {LONG_TABLE: long_table.select("record_id", "indicator_code", "indicator_label", "deprived", *kept)}
     for name in DIMENSIONS:
-        attributes = [column for column in TABLES[f"dim_{name}"].names if column not in DIMENSION_KEYS]
-        exports[f"dim_{name}"] = star.dimension(name, *attributes)
+        exports[f"dim_{name}"] = star.tables.read(f"dim_{name}")
+    exports["dim_period"] = unique_periods(exports["dim_period"]).select(TABLES["dim_period"].names)
 
     store = TableStore(spark, output_dir or work_folder(spark, "bi-export"))
     store.replace_all(exports)

@@ -27,31 +27,25 @@ def start_target(store: TableStore, facts: DataFrame) -> None:
 
 
 def prepare_changes(extract: DataFrame, tables: Tables) -> DataFrame:
-    """Versions with the target's keys, flags and measures. Unidentified ones also keep their ``raw`` row."""
-    typed = extract.withColumn("raw", F.expr("IF(record_id IS NULL, struct(*), NULL)")).withColumns(
-        cleaning.typed_numbers(FLAGS)
-    )
+    """The identified versions in ``extract``, with the target's keys, flags and measures."""
+    typed = extract.where("record_id IS NOT NULL").withColumns(cleaning.typed_numbers(FLAGS))
     keys = {name: [f"{name}_sk"] for name in cleaning.DIMENSION_CODES}
     return cleaning.with_counted_poverty(cleaning.with_dimension_columns(typed, tables, keys)).selectExpr(
-        "record_id", *_VERSIONED_VALUES, "raw", "year(received_at) AS delivery"
+        "record_id", "'inserted' AS origin", *_VERSIONED_VALUES, "delivery"
     )
 
 
-def apply_delivery(store: TableStore, name: str, fingerprint: str, changes: DataFrame) -> None:
-    """Merge prepared ``changes`` and commit the target, the quarantine and the delivery's entry together."""
-    newest = cleaning.latest_versions(changes.selectExpr("record_id", *_VERSIONED_VALUES))
-    store.merge(TARGET, newest, "record_id", _newer_wins)
-
-    unidentified = changes.where("record_id IS NULL").select("raw.*").distinct()
+def apply_delivery(store: TableStore, changes: DataFrame, unidentified: DataFrame) -> None:
+    """Merge prepared ``changes`` and quarantine ``unidentified`` rows. Doing it again changes nothing."""
+    store.merge(TARGET, changes, "record_id", _newest_wins)
     if QUARANTINE in store:
         unidentified = unidentified.join(store.read(QUARANTINE), "change_id", "left_anti")
     store.append(QUARANTINE, unidentified)
-    store.commit(deliveries={**store.progress["deliveries"], name: fingerprint})
 
 
 def pending_deliveries(store: TableStore, extract: DataFrame) -> dict[int, str]:
     """The years of arrival, with fingerprints, that are not applied yet or have changed since they were."""
-    fingerprints = extract.groupBy(F.year("received_at")).agg(
+    fingerprints = extract.groupBy("delivery").agg(
         F.expr("concat_ws(':', count(*), sum(hash(change_id)))")
     )
     applied = store.progress["deliveries"]
@@ -69,23 +63,22 @@ def warehouse_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | N
     if TARGET not in store:
         start_target(store, tables.read(FACTS))
 
-    extract = tables.read(EXTRACT)
+    extract = tables.read(EXTRACT).withColumn("delivery", F.year("received_at"))
     pending = pending_deliveries(store, extract)
     if pending:
-        due = extract.where(F.year("received_at").isin(*pending))
-        changes = staged(prepare_changes(due, tables), "deliveries", partition_by=["delivery"])
+        due = extract.where(F.col("delivery").isin(*pending))
+        parts = [
+            staged(prepare_changes(due, tables), "changes", partition_by=["delivery"]),
+            staged(due.where("record_id IS NULL").distinct(), "unidentified", partition_by=["delivery"]),
+        ]
         for year, fingerprint in pending.items():
-            apply_delivery(store, str(year), fingerprint, changes.where(f"delivery = {year}"))
+            apply_delivery(store, *(part.where(f"delivery = {year}").drop("delivery") for part in parts))
+            store.commit(deliveries={**store.progress["deliveries"], str(year): fingerprint})
     return store.read(TARGET).drop("updated_at")
 
 
-def _newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.alias("old").join(changes.alias("new"), "record_id", "full")
-    wins = """new.change_id IS NOT NULL AND (old.change_id IS NULL
-        OR struct(new.updated_at, new.change_id) > struct(old.updated_at, old.change_id))"""
-    origin = "CASE WHEN origin IS NULL THEN 'inserted' WHEN origin = 'kept' AND wins THEN 'updated' ELSE origin END"
-    return both.withColumn("wins", F.expr(wins)).selectExpr(
-        "record_id",
-        f"{origin} AS origin",
-        *(f"IF(wins, new.{name}, old.{name}) AS {name}" for name in _VERSIONED_VALUES),
-    )
+def _newest_wins(versions: DataFrame) -> DataFrame:
+    """One row per changed record. Starting values have no version at all, so any change beats them."""
+    origin = "IF(bool_or(origin <> 'inserted'), 'updated', 'inserted') AS origin"
+    newest = versions.groupBy("record_id").agg(F.expr(origin), cleaning.latest(_VERSIONED_VALUES))
+    return newest.select("record_id", "origin", "latest.*")

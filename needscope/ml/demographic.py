@@ -1,80 +1,116 @@
-"""The risk of poverty from who people are and where they live, without any deprivation flag."""
+"""The risk of poverty from who people are and where they live, without any deprivation flag.
 
-from collections.abc import Mapping
+The model is a scorecard, as proxy means tests use. Each category carries its *evidence*: how far the
+log-odds of poverty among its people lie from everyone's. A logistic regression then weighs the evidence
+of the attributes against each other.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needscope.functions import bands
 from needscope.functions.chance import SEED, TEST_SHARE, draw
-from needscope.runtime import checkpointed, collect_small
+from needscope.runtime import checkpointed, collect_small, constant
 from needscope.schema import PERSON_FIELDS
 
 ATTRIBUTES = (*PERSON_FIELDS, "age", "area", "department")
 
-# Schooling protects differently in town and country, so the two are also one combined category.
-_CATEGORIES = (*PERSON_FIELDS, "age_band", "area", "department", "area_education")
+# Each factor and what it is made of. Schooling protects differently in town and country, hence the pair.
+FACTORS = {
+    **{f"{name}_category": name for name in (*PERSON_FIELDS, "age_band", "department")},
+    "area_education_category": "area, education, area IS NULL",
+}
 
 _LOTS = 1000
-_HASHED_FEATURES = 1 << 14
+_CATEGORIES_PER_FACTOR = 8192
+
+# Every category is credited with this many average people, which reins in the rare ones.
+_PRIOR_PEOPLE = 20
+
 
-# The precision of a normal prior on each log-odds effect. It reins in rare categories only.
-_PRIOR_PRECISION = 10.0
+def with_categories(records: DataFrame) -> DataFrame:
+    """Replace the ``ATTRIBUTES`` with a category number for each of the ``FACTORS``; null is a category.
+
+    Numbers are hashes, so no vocabulary is gathered and the model's size is fixed whatever was typed.
+    """
+    numbers = {name: F.expr(f"pmod(hash({parts}), {_CATEGORIES_PER_FACTOR})") for name, parts in FACTORS.items()}
+    return records.withColumn("age_band", bands.age_band()).withColumns(numbers).drop("age_band", *ATTRIBUTES)
 
 
 def with_lot(records: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add a random ``lot`` that all interviews of a person share, so that they stay on one side of a split."""
+    """Add a random ``lot`` that all interviews of a person share, to keep them on one side of a split."""
     luck = F.nvl2(F.col("person_sk"), draw("person_sk", seed, "person"), draw("record_id", seed, "record"))
     return records.withColumn("lot", F.pmod(luck, F.lit(_LOTS)))
 
 
-def held_out_lots(records: DataFrame, share: float = TEST_SHARE) -> list[int]:
-    """Lots that together hold ``share`` of the records, even if some person has a great many."""
-    sizes: Mapping[int, int] = dict(collect_small(records.groupBy("lot").count(), _LOTS))
-    room, lots = share * sum(sizes.values()), []
+def in_test_lots(records: DataFrame, share: float = TEST_SHARE) -> Column:
+    """Picks lots that together hold ``share`` of ``records``, even if some person has a great many."""
+    sizes = dict(collect_small(records.groupBy("lot").count(), _LOTS))
+    room, picked = share * sum(sizes.values()), [False] * _LOTS
     for lot, size in sorted(sizes.items()):
         if size < room + 0.5:
-            lots.append(lot)
+            picked[lot] = True
             room -= size
-    return lots
+    return constant(picked, "array<boolean>")[F.col("lot")]
 
 
-def fit_risk(training: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of ``is_poor`` on the categories of ``ATTRIBUTES``.
+@dataclass(frozen=True)
+class Scorecard:
+    """Log-odds of poverty: ``base``, plus the ``points`` of a person's category in each factor."""
 
-    People with equal categories are one weighted row, so iterations do not grow with the registry.
-    Categories are hashed: no vocabulary is gathered, and one not seen in training is still scored.
-    """
-    cells = checkpointed(_categorised(training).groupBy(*_CATEGORIES, "is_poor").count())
-    people = cells.agg(F.sum("count")).first()[0]
-    if not people:
-        raise ValueError("There are no training records with a verdict")
-    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(
-        labelCol="is_poor",
-        weightCol="count",
-        family="binomial",
-        regParam=_PRIOR_PRECISION / people,
-        standardization=False,
-        tol=1e-4,
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    base: float
+    points: dict[str, dict[int, float]]
 
+    def probability(self) -> Column:
+        """The risk of being poor, from ``with_categories``. A category not seen in training scores 0."""
+        return 1 / (1 + F.exp(-sum(_looked_up(self.points), F.lit(self.base))))
 
-def with_risk(records: DataFrame, model: PipelineModel) -> DataFrame:
-    """Replace the ``ATTRIBUTES`` with the model's ``probability`` of being poor."""
-    kept = [name for name in records.columns if name not in ATTRIBUTES]
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(_categorised(records)).select(*kept, probability.alias("probability"))
 
+def fit_scorecard(training: DataFrame) -> Scorecard:
+    """Fit on records ``with_categories`` and a verdict.
 
-def _categorised(records: DataFrame) -> DataFrame:
-    """Turn the attributes into text categories, in which an unknown value is one like any other."""
-    banded = records.withColumn("age_band", bands.age_band())
-    return banded.fillna("?", list(_CATEGORIES[:-1])).withColumn(
-        "area_education", F.concat_ws("|", "area", "education")
+    People with equal categories are one weighted row, so iterations do not grow with the registry.
+    """
+    cells = checkpointed(training.groupBy(*FACTORS, "is_poor").agg(F.expr("count(*) AS people")))
+    categories = collect_small(
+        cells.unpivot(["is_poor", "people"], list(FACTORS), "factor", "category")
+        .groupBy("factor", "category")
+        .agg(F.expr("sum(people * is_poor) AS poor"), F.expr("sum(people) AS people"))
     )
+    people = sum(category.people for category in categories) // len(FACTORS)
+    poor = sum(category.poor for category in categories) // len(FACTORS)
+    rate = (poor + 0.5) / (people + 1)
+    if poor in (0, people):
+        return Scorecard(_log_odds(rate), {})
+
+    evidence: dict[str, dict[int, float]] = {name: {} for name in FACTORS}
+    for row in categories:
+        own_rate = (row.poor + _PRIOR_PEOPLE * rate) / (row.people + _PRIOR_PEOPLE)
+        evidence[row.factor][row.category] = _log_odds(own_rate) - _log_odds(rate)
+    regression = LogisticRegression(labelCol="is_poor", weightCol="people", regParam=1 / people, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*_looked_up(evidence)))))
+    points = {
+        factor: {category: weight * value for category, value in evidence[factor].items()}
+        for factor, weight in zip(FACTORS, model.coefficients, strict=True)
+    }
+    return Scorecard(model.intercept, points)
+
+
+def _log_odds(rate: float) -> float:
+    return math.log(rate / (1 - rate))
+
+
+def _looked_up(values: dict[str, dict[int, float]]) -> Sequence[Column]:
+    """For each factor, the value of a row's category, or 0 if it has none."""
+    columns = []
+    for factor, by_category in values.items():
+        keys = constant(list(by_category), "array<int>")
+        table = F.map_from_arrays(keys, constant(list(by_category.values()), "array<double>"))
+        columns.append(F.zeroifnull(F.try_element_at(table, F.col(factor))))
+    return columns

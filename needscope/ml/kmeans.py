@@ -20,6 +20,9 @@ from needscope.schema import FLAGS
 SEGMENTS = 4
 MAX_ITERATIONS = 20
 
+# Among this few patterns, a poor start costs more and a fit costs less, so more starts are made.
+_FEW_PATTERNS = 64
+
 # Distances that agree this closely differ only by floating-point error, and count as tied.
 _TIE = 1e-12
 
@@ -94,14 +97,15 @@ def stored_centres(patterns: DataFrame) -> Centres:
 def fit_centres(
     patterns: DataFrame,
     sizes: Sequence[int] = (SEGMENTS,),
-    starts: int = 2,
+    starts: int = 3,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
 ) -> dict[int, Centres]:
     """For each number of segments in ``sizes``, the cheapest k-means fit out of ``starts`` seeded ones.
 
     Rare flags lie far out once standardised, which gives k-means many local optima; hence the restarts.
-    With fewer patterns than segments, the spare centres repeat the first and stay empty.
+    Each starts from distinct random patterns, because k-means|| can find too few candidates and MLlib
+    then fails. With fewer patterns than segments, the spare centres repeat the first and stay empty.
     """
     scaler = FlagScaler.fit(patterns)
     if not scaler.people:
@@ -110,11 +114,17 @@ def fit_centres(
     points = checkpointed(
         in_fit_order(weights).select(array_to_vector(scaler.features()).alias("features"), "people")
     )
+    distinct = points.count()
+    if distinct <= _FEW_PATTERNS:
+        starts *= 4
 
     def fit(size: int, start: int) -> tuple[float, int, list[list[float]]]:
-        model = KMeans(k=size, seed=seed + start, maxIter=max_iterations, weightCol="people").fit(points)
-        found = [centre.tolist() for centre in model.clusterCenters()]
-        return model.summary.trainingCost, size, found + found[:1] * (size - len(found))
+        if distinct <= size:
+            found = [row.features.toArray().tolist() for row in points.take(size)]
+            return 0.0, size, found + found[:1] * (size - distinct)
+        kmeans = KMeans(k=size, initMode="random", seed=seed + start, maxIter=max_iterations, weightCol="people")
+        model = kmeans.fit(points)
+        return model.summary.trainingCost, size, [centre.tolist() for centre in model.clusterCenters()]
 
     attempts = [partial(fit, size, start) for size in sorted(sizes, reverse=True) for start in range(starts)]
     best: dict[int, Centres] = {}

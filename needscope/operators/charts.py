@@ -82,8 +82,7 @@ def category_ranking(rows: DataFrame, category: str) -> DataFrame:
 
 def tier_boxes(rows: DataFrame) -> DataFrame:
     """The exact quartiles and fences of the score in each official tier."""
-    official = rows.where(F.col("tier").isin(*TIERS))
-    return ranking.with_fences(ranking.exact_quartiles(official, "tier", "score"))
+    return ranking.with_fences(ranking.exact_quartiles(rows, "tier", TIERS, "score"))
 
 
 def boxplot(rows: DataFrame) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needscope.functions import flags, text
-from needscope.operators.star import first_per_key
 from needscope.schema import FLAGS, PERSON_FIELDS, POVERTY_CUTOFF
 from needscope.sources.tables import Tables
 
 # The column by which a typed code finds its row in each dimension.
 DIMENSION_CODES = {"municipality": "municipality_code", "area": "area_code", "tier": "subtier"}
 
-# The order of a record's versions. A struct sorts nulls first, so an undated version is the oldest.
-VERSION = "struct(updated_at, change_id)"
+# The order of a record's versions. An undated version is the oldest.
+VERSION_ORDER = ("updated_at", "change_id")
 
 _NUMBER_PARSERS = {
     "survey_year": text.parse_year,
@@ -33,39 +32,44 @@ def cleaned(changes: DataFrame) -> DataFrame:
 
     ``invalid_fields`` counts the numeric fields that were answered but could not be used.
     """
-    numbers = typed_numbers()
-    invalid = [(value.isNull() & text.is_answered(name)) for name, value in numbers.items()]
-    return changes.withColumns(
-        {
-            **{name: F.upper(text.answer(name)) for name in (*DIMENSION_CODES.values(), *PERSON_FIELDS)},
-            **numbers,
-            "remarks": text.answer("remarks"),
-            "invalid_fields": F.size(F.array_remove(F.array(*invalid), False)),
-        }
-    )
+    texts = {name: text.code(name) for name in (*DIMENSION_CODES.values(), *PERSON_FIELDS)}
+    texts["remarks"] = text.trimmed("remarks")
+    numbers = {f"typed_{name}": value for name, value in typed_numbers().items()}
+    # Each field is parsed in the first step and only judged in the second, so none is trimmed twice.
+    unparsed = [f"IF(typed_{name} IS NULL, {name}, NULL)" for name in _NUMBER_PARSERS]
+    judged = {
+        **{name: text.answer(name) for name in texts},
+        **{name: F.expr(f"typed_{name}") for name in _NUMBER_PARSERS},
+        "invalid_fields": text.answer_count(unparsed),
+    }
+    return changes.withColumns(texts | numbers).withColumns(judged).drop(*numbers)
 
 
 def latest(columns: Sequence[str]) -> Column:
     """The aggregate ``latest``: a struct of ``columns`` from the newest version in a group."""
-    return F.expr(f"max_by(struct({', '.join(columns)}), {VERSION}) AS latest")
+    return F.expr(f"max_by(struct({', '.join(columns)}), struct({', '.join(VERSION_ORDER)})) AS latest")
 
 
 def latest_versions(changes: DataFrame) -> DataFrame:
     """The newest version of each identified record.
 
-    Every task keeps one version per record before the shuffle, however many versions a record has.
+    Spark applies the limit of one row per record in every task before the shuffle too, so a record with
+    very many versions does not pile up in one window.
     """
-    columns = [name for name in changes.columns if name != "record_id"]
-    identified = changes.where("record_id IS NOT NULL")
-    return identified.groupBy("record_id").agg(latest(columns)).select("record_id", "latest.*")
+    newest_first = Window.partitionBy("record_id").orderBy(*map(F.desc_nulls_last, VERSION_ORDER))
+    numbered = changes.where("record_id IS NOT NULL").withColumn("recency", F.row_number().over(newest_first))
+    return numbered.where("recency = 1").drop("recency")
 
 
 def with_dimension_columns(changes: DataFrame, tables: Tables, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace typed codes with the ``wanted`` columns of each dimension; an unknown code gives nulls."""
+    """Replace typed codes with the ``wanted`` columns of each dimension; an unknown code gives nulls.
+
+    Should a dimension list a code twice, the lower key is used, so that no record is doubled.
+    """
     for dimension, columns in wanted.items():
         code = DIMENSION_CODES[dimension]
-        members = tables.lookup(f"dim_{dimension}").withColumn("known_code", F.col(code))
-        lookup = first_per_key(members, "known_code", f"{dimension}_sk", columns)
+        member = [F.expr(f"min_by({name}, {dimension}_sk) AS {name}") for name in columns]
+        lookup = tables.lookup(f"dim_{dimension}").groupBy(F.expr(f"{code} AS known_code")).agg(*member)
         typed = changes.withColumn("known_code", text.code(code)).drop(code)
         changes = typed.join(lookup, "known_code", "left").drop("known_code")
     return changes

@@ -14,12 +14,11 @@ def value_counts(rows: DataFrame, variables: Sequence[str], by: Sequence[str] =
 
     ``bucket`` is the value as text; null is a bucket.
     """
-    variable_name = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in variables)
-    bucket = ", ".join(f"string({name})" for name in variables)
     return (
-        rows.groupingSets([[name, *by] for name in variables], *variables, *by)
-        .agg(F.expr(f"CASE {variable_name} END AS variable_name"), F.expr("count(*) AS people"))
-        .selectExpr("variable_name", f"coalesce({bucket}) AS bucket", *by, "people")
+        rows.selectExpr(*by, *(f"string({name}) AS {name}" for name in variables))
+        .unpivot(list(by), list(variables), "variable_name", "bucket")
+        .groupBy("variable_name", "bucket", *by)
+        .agg(F.expr("count(*) AS people"))
     )
 
 

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needscope.runtime import collect_small, constant
+from needscope.runtime import collect_small, constant, shuffle_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -25,7 +25,7 @@ _BLOCKS_PER_LOG_UNIT = 4096
 
 def block_count(rows: DataFrame, one_in: int = 1) -> int:
     """Enough blocks that the leading ``1 / one_in`` of them can still fill every shuffle partition."""
-    return min(_MAX_BLOCKS, one_in * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(_MAX_BLOCKS, one_in * shuffle_partitions(rows.sparkSession))
 
 
 def hash_block(draw: str, blocks: int) -> Column:
@@ -34,7 +34,7 @@ def hash_block(draw: str, blocks: int) -> Column:
 
 
 def block_boundaries(rows: DataFrame, key: Sequence[str], blocks: int) -> list[dict]:
-    """Values of the ``key`` columns that cut ``rows`` into about ``blocks`` blocks of similar size.
+    """Values of the null-free ``key`` that cut ``rows`` into about ``blocks`` blocks of similar size.
 
     They are read off a fixed number of probe rows, chosen by hash. The probes steer only where the
     work is split; they do not affect any rank.
@@ -45,16 +45,16 @@ def block_boundaries(rows: DataFrame, key: Sequence[str], blocks: int) -> list[d
     return [probe.asDict() for probe in ordered[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]]
 
 
-def with_range_block(rows: DataFrame, key: Sequence[str], boundaries: Sequence[dict]) -> DataFrame:
-    """Add ``block``: how many ``boundaries`` lie at or below the row's ``key``, by binary search."""
-    edges = constant(boundaries, f"array<{rows.select(*key).schema.simpleString()}>")
-    rows = rows.withColumn("block", F.lit(0))
-    value, block = F.struct(*key), F.col("block")
-    for power in reversed(range(len(boundaries).bit_length())):
-        stride = 1 << power
-        reached = F.get(edges, block + (stride - 1)) <= value
-        rows = rows.withColumn("block", F.when(reached, block + stride).otherwise(block))
-    return rows
+def range_block(rows: DataFrame, key: Sequence[str], blocks: int) -> Column:
+    """The block of a row that is ordered by ``key``, by binary search among the ``block_boundaries``."""
+    edges = constant(block_boundaries(rows, key, blocks), f"array<{rows.select(*key).schema.simpleString()}>")
+    strides = constant([1 << power for power in reversed(range(blocks.bit_length() + 1))], "array<int>")
+
+    def advance(block: Column, stride: Column) -> Column:
+        reached = F.get(edges, block + stride - 1) <= F.struct(*key)
+        return F.when(reached, block + stride).otherwise(block)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def leading_share(rows: DataFrame, groups: Sequence[str], order: Sequence[str], one_in: int) -> DataFrame:
@@ -66,7 +66,8 @@ def leading_share(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
     keys = [*groups, "block"]
-    starts = _block_starts(rows, groups, F.count("*")).where(f"block_start * {one_in} < group_size")
+    blocks = rows.groupBy(*keys).agg(F.expr("count(*) AS block_size"))
+    starts = _with_block_starts(blocks, groups).where(f"block_start * {one_in} < group_size")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
         _join_blocks(rows, starts, keys)
@@ -76,29 +77,54 @@ def leading_share(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
     )
 
 
-def exact_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group: ``minimum``, ``q1``, ``median``, ``q3``, ``maximum`` and ``mean`` of the known values.
+def exact_quartiles(rows: DataFrame, group: str, labels: Sequence[str], value: str) -> DataFrame:
+    """``minimum``, ``q1``, ``median``, ``q3``, ``maximum`` and ``mean`` for each of a group's ``labels``.
 
-    A quartile sits at position ``(n - 1) * p`` of the sorted values and is interpolated linearly.
-    Equal values are counted before the shuffle, and blocks are equally wide on a logarithmic scale,
-    which bounds their number for any finite values.
+    A quartile sits at position ``(n - 1) * p`` of the sorted known values and is interpolated linearly.
+    Equal values are counted before the shuffle. Blocks are equally wide on a logarithmic scale, which
+    bounds their number for any finite values, and only those that hold a quartile are sorted.
     """
     histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(group, F.col(value).cast("double").alias("value"))
-        .agg(F.count("*").alias("weight"))
+        rows.where(f"{group} IS NOT NULL AND {value} IS NOT NULL")
+        .where(F.col(group).isin(*labels))
+        .groupBy(group, F.expr(f"double({value}) AS value"))
+        .agg(F.expr("count(*) AS weight"))
         .withColumn("block", F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BLOCKS_PER_LOG_UNIT})"))
     )
-    keys = [group, "block"]
-    running = F.sum("weight").over(Window.partitionBy(*keys).orderBy("value"))
-    placed = _join_blocks(histogram, _block_starts(histogram, [group], F.sum("weight")), keys).withColumn(
-        "up_to_here", F.col("block_start") + running
-    )
-    return placed.groupBy(group).agg(
+    keys, whole_group = [group, "block"], Window.partitionBy(group)
+    blocks = histogram.groupBy(*keys).agg(
+        F.expr("sum(weight) AS block_size"),
         F.expr("min(value) AS minimum"),
-        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
         F.expr("max(value) AS maximum"),
-        F.expr("sum(value * weight) / sum(weight) AS mean"),
+        F.expr("sum(value * weight) AS total"),
+    )
+    holds_quartile = " OR ".join(
+        f"ceil({place}) >= block_start AND floor({place}) < block_start + block_size"
+        for place in map(_place, QUARTILES.values())
+    )
+    needed = (
+        _with_block_starts(blocks, [group])
+        .withColumns(
+            {
+                "minimum": F.min("minimum").over(whole_group),
+                "maximum": F.max("maximum").over(whole_group),
+                "total": F.sum("total").over(whole_group),
+            }
+        )
+        .where(holds_quartile)
+    )
+    # A quartile lies between two values, so no more than six blocks per label are broadcast.
+    running = F.sum("weight").over(Window.partitionBy(*keys).orderBy("value"))
+    return (
+        _join_blocks(histogram, F.broadcast(needed), keys)
+        .withColumn("up_to_here", F.col("block_start") + running)
+        .groupBy(group)
+        .agg(
+            F.expr("min(minimum) AS minimum"),
+            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+            F.expr("max(maximum) AS maximum"),
+            F.expr("max(total) / max(group_size) AS mean"),
+        )
     )
 
 
@@ -108,26 +134,22 @@ def with_fences(quartiles: DataFrame, reach: float = 1.5) -> DataFrame:
     return quartiles.withColumns({"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin})
 
 
+def _place(share: float) -> str:
+    return f"(group_size - 1) * {share}D"
+
+
 def _quantile(share: float) -> Column:
-    place = f"(group_size - 1) * {share}D"
+    place = _place(share)
     below = f"min(IF(up_to_here > floor({place}), value, NULL))"
     above = f"min(IF(up_to_here > ceil({place}), value, NULL))"
     return F.expr(f"{below} + ({above} - {below}) * max({place} - floor({place}))")
 
 
-def _block_starts(rows: DataFrame, groups: Sequence[str], size: Column) -> DataFrame:
-    """Per block: ``block_size``, the rows before it as ``block_start``, and ``group_size``."""
-    group = Window.partitionBy(*groups)
-    total = F.sum("block_size")
-    return (
-        rows.groupBy(*groups, "block")
-        .agg(size.alias("block_size"))
-        .withColumns(
-            {
-                "block_start": total.over(group.orderBy("block")) - F.col("block_size"),
-                "group_size": total.over(group),
-            }
-        )
+def _with_block_starts(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Given each ``block_size``, add the rows before the block as ``block_start``, and ``group_size``."""
+    group, total = Window.partitionBy(*groups), F.sum("block_size")
+    return blocks.withColumns(
+        {"block_start": total.over(group.orderBy("block")) - F.col("block_size"), "group_size": total.over(group)}
     )
 
 

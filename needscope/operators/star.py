@@ -1,31 +1,34 @@
 """The star join: facts with just those attributes of their dimensions that a report asks for."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.functions import flags
+from needscope.operators.skew import hot_keys, salted_join
 from needscope.schema import DIMENSIONS, FACTS, FLAGS, TABLES
 from needscope.sources.tables import Tables
 
 # The dashboard shows only facts that have a row in each of these dimensions.
 DASHBOARD_DIMENSIONS = ("municipality", "person", "tier", "area")
 
+# Tells apart even identical copies of a record in different file splits, and is the same on a retry.
+_SCATTER = "hash(record_id, _metadata.file_size, _metadata.file_block_start) AS scatter"
+
 _FACT_COLUMNS = TABLES[FACTS].names
 _DIMENSION_OF = {
     column: dimension
     for dimension in DIMENSIONS
-    for column in TABLES[f"dim_{dimension}"].names
+    for column in (*TABLES[f"dim_{dimension}"].names, f"{dimension}_rows")
     if column not in _FACT_COLUMNS
 }
 
 
-def first_per_key(table: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
-    """One row per ``key``, the lowest in the unique column ``order``, so a join cannot multiply rows."""
-    if not columns:
-        return table.select(key).distinct()
-    return table.groupBy(key).agg(*(F.expr(f"min_by({name}, {order}) AS {name}") for name in columns))
+def unique_periods(calendar: DataFrame) -> DataFrame:
+    """The first line of each period in the calendar, with its number of lines as ``period_rows``."""
+    first_line = [f"min_by({name}, line_no) AS {name}" for name in calendar.columns if name != "period_sk"]
+    return calendar.groupBy("period_sk").agg(*map(F.expr, first_line), F.expr("count(*) AS period_rows"))
 
 
 class Star:
@@ -45,11 +48,13 @@ class Star:
         return self.tables.lookup("indicator_catalog")
 
     def dimension(self, name: str, *columns: str) -> DataFrame:
-        """A dimension's key and ``columns``, one row per key. A repeated period takes its first line."""
+        """A dimension's key and ``columns``, one row per key and ready to be joined.
+
+        Beside its stored columns it has ``NAME_rows``, the number of stored rows with that key.
+        """
         table = self.tables.lookup(f"dim_{name}")
-        if name == "period":
-            return first_per_key(table, "period_sk", "line_no", columns)
-        return table.select(f"{name}_sk", *columns)
+        members = unique_periods(table) if name == "period" else table.selectExpr("*", f"1 AS {name}_rows")
+        return members.selectExpr(f"{name}_sk", *columns)
 
     def rows(self, *columns: str, matching: Collection[str] = ()) -> DataFrame:
         """One row per fact with the named columns of the fact table and of its dimensions.
@@ -57,22 +62,23 @@ class Star:
         A fact must have a row in each dimension of ``matching``; the others give nulls where it has
         none. Dimensions that are neither asked for nor required are not read.
 
-        The person dimension grows with the facts, so its join is the only one that shuffles them, and
-        adaptive execution splits the partition of a hot or null key. The order of joins keeps that
-        shuffle small: those that can drop facts come before it, those that only widen them after.
+        The person dimension grows with the facts, so normally its join is the only one that shuffles
+        them. To keep that shuffle small the flags travel packed, joins that can drop facts come before
+        it, and joins that only widen them after. Any join that shuffles has its hot keys salted.
         """
         attributes = {name: [c for c in columns if _DIMENSION_OF.get(c) == name] for name in DIMENSIONS}
         used = [name for name in DIMENSIONS if attributes[name] or name in matching]
         used.sort(key=lambda name: 1 if name == "person" else 0 if name in matching else 2)
-        pack_flags = "person" in used and set(FLAGS) <= set(columns)
+        shuffled = [name for name in used if not self.tables.is_small(f"dim_{name}")]
 
-        rows = self.facts
-        if pack_flags:
-            rows = rows.select("*", flags.pattern())
+        rows = facts = self.facts
+        if shuffled:
+            rows = facts.select("*", flags.pattern(), F.expr(_SCATTER))
         for name in used:
-            how = "inner" if name in matching else "left"
-            rows = rows.join(self.dimension(name, *attributes[name]), f"{name}_sk", how)
-        if pack_flags:
+            key, how = f"{name}_sk", "inner" if name in matching else "left"
+            hot = hot_keys(facts, key) if name in shuffled else ()
+            rows = salted_join(rows, self.dimension(name, *attributes[name]), key, how, hot, "scatter")
+        if shuffled and set(FLAGS) <= set(columns):
             rows = rows.withColumns(flags.unpacked())
         return rows.selectExpr(*columns)
 

@@ -11,7 +11,7 @@ from needscope.ml import demographic, forest, pca, ridge
 from needscope.ml.features import FlagScaler, every_pattern, raw_features
 from needscope.operators import frequencies, indicators, listing
 from needscope.operators.star import Star
-from needscope.runtime import checkpointed, constant, small_frame, staged, work_folder
+from needscope.runtime import checkpointed, small_frame, staged, work_folder
 from needscope.schema import FLAGS, PERSON_FIELDS
 
 # The attributes that are ranked as features beside the flags.
@@ -132,9 +132,10 @@ def demographic_poverty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the estimate available before an interview. A person is never in both training and test.
     """
     rows = Star(spark, data_dir).rows("record_id", "person_sk", "is_poor", *demographic.ATTRIBUTES)
-    records = staged(demographic.with_lot(rows.where("is_poor IS NOT NULL").distinct()), "judged-records")
-    held_out = F.array_contains(constant(demographic.held_out_lots(records), "array<bigint>"), F.col("lot"))
-    model = demographic.fit_risk(records.where(~held_out))
-    return demographic.with_risk(records, model).select(
-        "record_id", "is_poor", split_name(held_out).alias("split"), "probability"
+    described = demographic.with_lot(demographic.with_categories(rows.where("is_poor IS NOT NULL")))
+    records = staged(described.drop("person_sk").distinct(), "judged-records")
+    held_out = demographic.in_test_lots(records)
+    scorecard = demographic.fit_scorecard(records.where(~held_out))
+    return records.select(
+        "record_id", "is_poor", split_name(held_out).alias("split"), scorecard.probability().alias("probability")
     )

@@ -61,10 +61,14 @@ def deprivation_score(spark: SparkSession, data_dir: str, cutoff: int = POVERTY_
 
     A record is poor by count from ``cutoff`` deprivations, and by weight from a third of the total.
     """
-    counted = Star(spark, data_dir).facts.select(
-        "record_id", flags.deprivation_count().alias("deprivations"), flags.weighted_parts().alias("parts")
+    counted = (
+        Star(spark, data_dir)
+        .facts.select("record_id", flags.pattern())
+        .distinct()
+        .selectExpr("record_id", f"IF(pattern < {flags.COMPLETE_PATTERNS}, pattern, NULL) AS pattern")
+        .withColumns({"deprivations": F.bit_count("pattern"), "parts": flags.weighted_parts()})
     )
-    return counted.distinct().selectExpr(
+    return counted.selectExpr(
         "record_id",
         "deprivations",
         f"int(deprivations >= {cutoff}) AS poor_by_count",
@@ -88,25 +92,15 @@ def star_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why batch and dashboard totals differ: facts that lack dimensions, are repeated or get multiplied."""
-    star = Star(spark, data_dir)
-    # Copies of a record are identical, so they can be counted first and joined once.
-    records = star.facts.groupBy("record_id", "is_poor", *(f"{name}_sk" for name in DIMENSIONS)).count()
-    for name in sorted(DIMENSIONS, key=lambda name: name != "person"):
-        key = f"{name}_sk"
-        if name == "period":
-            members = star.tables.lookup("dim_period").groupBy(key).agg(F.expr("count(*) AS in_period"))
-        else:
-            members = star.dimension(name).withColumn(f"in_{name}", F.lit(1))
-        records = records.join(members, key, "left")
-
-    on_dashboard = " AND ".join(f"in_{name} IS NOT NULL" for name in DASHBOARD_DIMENSIONS)
-    missing = names_where({name: f"in_{name} IS NULL" for name in DIMENSIONS})
-    return records.groupBy(missing.alias("missing_dims")).agg(
-        F.expr("sum(count) AS facts"),
-        F.expr("count(*) AS distinct_records"),
-        F.expr("sum(IF(is_poor = 1, count, 0)) AS poor"),
-        F.expr(f"sum(IF({on_dashboard}, count, 0)) AS dashboard_rows"),
-        F.expr("sum(count * coalesce(in_period, 1)) AS wide_rows"),
+    rows = Star(spark, data_dir).rows("record_id", "is_poor", *(f"{name}_rows" for name in DIMENSIONS))
+    on_dashboard = " AND ".join(f"{name}_rows IS NOT NULL" for name in DASHBOARD_DIMENSIONS)
+    missing = names_where({name: f"{name}_rows IS NULL" for name in DIMENSIONS})
+    return rows.groupBy(missing.alias("missing_dims")).agg(
+        F.expr("count(*) AS facts"),
+        F.expr("count(DISTINCT record_id) AS distinct_records"),
+        F.expr("count_if(is_poor = 1) AS poor"),
+        F.expr(f"count_if({on_dashboard}) AS dashboard_rows"),
+        F.expr("sum(coalesce(period_rows, 1)) AS wide_rows"),
     )
 
 
@@ -116,7 +110,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, persons, places = map(tables.read, (FACTS, "dim_person", "dim_municipality"))
     lookups = {f"{name}_sk": tables.lookup(f"dim_{name}") for name in DIMENSIONS if name != "person"}
     audits = [
-        (FACTS, quality.row_checks(facts, facts.columns, VALID_RANGES[FACTS], lookups)),
+        (FACTS, quality.row_checks(facts, facts.columns, VALID_RANGES[FACTS])),
+        (FACTS, quality.row_checks(facts, parents=lookups)),
         (FACTS, quality.orphan_check(facts, "person_sk", persons)),
         (FACTS, quality.duplicate_check(facts, "record_id")),
         ("dim_person", quality.row_checks(persons, persons.columns, VALID_RANGES["dim_person"])),

@@ -56,10 +56,12 @@ def refine_stored_clusters(
     )
 
 
-def choose_k(spark: SparkSession, data_dir: str, sizes: Sequence[int] = range(2, 9)) -> DataFrame:
+def choose_k(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = range(2, 9), starts: int = 2
+) -> DataFrame:
     """The k-means cost (for the elbow) and silhouette of each number of segments, marking the best."""
     patterns = weighted_patterns(Star(spark, data_dir).facts)
-    fits = kmeans.fit_centres(patterns, sizes)
+    fits = kmeans.fit_centres(patterns, sizes, starts)
 
     def assess(size: int) -> dict:
         centres = fits[size]

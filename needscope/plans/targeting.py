@@ -63,22 +63,20 @@ def priority_records(spark: SparkSession, data_dir: str, one_in: int = 10) -> Da
     Records are ordered by score, then by their number of deprivations, then by id.
     """
     star = Star(spark, data_dir)
-    candidates = star.rows(
-        "record_id", "municipality_sk", "tier_sk", "score", *FLAGS, matching=["municipality"]
-    ).where("score IS NOT NULL")
     # Negated, the measures of need sort ascending like the rest of the key.
-    keyed = candidates.select(
+    keyed = star.facts.where("score IS NOT NULL AND municipality_sk IS NOT NULL").select(
         "municipality_sk",
         F.expr("-score AS by_score"),
         (-flags.known_deprivations()).alias("by_deprivations"),
         "record_id",
         "tier_sk",
     )
-    group, *order = key = ["municipality_sk", "by_score", "by_deprivations", "record_id"]
-    boundaries = ranking.block_boundaries(keyed, key, ranking.block_count(keyed, one_in))
-    blocked = ranking.with_range_block(keyed.distinct(), key, boundaries)
+    order = ["by_score", "by_deprivations", "record_id"]
+    block = ranking.range_block(keyed, order, ranking.block_count(keyed, one_in))
+    records = keyed.withColumn("block", block).distinct()
     return (
-        ranking.leading_share(blocked, [group], order, one_in)
+        ranking.leading_share(records, ["municipality_sk"], order, one_in)
+        .join(star.dimension("municipality"), "municipality_sk")
         .join(star.dimension("tier", "tier"), "tier_sk", "left")
         .selectExpr(
             "record_id",

@@ -58,13 +58,19 @@ def staged(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share the rows of a file scan among all cores if it has too few splits to keep them busy.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is divided among before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share the rows of a file scan among all cores by ``key``, if it has too few splits to keep them busy.
 
     For steps that do much work per row. A large input has splits to spare and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def collect_small(frame: DataFrame, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -14,6 +14,9 @@ from needscope.sources.files import Files
 
 MANIFEST = "manifest.json"
 
+# The most changes whose keys a merge copies to every executor instead of shuffling the stored rows.
+BROADCAST_KEYS = 1_000_000
+
 
 class TableStore:
     """Named tables in a folder, with a manifest that lists the Parquet paths of each.
@@ -66,23 +69,26 @@ class TableStore:
         """Add ``rows`` to a table, which need not exist yet."""
         self._write(name, rows, kept=self._tables[name]["paths"] if name in self else [])
 
-    def merge(
-        self, name: str, changes: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, name: str, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``changes``, rewriting only the files that hold one of their keys.
 
-        ``combine`` gets the rows of those files and the changes, and returns what takes their place.
-        The files are found by reading the key column alone.
+        ``resolve`` gets the changes together with the stored rows of their keys, and returns one row per
+        key. The files are found by reading the key column alone. Keys must not be null.
         """
         stored = self.read(name)
         all_files = {_relative(path) for path in stored.inputFiles()}
-        holders = stored.select(key, "_metadata.file_path").join(changes.select(key).distinct(), key, "left_semi")
+        keys = changes.select(key).distinct().hint("broadcast" if changes.count() <= BROADCAST_KEYS else "merge")
+        holders = stored.select(key, "_metadata.file_path").join(keys, key, "left_semi")
         touched = {
             _relative(row.file_path)
             for row in collect_small(holders.select("file_path").distinct(), len(all_files))
         }
         affected = self._read(name, [f"{self._folder}/{path}" for path in sorted(touched)])
-        self._write(name, combine(affected, changes).select(*stored.columns), sorted(all_files - touched))
+        # With the same filter on both joins, they share one shuffle if the keys are too many to broadcast.
+        affected = affected.where(f"{key} IS NOT NULL")
+        resolved = resolve(affected.join(keys, key, "left_semi").unionByName(changes))
+        rewritten = affected.join(keys, key, "left_anti").unionByName(resolved)
+        self._write(name, rewritten.selectExpr(*stored.columns), kept=sorted(all_files - touched))
 
     def commit(self, **progress: Any) -> None:
         """Publish every change since the last commit, together with updates to ``progress``."""

@@ -6,36 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.runtime import run_together, spread, work_folder
-from needscope.schema import STAR_TABLES, TABLES
+from needscope.schema import FACTS, STAR_TABLES, TABLES
 from needscope.sources.csv_tables import read_csv, write_csv
 from needscope.sources.files import Files
 from needscope.sources.store import TableStore
 
-# The largest lookup table, in bytes on disk, that is copied to every executor.
+# The largest lookup table, in bytes on disk, that is copied to every executor, and the setting for it.
 BROADCAST_BYTES = 4 * 1024 * 1024
+BROADCAST_SETTING = "spark.needscope.broadcastBytes"
 
 
 class Tables:
     """A folder that holds each table as ``NAME.parquet``, as ``NAME.csv`` or in a ``TableStore``."""
 
-    def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
-        self._broadcast_bytes = broadcast_bytes
+        self._broadcast_bytes = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
         self._files = Files(spark)
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. No Spark job runs until its rows are needed."""
-        return self._open(name)[0]
+        match self._paths(name):
+            case [path] if path == f"{self._folder}/{name}.parquet":
+                return self.spark.read.schema(TABLES[name]).parquet(path)
+            case [path] if path == f"{self._folder}/{name}.csv":
+                return read_csv(self.spark, path, TABLES[name])
+            case _:
+                return TableStore(self.spark, self._folder).read(name)
+
+    def is_small(self, name: str) -> bool:
+        """Whether the table's files are small enough for it to be broadcast."""
+        return sum(map(self._files.size, self._paths(name))) <= self._broadcast_bytes
 
     def lookup(self, name: str) -> DataFrame:
-        """A table to join to: broadcast if its files are measured to be small, else left to a shuffle."""
-        table, paths = self._open(name)
-        return F.broadcast(table) if sum(map(self._files.size, paths)) <= self._broadcast_bytes else table
+        """A table to join to: by broadcast if it is measured to be small, else by a sort-merge join.
+
+        Spark's own estimate is not relied on, since it takes millions of well compressed keys for small.
+        """
+        return self.read(name).hint("broadcast" if self.is_small(name) else "merge")
 
-    def export_csv(self, folder: str, names: tuple[str, ...] = STAR_TABLES) -> None:
-        """Copy tables to a new folder as ``NAME.csv``, the form in which they are handed over."""
-        writes = [partial(write_csv, spread(self.read(name)), f"{folder}/{name}.csv") for name in names]
+    def export_csv(self, folder: str) -> None:
+        """Copy the star's tables to a new folder as ``NAME.csv``, the form in which they are handed over."""
+        tables = {name: self.read(name) for name in STAR_TABLES}
+        tables[FACTS] = spread(tables[FACTS], "record_id")
+        writes = [partial(write_csv, table, f"{folder}/{name}.csv") for name, table in tables.items()]
         run_together(self.spark, writes)
 
     def columnar(self, names: tuple[str, ...]) -> str:
@@ -49,13 +64,12 @@ class Tables:
         run_together(self.spark, [partial(self.read(name).write.parquet, f"{folder}/{name}.parquet") for name in names])
         return folder
 
-    def _open(self, name: str) -> tuple[DataFrame, list[str]]:
+    def _paths(self, name: str) -> list[str]:
         parquet, csv = f"{self._folder}/{name}.parquet", f"{self._folder}/{name}.csv"
-        if self._files.exists(parquet):
-            return self.spark.read.schema(TABLES[name]).parquet(parquet), [parquet]
-        if self._files.exists(csv):
-            return read_csv(self.spark, csv, TABLES[name]), [csv]
+        for path in (parquet, csv):
+            if self._files.exists(path):
+                return [path]
         store = TableStore(self.spark, self._folder)
         if name in store:
-            return store.read(name), store.paths(name)
+            return store.paths(name)
         raise FileNotFoundError(f"Table {name} is missing: found neither {parquet} nor {csv}")

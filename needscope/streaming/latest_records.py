@@ -40,10 +40,9 @@ def _upsert(store: TableStore, batch: DataFrame) -> None:
     store.merge(LATEST_RECORDS, staged(histories, "new-versions"), "record_id", _combine_histories)
 
 
-def _combine_histories(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _combine_histories(histories: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(new)
-        .groupBy("record_id")
+        histories.groupBy("record_id")
         .agg(
             cleaning.latest(_VERSION_COLUMNS),
             F.expr("sum(versions) AS versions"),

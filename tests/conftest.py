@@ -53,6 +53,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_registry(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """A realistic, an awkward and an empty registry in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def populated_dir(request) -> str:
+    """Registries that have rows to fit on, yet few enough for brute-force checks."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def registry(tmp_path_factory):
     """Writes a registry from rows given by table name, and returns its folder."""

@@ -1,7 +1,9 @@
-"""Comparing results, running SQL definitions and changing settings for a moment."""
+"""Comparing results, running SQL definitions, changing settings for a moment and stopping jobs."""
 
+import itertools
 import math
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -9,7 +11,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from needscope.definitions import standalone
 from needscope.schema import FACTS, FLAGS, TABLES
+from needscope.sources.store import TableStore
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -17,7 +21,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.sql(statement).to_arrow_table()
+        return database.sql(standalone(statement)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -79,3 +83,26 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, committed: bool = False, marker: str | None = None):
+    """Stop at the given commit of a table store: just before it, or just after it if ``committed``.
+
+    With a ``marker``, only commits that record that kind of progress are counted.
+    """
+    commit, commits = TableStore.commit, itertools.count(1)
+
+    def commit_or_stop(store: TableStore, **progress) -> None:
+        is_last = (marker is None or marker in progress) and next(commits) == number
+        if committed or not is_last:
+            commit(store, **progress)
+        if is_last:
+            raise Stopped
+
+    with patch.object(TableStore, "commit", commit_or_stop):
+        yield

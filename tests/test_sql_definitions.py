@@ -10,8 +10,6 @@ QUERIES = runnables()
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_query_matches_its_definition(spark, data_dir, name):
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, DEFINITIONS[name]))
