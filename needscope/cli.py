@@ -14,6 +14,7 @@ from needscope.jobs.summaries import publish_report
 from needscope.operators.star import Star
 from needscope.schema import EXTRACT, FACTS
 from needscope.sources.csv_tables import write_csv
+from needscope.sources.store import TableStore
 from needscope.streaming.arrivals import arrivals
 from needscope.streaming.latest_records import track_latest_records
 from needscope.streaming.monthly_intake import track_monthly_intake
@@ -69,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--output", required=True, help="the folder for the table and its checkpoint")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
     watch.set_defaults(command=_watch)
+
+    superseded = commands.add_parser("superseded", help="list the files that a job's tables no longer use")
+    superseded.add_argument("folder", help="the job's output folder")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -122,3 +127,8 @@ def _watch(arguments: argparse.Namespace) -> None:
             raise ValueError(f"{arguments.name} needs --input")
         options["star"] = Star(_session(), arguments.input)
     track(arrivals(_session(), arguments.arrivals, table), **options).awaitTermination()
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    for path in TableStore(_session(), arguments.folder).superseded():
+        print(path)

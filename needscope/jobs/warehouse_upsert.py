@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.operators import cleaning
-from needscope.runtime import collect_small, staged, work_folder
+from needscope.runtime import collect_small, run_together, staged, work_folder
 from needscope.schema import EXTRACT, FACTS, FLAGS
 from needscope.sources.store import TableStore
 from needscope.sources.tables import Tables
@@ -37,10 +37,15 @@ def prepare_changes(extract: DataFrame, tables: Tables) -> DataFrame:
 
 def apply_delivery(store: TableStore, changes: DataFrame, unidentified: DataFrame) -> None:
     """Merge prepared ``changes`` and quarantine ``unidentified`` rows. Doing it again changes nothing."""
-    store.merge(TARGET, changes, "record_id", _newest_wins)
     if QUARANTINE in store:
         unidentified = unidentified.join(store.read(QUARANTINE), "change_id", "left_anti")
-    store.append(QUARANTINE, unidentified)
+    run_together(
+        changes.sparkSession,
+        [
+            lambda: store.merge(TARGET, changes, "record_id", _newest_wins),
+            lambda: store.append(QUARANTINE, unidentified),
+        ],
+    )
 
 
 def pending_deliveries(store: TableStore, extract: DataFrame) -> dict[int, str]:
@@ -67,10 +72,13 @@ def warehouse_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | N
     pending = pending_deliveries(store, extract)
     if pending:
         due = extract.where(F.col("delivery").isin(*pending))
-        parts = [
-            staged(prepare_changes(due, tables), "changes", partition_by=["delivery"]),
-            staged(due.where("record_id IS NULL").distinct(), "unidentified", partition_by=["delivery"]),
-        ]
+        parts = run_together(
+            spark,
+            [
+                lambda: staged(prepare_changes(due, tables), "changes", ["delivery"]),
+                lambda: staged(due.where("record_id IS NULL").distinct(), "unidentified", ["delivery"]),
+            ],
+        )
         for year, fingerprint in pending.items():
             apply_delivery(store, *(part.where(f"delivery = {year}").drop("delivery") for part in parts))
             store.commit(deliveries={**store.progress["deliveries"], str(year): fingerprint})

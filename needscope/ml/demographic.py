@@ -29,6 +29,7 @@ FACTORS = {
 
 _LOTS = 1000
 _CATEGORIES_PER_FACTOR = 8192
+_CELLS_PER_TASK = 40_000
 
 # Every category is credited with this many average people, which reins in the rare ones.
 _PRIOR_PEOPLE = 20
@@ -94,7 +95,9 @@ def fit_scorecard(training: DataFrame) -> Scorecard:
         own_rate = (row.poor + _PRIOR_PEOPLE * rate) / (row.people + _PRIOR_PEOPLE)
         evidence[row.factor][row.category] = _log_odds(own_rate) - _log_odds(rate)
     regression = LogisticRegression(labelCol="is_poor", weightCol="people", regParam=1 / people, tol=1e-4)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*_looked_up(evidence)))))
+    # Every iteration is a job, so the cells are kept in no more tasks than they need.
+    compact = cells.coalesce(1 + cells.count() // _CELLS_PER_TASK)
+    model = regression.fit(compact.withColumn("features", array_to_vector(F.array(*_looked_up(evidence)))))
     points = {
         factor: {category: weight * value for category, value in evidence[factor].items()}
         for factor, weight in zip(FACTORS, model.coefficients, strict=True)

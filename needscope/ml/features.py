@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import add
 from typing import Self
 
 import numpy as np
@@ -10,10 +13,11 @@ from pyspark.sql import functions as F
 
 from needscope.functions import flags
 from needscope.operators.indicators import pattern_counts
-from needscope.runtime import checkpointed
+from needscope.runtime import checkpointed, constant
 from needscope.schema import FLAGS
 
 _FIT_PARTITIONS = 4
+_TABULATED_FLAGS = 5
 
 
 def weighted_patterns(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -40,6 +44,24 @@ def flag_totals() -> list[Column]:
     return [F.expr("sum(people) AS people"), F.expr(f"array({counts}) AS affected")]
 
 
+def flag_sums(terms: Sequence[tuple[np.ndarray, np.ndarray]]) -> Column:
+    """An array of sums over the flags of ``pattern``. Each of ``terms`` gives what the flags add to one sum
+    when they are clear and when they are set.
+
+    Five flags at a time are tabulated in advance, so a sum takes three lookups instead of fifteen tests.
+    """
+    shifts = range(len(FLAGS) - _TABULATED_FLAGS, -1, -_TABULATED_FLAGS)
+    tables = [
+        [[sum(choice) for choice in product(*part)] for part in np.split(np.column_stack(pair), len(shifts))]
+        for pair in terms
+    ]
+    entries = [F.expr(f"shiftright(pattern, {by}) & {(1 << _TABULATED_FLAGS) - 1}") for by in shifts]
+    return F.transform(
+        constant(tables, "array<array<array<double>>>"),
+        lambda table: reduce(add, (table[part][entry] for part, entry in enumerate(entries))),
+    )
+
+
 def raw_features() -> Column:
     """The flags of ``pattern`` as an array of 0.0 and 1.0."""
     return F.expr(f"array({', '.join(f'double({flags.bit_sql(flag)})' for flag in FLAGS)})")

@@ -11,11 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needscope.functions import flags
 from needscope.functions.chance import SEED
-from needscope.ml.features import FlagScaler, flag_totals, in_fit_order
+from needscope.ml.features import FlagScaler, flag_sums, flag_totals, in_fit_order
 from needscope.runtime import checkpointed, collect_small, constant, run_together
-from needscope.schema import FLAGS
 
 SEGMENTS = 4
 MAX_ITERATIONS = 20
@@ -58,35 +56,24 @@ class Centres:
 
     def assign(self, patterns: DataFrame) -> DataFrame:
         """Add the nearest centre as ``segment``, the lowest number on ties, and its squared ``distance``."""
-        nearest = f"int(array_position(transform(distances, d -> d <= least * {1 + _TIE}D), true)) - 1"
-        return self._pick(self._with_distances(patterns).selectExpr("*", "array_min(distances) AS least"), nearest)
+        is_nearest = f"transform(distances, one -> one <= array_min(distances) * {1 + _TIE}D)"
+        return self._with_centre(patterns, f"array_position({is_nearest}, true)")
 
     def measure(self, assigned: DataFrame) -> DataFrame:
         """Set ``distance`` to the squared distance from the centre of each row's given ``segment``."""
-        return self._pick(self._with_distances(assigned), "int(array_position(numbers, segment)) - 1")
+        return self._with_centre(assigned, "array_position(numbers, segment)")
 
-    def _with_distances(self, patterns: DataFrame) -> DataFrame:
-        # A flag is either set or clear, so its share of a squared distance has only two possible values.
+    def _with_centre(self, patterns: DataFrame, position: str) -> DataFrame:
+        """Add all ``distances``, and the ``place``, ``segment`` and ``distance`` of the one at ``position``."""
         ones, zeros = self.scaler.standardise(1), self.scaler.standardise(0)
-        terms = [
-            [
-                {"mask": flags.mask(flag), "if_set": (one - value) ** 2, "if_clear": (zero - value) ** 2}
-                for flag, one, zero, value in zip(FLAGS, ones, zeros, point, strict=True)
-            ]
-            for point in self.points.values()
-        ]
-        distances = """transform(terms, centre -> aggregate(centre, 0D,
-            (total, term) -> total + IF(pattern & term.mask > 0, term.if_set, term.if_clear)))"""
-        constants = {
-            "terms": constant(terms, "array<array<struct<mask: int, if_set: double, if_clear: double>>>"),
-            "numbers": constant(list(self.points), "array<int>"),
-        }
-        return patterns.withColumns(constants).withColumn("distances", F.expr(distances))
-
-    @staticmethod
-    def _pick(measured: DataFrame, place: str) -> DataFrame:
-        picked = {"segment": F.expr("get(numbers, place)"), "distance": F.expr("get(distances, place)")}
-        return measured.withColumn("place", F.expr(place)).withColumns(picked).drop("terms", "numbers", "least")
+        terms = [((zeros - point) ** 2, (ones - point) ** 2) for point in self.points.values()]
+        numbers = constant(list(self.points), "array<int>")
+        return (
+            patterns.withColumns({"distances": flag_sums(terms), "numbers": numbers})
+            .withColumn("place", F.expr(f"int({position}) - 1"))
+            .withColumns({"segment": F.get("numbers", "place"), "distance": F.get("distances", "place")})
+            .drop("numbers")
+        )
 
 
 def stored_centres(patterns: DataFrame) -> Centres:

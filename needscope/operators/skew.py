@@ -6,23 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needscope.functions.chance import SEED
+from needscope.operators.listing import overall
 from needscope.runtime import collect_small, shuffle_partitions
 
-_PROBE_ROWS = 100_000
+_PROBE_FILES = 256
+_PROBE_BYTES = 8 * 1024 * 1024
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(scan: DataFrame, key: str, table_bytes: int) -> list:
     """The values of ``key``, possibly null, that would each fill half a shuffle partition or more.
 
-    They are estimated from a fixed number of probe rows. A miss costs balance, never a result.
+    They are estimated from some rows of some of the table's files, so the probe does not grow with the
+    table. A miss costs balance, which adaptive execution can still restore, and never a result.
     """
-    total = rows.count()
-    probes = min(total, _PROBE_ROWS)
-    least = probes / min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
-    counts = rows.select(key).sample(probes / max(total, 1), SEED).groupBy(key).count()
-    return [row[key] for row in collect_small(counts.where(F.col("count") > max(least, 1)), 2 * _MAX_HOT_KEYS)]
+    stride = max(1, len(scan.inputFiles()) // _PROBE_FILES)
+    probes = (
+        scan.where(f"pmod(hash(_metadata.file_path), {stride}) = 0")
+        .select(key)
+        .sample(min(1.0, stride * _PROBE_BYTES / max(table_bytes, 1)), SEED)
+    )
+    one_in = min(2 * shuffle_partitions(scan.sparkSession), _MAX_HOT_KEYS)
+    counts = probes.groupBy(key).count().withColumn("probed", overall(F.sum("count")))
+    return [row[key] for row in collect_small(counts.where(f"count > 1 AND count * {one_in} > probed"), one_in)]
 
 
 def salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: Sequence, scatter: str) -> DataFrame:

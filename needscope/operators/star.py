@@ -76,7 +76,7 @@ class Star:
             rows = facts.select("*", flags.pattern(), F.expr(_SCATTER))
         for name in used:
             key, how = f"{name}_sk", "inner" if name in matching else "left"
-            hot = hot_keys(facts, key) if name in shuffled else ()
+            hot = hot_keys(facts, key, self.tables.plain_bytes(FACTS)) if name in shuffled else ()
             rows = salted_join(rows, self.dimension(name, *attributes[name]), key, how, hot, "scatter")
         if shuffled and set(FLAGS) <= set(columns):
             rows = rows.withColumns(flags.unpacked())

@@ -1,17 +1,17 @@
-"""The standard poverty reports: who is poor, where, and how that changes over the years."""
+"""The standard poverty reports: how many people are poor, who they are and where they live."""
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needscope.functions import flags, text
-from needscope.functions.arithmetic import half_up, percent, ratio
+from needscope.functions import flags
+from needscope.functions.arithmetic import ratio
 from needscope.operators import measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.sections import Section, section_table
 from needscope.operators.star import Star
-from needscope.schema import DOMAINS, FLAGS, PLACEHOLDER_MUNICIPALITY, POVERTY_CUTOFF, RURAL, URBAN
+from needscope.schema import DOMAINS, FLAGS, PLACEHOLDER_MUNICIPALITY, POVERTY_CUTOFF
 
 # The batch report covers every fact, and an unknown attribute is a group of its own.
 REPORT_SECTIONS = {
@@ -113,47 +113,6 @@ def poverty_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dashboard(spark, data_dir, DASHBOARD_SECTIONS["activity"])
 
 
-def area_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Urban and rural poverty rates and the gap between them, for each year and for 'all' years."""
-    grain = ("survey_year", "area_type")
-    cells = measures.tally(Star(spark, data_dir).rows(*grain, *MEASURED), *grain)
-    sums = [
-        F.expr(f"sum(IF(area_type = '{area_type}', {tally}, 0)) AS {area_type.lower()}_{tally}")
-        for area_type in (URBAN, RURAL)
-        for tally in ("people", "poor")
-    ]
-    gap = ratio("100 * rural_poor", "rural_people") - ratio("100 * urban_poor", "urban_people")
-    return (
-        cells.withColumn("year_label", F.explode(text.year_labels("survey_year")))
-        .groupBy("year_label")
-        .agg(*sums)
-        .select(
-            "year_label",
-            "urban_people",
-            "rural_people",
-            percent("urban_poor", "urban_people", 2).alias("urban_rate"),
-            percent("rural_poor", "rural_people", 2).alias("rural_rate"),
-            half_up(gap, 2).alias("gap"),
-        )
-    )
-
-
-def municipality_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each municipality's coverage, poverty rate and standing per year, against the calendar year before."""
-    rows = Star(spark, data_dir).rows("municipality_sk", "survey_year", *MEASURED, matching=["municipality"])
-    yearly = measures.tally(rows.where("survey_year IS NOT NULL"), "municipality_sk", "survey_year").select(
-        "municipality_sk", "survey_year", "people", measures.poverty_rate().alias("rate")
-    )
-    year_before = Window.partitionBy("municipality_sk").orderBy("survey_year").rangeBetween(-1, -1)
-    return yearly.withColumns(
-        {
-            "year_rank": F.rank().over(Window.partitionBy("survey_year").orderBy(F.desc("rate"))),
-            "people_change": F.col("people") - F.max("people").over(year_before),
-            "rate_change": half_up(F.col("rate") - F.max("rate").over(year_before), 2),
-        }
-    )
-
-
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty measures for every combination of the area, tier, cluster and municipality selections."""
     slicers = ("area", "tier", "stored_cluster", "municipality_code")
@@ -185,6 +144,7 @@ def regional_poverty_index(spark: SparkSession, data_dir: str, cutoff: int = POV
     levels = "stack(3, 'municipality', municipality_code, 'department', department_code, 'all', NULL)"
     regions = (
         places.selectExpr("*", f"{levels} AS (region_kind, region_code)")
+        .unionByName(spark.sql("SELECT 'all' AS region_kind, 0L AS people"), allowMissingColumns=True)
         .groupBy("region_kind", "region_code")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("people", "poor", *DOMAINS)))
     )
@@ -195,6 +155,6 @@ def regional_poverty_index(spark: SparkSession, data_dir: str, cutoff: int = POV
         "people",
         ratio("poor", "people").alias("headcount"),
         ratio(suffered, f"poor * {len(FLAGS)}").alias("intensity"),
-        ratio(suffered, f"people * {len(FLAGS)}").alias("poverty_index"),
+        F.zeroifnull(ratio(suffered, f"people * {len(FLAGS)}")).alias("poverty_index"),
         *(ratio(domain, suffered).alias(f"{domain}_share") for domain in DOMAINS),
     )

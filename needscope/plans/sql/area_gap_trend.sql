@@ -1,7 +1,7 @@
 WITH labelled AS (
     SELECT coalesce(survey_year::VARCHAR, 'unknown') AS year_label, area_type, is_poor FROM wide_facts
     UNION ALL
-    SELECT 'all', area_type, is_poor FROM wide_facts
+    SELECT year_label, area_type, is_poor FROM (SELECT 'all' AS year_label) LEFT JOIN wide_facts ON true
 ), counted AS (
     SELECT year_label,
            count(*) FILTER (area_type = 'Urban') AS urban_people,

@@ -5,9 +5,9 @@ WITH counted AS (
 ), regions AS (
     SELECT 'municipality' AS region_kind, municipality_code AS region_code, * FROM counted
     UNION ALL SELECT 'department', department_code, * FROM counted
-    UNION ALL SELECT 'all', NULL, * FROM counted
+    UNION ALL SELECT * FROM (SELECT 'all', NULL) LEFT JOIN counted ON true
 )
-SELECT region_kind, region_code, count(*) AS people,
+SELECT region_kind, region_code, count(lacks) AS people,
        avg((lacks >= 3)::INT) AS headcount,
        avg(lacks) FILTER (lacks >= 3) / 15 AS intensity,
        coalesce(headcount * intensity, 0) AS poverty_index,

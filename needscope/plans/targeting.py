@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from needscope.functions import flags
 from needscope.functions.arithmetic import percent
 from needscope.ml import evaluation
-from needscope.operators import ranking
+from needscope.operators import indicators, listing, ranking
 from needscope.operators.star import Star
-from needscope.schema import COVERED_TIERS, FLAGS, TIERS
+from needscope.schema import COVERED_TIERS, FLAGS, POVERTY_CUTOFF, TIERS
 
 
 def targeting_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +88,26 @@ def priority_records(spark: SparkSession, data_dir: str, one_in: int = 10) -> Da
             "group_size AS candidates",
         )
     )
+
+
+def intervention_impact(spark: SparkSession, data_dir: str, cutoff: int = POVERTY_CUTOFF) -> DataFrame:
+    """Per department, how many people would leave poverty if one deprivation were removed, best first.
+
+    Poverty here is having at least ``cutoff`` deprivations, so removing one lifts exactly the people
+    who have it and stand at the cutoff. ``lifted_pct`` sets them against everyone the remedy must reach.
+    """
+    rows = Star(spark, data_dir).rows("department_code", *FLAGS).where(flags.all_known())
+    marked = rows.withColumn("at_cutoff", flags.deprivation_count() == cutoff)
+    remedies = (
+        indicators.flag_tallies(marked, "department_code", "at_cutoff")
+        .groupBy("department_code", "flag_no", "indicator_code")
+        .agg(F.expr("sum(IF(at_cutoff, affected, 0)) AS lifted"), F.expr("sum(affected) AS affected"))
+    )
+    return listing.top_within(remedies, "department_code", len(FLAGS), F.desc("lifted"), "flag_no").select(
+        "department_code",
+        "indicator_code",
+        "affected",
+        "lifted",
+        percent("lifted", "affected", 2).alias("lifted_pct"),
+        "row_rank",
+    )

@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -42,9 +43,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    folder, context = shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
+    if folder not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
@@ -64,6 +65,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share the rows of a file scan among all cores by ``key``, if it has too few splits to keep them busy.
 

@@ -33,10 +33,7 @@ def read_csv(
     other but cannot be split, so by default it holds only for tables that have text columns.
     """
     files = Files(spark)
-    first_file = next(files.data_files(path), None) if files.exists(path) else None
-    if first_file is None:
-        raise FileNotFoundError(f"There is no CSV file at {path}")
-
+    first_file = files.first_file(path)
     has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
     reader = spark.read.options(
         header=True, escape='"', mode="FAILFAST", multiLine=has_text if line_breaks is None else line_breaks

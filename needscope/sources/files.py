@@ -40,6 +40,13 @@ class Files:
             if status.isFile() and status.getLen() and not status.getPath().getName().startswith(("_", ".")):
                 yield status.getPath().toString()
 
+    def first_file(self, path: str) -> str:
+        """One of the ``data_files`` at ``path``; it is an error if there is none."""
+        found = next(self.data_files(path), None) if self.exists(path) else None
+        if found is None:
+            raise FileNotFoundError(f"There is no data file at {path}")
+        return found
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file that is not empty, without a byte-order mark."""
         with closing(self._open(path)) as stream:

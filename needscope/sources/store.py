@@ -25,8 +25,8 @@ class TableStore:
     stops halfway therefore leaves the previous tables whole, and its rerun doubles nothing. ``progress``
     is committed with the tables and lets a job note which inputs they already include.
 
-    Nothing is ever deleted: readers of an earlier commit can finish, and paths that the manifest no
-    longer lists may be expired at leisure. A store has one writer at a time.
+    Nothing is ever deleted: readers of an earlier commit can finish, and the ``superseded`` files
+    may be expired whenever no job is writing. A store has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -96,6 +96,15 @@ class TableStore:
         manifest = {"progress": self.progress, "tables": self._tables}
         self._files.write_text(self._manifest, json.dumps(manifest, indent=2, sort_keys=True))
 
+    def superseded(self) -> list[str]:
+        """The data files that no table uses: those of earlier commits and of writes never committed."""
+        unused = []
+        for name in self._tables:
+            reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            written = reader.load(f"{self._folder}/{name}").inputFiles()
+            unused += set(written) - set(self.read(name).inputFiles())
+        return sorted(unused)
+
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
 

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from needscope.runtime import run_together, spread, work_folder
 from needscope.schema import FACTS, STAR_TABLES, TABLES
@@ -11,10 +10,13 @@ from needscope.sources.csv_tables import read_csv, write_csv
 from needscope.sources.files import Files
 from needscope.sources.store import TableStore
 
-# The largest lookup table, in bytes on disk, that is copied to every executor, and the setting for it.
-BROADCAST_BYTES = 4 * 1024 * 1024
+# The largest table, in uncompressed bytes, that is copied to every executor, and the setting for it.
+BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_SETTING = "spark.needscope.broadcastBytes"
 
+# About how many times larger these tables are as plain text than as Parquet or compressed CSV.
+_COMPRESSION = 8
+
 
 class Tables:
     """A folder that holds each table as ``NAME.parquet``, as ``NAME.csv`` or in a ``TableStore``."""
@@ -35,9 +37,15 @@ class Tables:
             case _:
                 return TableStore(self.spark, self._folder).read(name)
 
+    def plain_bytes(self, name: str) -> int:
+        """A table's uncompressed size, going by the size of its files."""
+        paths = self._paths(name)
+        is_plain = all(path.endswith(".csv") and self._files.first_file(path).endswith(".csv") for path in paths)
+        return sum(map(self._files.size, paths)) * (1 if is_plain else _COMPRESSION)
+
     def is_small(self, name: str) -> bool:
-        """Whether the table's files are small enough for it to be broadcast."""
-        return sum(map(self._files.size, self._paths(name))) <= self._broadcast_bytes
+        """Whether a table is small enough to be broadcast."""
+        return self.plain_bytes(name) <= self._broadcast_bytes
 
     def lookup(self, name: str) -> DataFrame:
         """A table to join to: by broadcast if it is measured to be small, else by a sort-merge join.

@@ -1,17 +1,11 @@
 """Streams of registry tables, and the removal of rows that arrive more than once."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.schema import TABLES
-from needscope.sources.files import Files
-from needscope.sources.store import TableStore
-from needscope.sources.tables import Tables
 
 BATCH_BYTES = 64 * 1024**3
-REPLAY_BATCHES = 3
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -19,25 +13,6 @@ def arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = BA
     return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill the streaming job in ``output_dir``.
-
-    A folder of enough Parquet files is streamed in place. Any other table is first cut into ``batches``
-    files, once, so that a resumed backfill sees the files that it started with.
-    """
-    files, folder = Files(spark), f"{data_dir}/{table}.parquet"
-    if files.is_folder(folder) and len(list(islice(files.data_files(folder), batches))) == batches:
-        return arrivals(spark, folder, table, min(BATCH_BYTES, files.size(folder) // batches))
-
-    landing = TableStore(spark, f"{output_dir}/landing")
-    if table not in landing:
-        landing.replace(table, Tables(spark, data_dir).read(table).repartition(batches))
-        landing.commit()
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1).parquet(*landing.paths(table))
-
-
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of ``stream`` once, in the batch that first brings it. Needs the output mode 'update'.
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from needscope.operators import cleaning
-from needscope.runtime import staged, work_folder
 from needscope.schema import EXTRACT
 from needscope.sources.store import TableStore
-from needscope.streaming.arrivals import first_sightings, replay
+from needscope.streaming.arrivals import first_sightings
+from needscope.streaming.backfill import backfill
 from needscope.streaming.sink import maintain
 
 LATEST_RECORDS = "latest_records"
@@ -29,15 +29,17 @@ def track_latest_records(changes: DataFrame, output_dir: str, interval: str | No
 
 def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw download into a table of each record's current version, and return that table."""
-    output_dir = output_dir or work_folder(spark, "latest-records")
-    track_latest_records(replay(spark, data_dir, EXTRACT, output_dir), output_dir).awaitTermination()
-    return TableStore(spark, output_dir).read(LATEST_RECORDS)
+    return backfill(spark, data_dir, EXTRACT, track_latest_records, output_dir).read(LATEST_RECORDS)
 
 
 def _upsert(store: TableStore, batch: DataFrame) -> None:
     histories = batch.selectExpr("record_id", *_VERSION_COLUMNS, "1L AS versions", "received_at AS first_received_at")
-    # A merge reads its changes twice, but a stateful batch must be computed only once.
-    store.merge(LATEST_RECORDS, staged(histories, "new-versions"), "record_id", _combine_histories)
+    # A merge reads its changes several times; the stream's state should be consulted only once.
+    histories.persist()
+    try:
+        store.merge(LATEST_RECORDS, histories, "record_id", _combine_histories)
+    finally:
+        histories.unpersist()
 
 
 def _combine_histories(histories: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from needscope.runtime import work_folder
 from needscope.schema import EXTRACT
 from needscope.sources.store import TableStore
-from needscope.streaming.arrivals import first_sightings, replay
+from needscope.streaming.arrivals import first_sightings
+from needscope.streaming.backfill import backfill
 from needscope.streaming.sink import maintain
 
 MONTHLY_INTAKE = "monthly_intake"
@@ -36,9 +36,7 @@ def track_monthly_intake(changes: DataFrame, output_dir: str, interval: str | No
 
 def stream_monthly_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw download into monthly counts of changes, unidentified and late ones, and return them."""
-    output_dir = output_dir or work_folder(spark, "monthly-intake")
-    track_monthly_intake(replay(spark, data_dir, EXTRACT, output_dir), output_dir).awaitTermination()
-    return TableStore(spark, output_dir).read(MONTHLY_INTAKE)
+    return backfill(spark, data_dir, EXTRACT, track_monthly_intake, output_dir).read(MONTHLY_INTAKE)
 
 
 def _add(store: TableStore, batch: DataFrame) -> None:

@@ -1,15 +1,17 @@
 """Each municipality's yearly poverty figures, kept current as facts stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from needscope.operators import measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.runtime import work_folder
 from needscope.schema import FACTS
 from needscope.sources.store import TableStore
-from needscope.streaming.arrivals import first_sightings, replay
+from needscope.streaming.arrivals import first_sightings
+from needscope.streaming.backfill import backfill
 from needscope.streaming.sink import maintain
 
 MUNICIPALITY_POVERTY = "municipality_poverty"
@@ -22,7 +24,7 @@ _SCHEMA = (
 
 
 def track_municipality_poverty(
-    facts: DataFrame, star: Star, output_dir: str, interval: str | None = None
+    facts: DataFrame, output_dir: str, star: Star, interval: str | None = None
 ) -> StreamingQuery:
     """Start adding a stream of facts, each record once, to the table ``municipality_poverty``.
 
@@ -48,8 +50,6 @@ def track_municipality_poverty(
 
 def stream_municipality_poverty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the facts into yearly poverty figures per municipality, and return those figures."""
-    output_dir = output_dir or work_folder(spark, "municipality-poverty")
-    facts = replay(spark, data_dir, FACTS, output_dir)
-    track_municipality_poverty(facts, Star(spark, data_dir), output_dir).awaitTermination()
-    figures = TableStore(spark, output_dir).read(MUNICIPALITY_POVERTY)
+    track = partial(track_municipality_poverty, star=Star(spark, data_dir))
+    figures = backfill(spark, data_dir, FACTS, track, output_dir).read(MUNICIPALITY_POVERTY)
     return figures.select(*_GRAIN, "people", "poor", "rate", "avg_score")

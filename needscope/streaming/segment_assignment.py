@@ -1,5 +1,7 @@
 """Assign registry records to the existing vulnerability segments as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,10 @@ from needscope.ml import kmeans
 from needscope.ml.features import every_pattern, weighted_patterns
 from needscope.operators import cleaning
 from needscope.operators.star import Star
-from needscope.runtime import work_folder
 from needscope.schema import EXTRACT, FLAGS
 from needscope.sources.store import TableStore
-from needscope.streaming.arrivals import first_sightings, replay
+from needscope.streaming.arrivals import first_sightings
+from needscope.streaming.backfill import backfill
 from needscope.streaming.sink import maintain
 
 ASSIGNMENTS = "assignments"
@@ -21,7 +23,7 @@ PATTERN_SEGMENTS = "pattern_segments"
 _SCHEMA = "change_id bigint, record_id bigint, segment int, distance double"
 
 
-def track_segments(changes: DataFrame, star: Star, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def track_segments(changes: DataFrame, output_dir: str, star: Star, interval: str | None = None) -> StreamingQuery:
     """Start appending each change's nearest stored cluster to the table ``assignments``.
 
     On the first start, the segment of every possible flag pattern is worked out from the star's facts
@@ -41,10 +43,8 @@ def track_segments(changes: DataFrame, star: Star, output_dir: str, interval: st
 
 def stream_segment_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw download and give each change its nearest stored cluster, if all its flags are valid."""
-    output_dir = output_dir or work_folder(spark, "segment-assignment")
-    changes = replay(spark, data_dir, EXTRACT, output_dir)
-    track_segments(changes, Star(spark, data_dir), output_dir).awaitTermination()
-    return TableStore(spark, output_dir).read(ASSIGNMENTS)
+    track = partial(track_segments, star=Star(spark, data_dir))
+    return backfill(spark, data_dir, EXTRACT, track, output_dir).read(ASSIGNMENTS)
 
 
 def _append(store: TableStore, batch: DataFrame) -> None:

@@ -1,11 +1,11 @@
 """Apply each batch of a stream to a table store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from needscope.runtime import session_settings
 from needscope.sources.store import TableStore
 
 # The state grows with the registry, so unless the session says otherwise it lives on disk, not the heap.
@@ -42,18 +42,6 @@ def maintain(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply)
-    with _defaults(spark, _STATE_SETTINGS):
+    # A streaming query keeps the settings that it was started with.
+    with session_settings(spark, {name: spark.conf.get(name, usual) for name, usual in _STATE_SETTINGS.items()}):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A streaming query keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

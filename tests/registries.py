@@ -120,7 +120,8 @@ def _awkward_dimensions(dice: random.Random) -> dict[str, list]:
         + [(5, 9, None, "Under review", "R0"), (6, 4, 2, None, "D2"), (7, 1, 2, TIERS[0], "A2")]
         + [(8, 5, 1, "E – ", "E1"), (9, 6, 1, " F – Far – off", "F1")],
         "dim_area": DIMENSION_ROWS["dim_area"] + [(4, "X", None, "rural"), (5, "Y", "Village", None)],
-        "dim_period": DIMENSION_ROWS["dim_period"] + [(9, 2, 2023, 1), (8, 3, 2024, 1), (5, 4, None, None), (6, 4, 2021, 4)],
+        "dim_period": DIMENSION_ROWS["dim_period"]
+        + [(9, 2, 2023, 1), (8, 3, 2024, 1), (5, 4, None, None), (6, 4, 2021, 4)],
         "indicator_catalog": DIMENSION_ROWS["indicator_catalog"][1:] + [("I1", "Shouted", "work"), ("i10", None, None)],
     }
 

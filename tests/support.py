@@ -1,4 +1,4 @@
-"""Comparing results, running SQL definitions, changing settings for a moment and stopping jobs."""
+"""Comparing results, running SQL definitions and stopping jobs."""
 
 import itertools
 import math
@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from needscope.definitions import standalone
 from needscope.schema import FACTS, FLAGS, TABLES
@@ -69,22 +69,6 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((points - centre) ** 2).sum(axis=1) for centre in np.asarray(centres)], axis=1)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands in for a process that is killed."""
 

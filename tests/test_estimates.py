@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from needscope.plans import modelling, municipalities, population
+from needscope.runtime import session_settings
 from tests.registries import fact
-from tests.support import rows_of, run_sql, settings
+from tests.support import rows_of, run_sql
 
 
 def test_approximate_quartiles_are_within_one_percent_in_rank(spark, data_dir):
@@ -69,6 +70,6 @@ def test_draws_depend_on_the_seed_but_not_on_row_order_or_partitions(spark, regi
     facts = [fact(key, area_sk=key % 3) for key in range(300)]
     data_dir = registry(survey_facts=facts)
     drawn = rows_of(query(spark, data_dir))
-    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         assert rows_of(query(spark, registry(survey_facts=facts[::-1] + facts[:50]))) == drawn
     assert rows_of(query(spark, data_dir, seed=7)) != drawn

@@ -1,7 +1,6 @@
 """Features, components and predictive models, against closed forms and held-out records."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier

@@ -10,11 +10,11 @@ from needscope.definitions import sql_definitions
 from needscope.operators import cleaning
 from needscope.operators.skew import hot_keys
 from needscope.operators.star import Star
-from needscope.runtime import checkpointed, collect_small, staged
-from needscope.schema import EXTRACT, FLAGS
+from needscope.runtime import checkpointed, collect_small, session_settings, staged
+from needscope.schema import EXTRACT, FACTS, FLAGS
 from needscope.sources.tables import BROADCAST_SETTING, Tables
 from tests.registries import fact
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 
 QUERIES = runnables()
 REPORTS = [name for name in runnables("needscope.plans") if name in sql_definitions()]
@@ -24,7 +24,7 @@ NOTHING_IS_SMALL = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshol
 @pytest.fixture
 def plan(spark, capsys):
     def explain(frame):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             frame.explain()
         return capsys.readouterr().out
 
@@ -44,7 +44,7 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, small_dir, p
 
 
 def test_selections_reach_the_scans_even_through_salted_joins(spark, awkward_dir, plan):
-    with settings(spark, NOTHING_IS_SMALL):
+    with session_settings(spark, NOTHING_IS_SMALL):
         text = plan(QUERIES["slice_records"](spark, awkward_dir))
     assert "salt" in text
     assert "Broadcast" not in text
@@ -53,7 +53,7 @@ def test_selections_reach_the_scans_even_through_salted_joins(spark, awkward_dir
 
 
 def test_flags_cross_a_shuffle_as_one_column(spark, small_dir, plan):
-    with settings(spark, NOTHING_IS_SMALL):
+    with session_settings(spark, NOTHING_IS_SMALL):
         text = plan(Star(spark, small_dir).rows("sex", *FLAGS))
     assert re.search(r"Exchange hashpartitioning\(person_sk.*\n.*Project \[person_sk#\d+L, .* AS pattern#\d+\]", text)
 
@@ -68,9 +68,9 @@ def test_a_hot_person_is_shared_among_tasks(spark, registry, hot_person):
     facts = [fact(key, person_sk=hot_person if key % 3 == 0 else key) for key in range(6000)]
     data_dir = registry(survey_facts=facts, dim_person=[{"person_sk": key, "age": key} for key in range(6000)])
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
-    with settings(spark, NOTHING_IS_SMALL | fixed_tasks):
+    with session_settings(spark, NOTHING_IS_SMALL | fixed_tasks):
         star = Star(spark, data_dir)
-        assert hot_keys(star.facts, "person_sk") == [hot_person]
+        assert hot_keys(star.facts, "person_sk", star.tables.plain_bytes(FACTS)) == [hot_person]
         joined = star.rows("person_sk", "age").where("age <=> person_sk")
         per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == len(facts)
@@ -90,7 +90,7 @@ def test_a_hot_person_is_shared_among_tasks(spark, registry, hot_person):
     ],
 )
 def test_results_are_the_same_when_no_table_can_be_broadcast(spark, awkward_dir, name):
-    with settings(spark, NOTHING_IS_SMALL):
+    with session_settings(spark, NOTHING_IS_SMALL):
         result = QUERIES[name](spark, awkward_dir).toArrow()
     assert_same_table(result, run_sql(awkward_dir, sql_definitions()[name]))
 

@@ -8,12 +8,12 @@ from needscope.jobs import cluster_mining
 from needscope.jobs.model_reports import segmentation_report_job
 from needscope.ml import kmodes
 from needscope.plans import segments
-from needscope.runtime import small_frame
+from needscope.runtime import session_settings, small_frame
 from needscope.schema import FLAGS
 from needscope.sources.documents import read_document
 from needscope.sources.store import TableStore
 from tests.registries import fact
-from tests.support import complete_facts, rows_of, settings, squared_distances, standardised
+from tests.support import complete_facts, rows_of, squared_distances, standardised
 
 
 def lloyd(points, centres, iterations):
@@ -74,7 +74,7 @@ def test_segmentation_report_follows_from_its_centres(spark, populated_dir, outp
 
 def test_segments_do_not_depend_on_partitioning(spark, small_dir):
     first = rows_of(segmentation_report_job(spark, small_dir).drop("centre"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "11", "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "11", "spark.sql.adaptive.enabled": "false"}):
         assert rows_of(segmentation_report_job(spark, small_dir).drop("centre")) == first
 
 
@@ -143,7 +143,8 @@ def test_mined_labels_are_numbered_by_size_and_validated(spark, populated_dir, o
 
 def test_a_single_pattern_gives_a_single_segment(spark, registry):
     data_dir = registry(survey_facts=[fact(1, "i2"), fact(2, "i2"), fact(3, i5=None)])
-    assert rows_of(cluster_mining.cluster_mining_job(spark, data_dir)) == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 0, None, None)]
+    labels = cluster_mining.cluster_mining_job(spark, data_dir)
+    assert rows_of(labels) == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 0, None, None)]
     assert rows_of(segments.hamming_segments(spark, data_dir)) == [(0, "010000000000000", 2, 0)]
 
 

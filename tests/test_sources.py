@@ -138,3 +138,4 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, mon
     store.merge("counts", changes, "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     assert rows_of(store.read("counts")) == [*((key, 7 if key == 3 else 1) for key in range(40)), (99, 2)]
     assert len(before & set(store.read("counts").inputFiles())) == 3
+    assert set(store.superseded()) == before - set(store.read("counts").inputFiles())

@@ -46,7 +46,7 @@ def test_a_running_stream_updates_its_figures_after_every_file(spark, empty_dir,
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     query = municipality_poverty.track_municipality_poverty(
-        arrivals(spark, str(inbox), FACTS), Star(spark, empty_dir), output_dir, interval="100 milliseconds"
+        arrivals(spark, str(inbox), FACTS), output_dir, Star(spark, empty_dir), interval="100 milliseconds"
     )
 
     def deliver(*facts):
@@ -71,6 +71,6 @@ def test_centres_stay_put_when_the_facts_change_between_runs(spark, registry, tm
     for run, cluster in enumerate([4, 9]):
         write_table(inbox / f"{run}.parquet", EXTRACT, [change(run, None)])
         star = Star(spark, registry(survey_facts=[fact(1, stored_cluster=cluster), fact(2, "i1")]))
-        segment_assignment.track_segments(arrivals(spark, str(inbox), EXTRACT), star, output_dir).awaitTermination()
+        segment_assignment.track_segments(arrivals(spark, str(inbox), EXTRACT), output_dir, star).awaitTermination()
     assigned = TableStore(spark, output_dir).read(segment_assignment.ASSIGNMENTS)
     assert rows_of(assigned) == [(0, None, 4, 0.0), (1, None, 4, 0.0)]
