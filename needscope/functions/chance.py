@@ -1,6 +1,6 @@
 """Repeatable randomness.
 
-A row's luck is a hash of its key and a seed, not the next number of a generator. It is the same on
+A record's luck is a hash of its key and a seed, not the next number of a generator. It is the same on
 every run, in any row order or partitioning, after a task is retried, and for all copies of a record.
 """
 
@@ -29,6 +29,16 @@ def is_held_out(key: Column | str = "record_id", share: float = TEST_SHARE, seed
     return F.pmod(draw(key, seed, purpose="split"), F.lit(_LOTS)) < share * _LOTS
 
 
+def is_row_held_out(share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """Whether a row is kept back for testing, for figures in which every repeat counts.
+
+    Copies of a record draw separately, so ``share`` of the rows is held out even if one record makes up
+    a third of them. No key tells copies apart, so this repeats only for the same files and splits:
+    apply it directly to a scan, and in one pass.
+    """
+    return F.rand(seed) < share
+
+
 def split_name(held_out: Column, label: str | None = None) -> Column:
     """'test' or 'train', or 'unlabelled' for a row whose ``label`` column is null."""
     side = F.when(held_out, TEST).otherwise(TRAIN)

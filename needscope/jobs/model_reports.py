@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from needscope.functions import flags
 from needscope.functions.arithmetic import half_up, ratio
-from needscope.functions.chance import is_held_out
+from needscope.functions.chance import is_row_held_out
 from needscope.ml import evaluation, forest, kmeans, ridge
 from needscope.ml.features import FlagScaler, weighted_patterns
 from needscope.operators import measures
@@ -69,7 +69,7 @@ def kmeans_section(star: Star, segments: int = kmeans.SEGMENTS) -> dict:
 
 def forest_section(facts: DataFrame) -> dict:
     """Train the poverty forest: its held-out metrics and confusion counts, and each flag's importance."""
-    cells = weighted_patterns(facts.where("is_poor IS NOT NULL"), "is_poor", is_held_out().alias("held_out"))
+    cells = _split_cells(facts, "is_poor")
     scaler = FlagScaler.fit(cells)
     model, seconds = _timed(lambda: forest.fit_forest(cells.where("NOT held_out"), scaler.features()))
 
@@ -91,19 +91,17 @@ def forest_section(facts: DataFrame) -> dict:
 
 def regression_section(facts: DataFrame) -> dict:
     """Fit the ridge model of the score: its held-out errors, and each flag's effect per deviation."""
-    scored = facts.where(flags.all_known((*FLAGS, "score"))).select(
-        flags.pattern(), "score", is_held_out().alias("held_out")
-    )
-    moments = ridge.score_moments(scored, "held_out")
-    scaler = FlagScaler.fit(moments)
-    model, seconds = _timed(lambda: ridge.fit_ridge(moments.where("NOT held_out")))
+    cells = _split_cells(facts, "score")
+    scaler = FlagScaler.fit(cells)
+    model, seconds = _timed(lambda: ridge.fit_ridge(cells.where("NOT held_out")))
 
-    predictions = scored.where("held_out").withColumn("predicted", model.predicted())
+    predictions = cells.where("held_out").withColumn("predicted", model.predicted())
+    metrics = predictions.agg(*evaluation.regression_metrics("score", "predicted", weight="people")).first()
     intercept, coefficients = model.standardised(scaler)
     return {
         "records": scaler.people,
         "fit_seconds": seconds,
-        "metrics": predictions.agg(*evaluation.regression_metrics("score", "predicted")).first().asDict(),
+        "metrics": metrics.asDict(),
         "intercept": round(intercept, 4),
         "coefficients": _by_size(coefficients, digits=4),
     }
@@ -147,6 +145,12 @@ def regression_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     return small_frame(spark, lines, _FIGURE)
 
 
+def _split_cells(facts: DataFrame, label: str) -> DataFrame:
+    """``people`` per ``pattern``, known ``label`` and side of the split, from the only pass over the facts."""
+    labelled = facts.withColumn("held_out", is_row_held_out()).where(f"{label} IS NOT NULL")
+    return weighted_patterns(labelled, label, "held_out")
+
+
 def _timed(fit: Callable[[], Model]) -> tuple[Model, float]:
     started = time.perf_counter()
     return fit(), round(time.perf_counter() - started, 2)

@@ -38,12 +38,16 @@ def classification_metrics(digits: int = 2) -> dict[str, Column]:
     return {name: percent(part, " + ".join(CONFUSION_CELLS), digits) for name, part in parts.items()}
 
 
-def regression_metrics(label: str, predicted: str, digits: int = 4) -> list[Column]:
+def regression_metrics(label: str, predicted: str, weight: str = "1", digits: int = 4) -> list[Column]:
     """The aggregates ``rmse``, ``mae`` and ``r2``. R² is null for a constant label."""
-    error = f"({label} - {predicted})"
-    mean_square = f"avg({error} * {error})"
+
+    def mean(value: str) -> str:
+        return f"sum({weight} * {value}) / sum({weight})"
+
+    mean_square = mean(f"pow({label} - {predicted}, 2)")
+    variance = f"IF(min({label}) < max({label}), {mean(f'pow({label}, 2)')} - pow({mean(label)}, 2), 0)"
     return [
         half_up(f"sqrt({mean_square})", digits).alias("rmse"),
-        half_up(f"avg(abs({error}))", digits).alias("mae"),
-        half_up(1 - ratio(mean_square, f"var_pop({label})"), digits).alias("r2"),
+        half_up(mean(f"abs({label} - {predicted})"), digits).alias("mae"),
+        half_up(1 - ratio(mean_square, variance), digits).alias("r2"),
     ]

@@ -63,7 +63,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Each record's side, 'train' or 'test', which is the same on every run and in every model."""
+    """Each record's side, 'train' or 'test', which is the same on every run and in the predictions."""
     records = Star(spark, data_dir).rows("record_id").distinct()
     return records.withColumn("split", split_name(is_held_out(share=test_share, seed=seed)))
 
@@ -120,7 +120,7 @@ def poverty_predictions(spark: SparkSession, data_dir: str, model_dir: str | Non
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's score by the ridge model, to fill gaps and expose scores that the flags don't explain."""
     records = _complete_records(Star(spark, data_dir).facts, "score")
-    model = ridge.fit_ridge(ridge.score_moments(records.where(~is_held_out())))
+    model = ridge.fit_ridge(records.where(F.isnotnull("score") & ~is_held_out()).withColumn("people", F.lit(1)))
     return records.select(
         "record_id", "score", split_name(is_held_out(), "score").alias("split"), model.predicted().alias("predicted")
     ).selectExpr("*", "score - predicted AS residual")

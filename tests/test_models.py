@@ -8,8 +8,10 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 
+from needscope.functions.chance import is_row_held_out, split_name
 from needscope.jobs.model_reports import classifier_report_job, regression_report_job
 from needscope.ml import evaluation
+from needscope.operators.star import Star
 from needscope.plans import modelling
 from needscope.runtime import small_frame
 from needscope.schema import FLAGS
@@ -39,8 +41,9 @@ def accuracy_of_a_forest_on_every_row(spark, facts):
     return predictions.selectExpr("100 * avg(int(prediction = is_poor))").first()[0]
 
 
-def with_split(spark, data_dir, facts):
-    return facts.merge(modelling.train_test_split(spark, data_dir).toPandas())
+def split_rows(spark, data_dir, label):
+    facts = Star(spark, data_dir).facts.withColumn("split", split_name(is_row_held_out()))
+    return facts.toArrow().to_pandas().dropna(subset=[*FLAGS, label])
 
 
 def test_standardised_features_equal_numpy(spark, populated_dir):
@@ -95,7 +98,7 @@ def test_classification_metrics_equal_mllib(spark, counts):
 
 
 def test_forest_report_counts_the_held_out_rows_and_recovers_the_verdict(spark, sample_dir, output_dir):
-    facts = with_split(spark, sample_dir, complete_facts(sample_dir).dropna(subset="is_poor"))
+    facts = split_rows(spark, sample_dir, "is_poor")
     report = classifier_report_job(spark, sample_dir, output_dir).toPandas().set_index("item")
     amount, held_out = report.amount, facts[facts.split == "test"]
     assert len(report) == 23
@@ -113,7 +116,7 @@ def test_forest_report_counts_the_held_out_rows_and_recovers_the_verdict(spark,
 
 
 def test_held_out_records_do_not_reach_the_fits(spark, registry):
-    sides = dict(rows_of(modelling.train_test_split(spark, registry(survey_facts=map(fact, range(400))))))
+    sides = split_rows(spark, registry(survey_facts=map(fact, range(400))), "score").split
     # Only held-out records have i2, and only they are poor without i1.
     facts = [
         fact(key, "i2", is_poor=1, score=9.0) if side == "test" else fact(key, *FLAGS[: key % 2], is_poor=key % 2)
@@ -150,7 +153,7 @@ def test_predictions_come_from_the_saved_forest(spark, small_dir, output_dir):
 
 
 def test_regression_report_equals_the_closed_form_on_the_rows(spark, populated_dir, output_dir):
-    facts = with_split(spark, populated_dir, complete_facts(populated_dir).dropna(subset="score"))
+    facts = split_rows(spark, populated_dir, "score")
     points, scores, training = standardised(facts), facts.score.to_numpy(), (facts.split == "train").to_numpy()
     intercept, coefficients = ridge_solution(points[training], scores[training])
     errors = (scores - intercept - points @ coefficients)[~training]
@@ -169,6 +172,19 @@ def test_regression_report_equals_the_closed_form_on_the_rows(spark, populated_d
     assert section["fit_seconds"] > 0
 
 
+def test_held_out_errors_match_the_full_fit_when_one_record_is_a_third_of_the_rows(spark, small_dir, registry):
+    rows = run_sql(small_dir, f"FROM survey_facts WHERE score + {' + '.join(FLAGS)} IS NOT NULL").to_pylist()
+    data_dir = registry(survey_facts=rows + rows[:1] * (len(rows) // 2))
+    facts = complete_facts(data_dir)
+    intercept, coefficients = ridge_solution(standardised(facts), facts.score.to_numpy())
+    errors = facts.score - intercept - standardised(facts) @ coefficients
+    rmse = (errors**2).mean() ** 0.5
+    amounts = dict(regression_report_job(spark, data_dir).select("item", "amount").collect())
+    assert (amounts["rmse"], amounts["mae"]) == pytest.approx(
+        (rmse, errors.abs().mean()), abs=8 * rmse / len(facts) ** 0.5
+    )
+
+
 def test_predicted_scores_equal_the_closed_form_on_the_records(spark, populated_dir):
     records = complete_facts(populated_dir).drop_duplicates()
     found = modelling.score_predictions(spark, populated_dir).toPandas()
