@@ -10,7 +10,7 @@ from needscope.operators.listing import overall
 from needscope.runtime import collect_small, shuffle_partitions
 
 _PROBE_FILES = 256
-_PROBE_BYTES = 8 * 1024 * 1024
+_PROBE_BYTES = 4 * 1024 * 1024
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 

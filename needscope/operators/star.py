@@ -63,25 +63,36 @@ class Star:
         none. Dimensions that are neither asked for nor required are not read.
 
         The person dimension grows with the facts, so normally its join is the only one that shuffles
-        them. To keep that shuffle small the flags travel packed, joins that can drop facts come before
-        it, and joins that only widen them after. Any join that shuffles has its hot keys salted.
+        them. Joins that can drop facts therefore come before it, and those that only widen them after.
         """
         attributes = {name: [c for c in columns if _DIMENSION_OF.get(c) == name] for name in DIMENSIONS}
         used = [name for name in DIMENSIONS if attributes[name] or name in matching]
-        used.sort(key=lambda name: 1 if name == "person" else 0 if name in matching else 2)
-        shuffled = [name for name in used if not self.tables.is_small(f"dim_{name}")]
-
-        rows = facts = self.facts
-        if shuffled:
-            rows = facts.select("*", flags.pattern(), F.expr(_SCATTER))
-        for name in used:
-            key, how = f"{name}_sk", "inner" if name in matching else "left"
-            hot = hot_keys(facts, key, self.tables.plain_bytes(FACTS)) if name in shuffled else ()
-            rows = salted_join(rows, self.dimension(name, *attributes[name]), key, how, hot, "scatter")
-        if shuffled and set(FLAGS) <= set(columns):
-            rows = rows.withColumns(flags.unpacked())
+        large = [name for name in used if not self.tables.is_small(f"dim_{name}")]
+
+        rows = self.facts.selectExpr("*", _SCATTER) if large else self.facts
+        for name in sorted(used, key=lambda name: 1 if name == "person" else 0 if name in matching else 2):
+            how = "inner" if name in matching else "left"
+            if name in large:
+                rows = self._join_large(rows, name, attributes[name], how, pack_flags=set(FLAGS) <= set(columns))
+            else:
+                rows = rows.join(self.dimension(name, *attributes[name]), f"{name}_sk", how)
         return rows.selectExpr(*columns)
 
     def matched(self, *columns: str) -> DataFrame:
         """``rows`` for the facts that the dashboard shows."""
         return self.rows(*columns, matching=DASHBOARD_DIMENSIONS)
+
+    def _join_large(self, rows: DataFrame, name: str, attributes: list[str], how: str, pack_flags: bool) -> DataFrame:
+        """Join a dimension that is too large to broadcast, shuffling as little and as evenly as possible."""
+        key = f"{name}_sk"
+        if not attributes:
+            # Keys from a sequence usually have no gaps. Lying in their range then proves a match.
+            keys = self.tables.read(f"dim_{name}").selectExpr(f"min({key})", f"max({key})", f"count({key})")
+            lowest, highest, count = keys.first()
+            if count and count == highest - lowest + 1:
+                return rows.where(F.col(key).between(lowest, highest))
+
+        hot = hot_keys(self.facts, key, self.tables.plain_bytes(FACTS))
+        packed = rows.select("*", flags.pattern()) if pack_flags else rows
+        joined = salted_join(packed, self.dimension(name, *attributes), key, how, hot, "scatter")
+        return joined.withColumns(flags.unpacked()).drop("pattern") if pack_flags else joined

@@ -81,13 +81,16 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share the rows of a file scan among all cores by ``key``, if it has too few splits to keep them busy.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share the rows of a file scan among all cores if it has too few splits to keep them busy.
 
     For steps that do much work per row. A large input has splits to spare and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # A row's place in its split is the same on a retry, and unlike a plain repartition needs no sort.
+    return scan.repartition(cores, F.monotonically_increasing_id())
 
 
 def collect_small(frame: DataFrame, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -57,7 +57,7 @@ class Tables:
     def export_csv(self, folder: str) -> None:
         """Copy the star's tables to a new folder as ``NAME.csv``, the form in which they are handed over."""
         tables = {name: self.read(name) for name in STAR_TABLES}
-        tables[FACTS] = spread(tables[FACTS], "record_id")
+        tables[FACTS] = spread(tables[FACTS])
         writes = [partial(write_csv, table, f"{folder}/{name}.csv") for name, table in tables.items()]
         run_together(self.spark, writes)
 

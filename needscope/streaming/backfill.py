@@ -52,7 +52,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str) ->
 
     landing = TableStore(spark, landing_dir)
     if table not in landing:
-        landing.replace(table, Tables(spark, data_dir).read(table).repartition(BATCHES))
+        rows = Tables(spark, data_dir).read(table)
+        landing.replace(table, rows.repartition(BATCHES))
         landing.commit()
     file_by_file = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1)
     return file_by_file.parquet(*landing.paths(table))

@@ -8,6 +8,16 @@ from pyspark.sql import SparkSession
 
 from tests.registries import write_awkward_registry, write_registry
 
+# Tests plan and compile far more than they compute. These settings favour that and change no result.
+MANY_SHORT_QUERIES = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=MANY_SHORT_QUERIES)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

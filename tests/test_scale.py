@@ -63,6 +63,16 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, small_dir, plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
 
 
+@pytest.mark.parametrize(("persons", "is_joined"), [([3, 4, 5], False), ([3, 5], True)])
+def test_matching_gapless_person_keys_needs_no_join(spark, registry, plan, persons, is_joined):
+    facts = [fact(record_id, person_sk=key) for record_id, key in enumerate([None, 2, 3, 4, 5, 6])]
+    data_dir = registry(survey_facts=facts, dim_person=[{"person_sk": key} for key in persons])
+    with session_settings(spark, NOTHING_IS_SMALL):
+        matched = Star(spark, data_dir).rows("person_sk", matching=["person"])
+        assert ("Join" in plan(matched)) == is_joined
+    assert sorted(row.person_sk for row in matched.collect()) == persons
+
+
 @pytest.mark.parametrize("hot_person", [7, None])
 def test_a_hot_person_is_shared_among_tasks(spark, registry, hot_person):
     facts = [fact(key, person_sk=hot_person if key % 3 == 0 else key) for key in range(6000)]
