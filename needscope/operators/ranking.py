@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from needscope.functions.chance import SEED
 from needscope.runtime import collect_small, constant, shuffle_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -33,28 +34,29 @@ def hash_block(draw: str, blocks: int) -> Column:
     return F.shiftright(draw, 64 - max(1, (blocks - 1).bit_length()))
 
 
-def block_boundaries(rows: DataFrame, key: Sequence[str], blocks: int) -> list[dict]:
-    """Values of the null-free ``key`` that cut ``rows`` into about ``blocks`` blocks of similar size.
+def block_boundaries(rows: DataFrame, key: Sequence[str], blocks: int, min_rows: int) -> list[dict]:
+    """Values of the null-free ``key`` that cut ``rows`` into about ``blocks`` even blocks of ``min_rows`` or more.
 
-    They are read off a fixed number of probe rows, chosen by hash. The probes steer only where the
-    work is split; they do not affect any rank.
+    They are read off a fixed number of probe rows. The probes steer only where the work is split; they
+    do not affect any rank.
     """
-    step = max(1, -(-rows.count() // (blocks * _PROBES_PER_BLOCK)))
-    probes = rows.select(*key).where(F.pmod(F.xxhash64(*key), F.lit(step)) == 0).distinct()
+    rows_per_block = max(rows.count() / blocks, min_rows, _PROBES_PER_BLOCK)
+    probes = rows.select(*key).sample(_PROBES_PER_BLOCK / rows_per_block, SEED).distinct()
     ordered = sorted(collect_small(probes, 4 * _MAX_BLOCKS * _PROBES_PER_BLOCK))
     return [probe.asDict() for probe in ordered[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]]
 
 
-def range_block(rows: DataFrame, key: Sequence[str], blocks: int) -> Column:
-    """The block of a row that is ordered by ``key``, by binary search among the ``block_boundaries``."""
-    edges = constant(block_boundaries(rows, key, blocks), f"array<{rows.select(*key).schema.simpleString()}>")
-    strides = constant([1 << power for power in reversed(range(blocks.bit_length() + 1))], "array<int>")
-
-    def advance(block: Column, stride: Column) -> Column:
-        reached = F.get(edges, block + stride - 1) <= F.struct(*key)
-        return F.when(reached, block + stride).otherwise(block)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def with_range_block(rows: DataFrame, key: Sequence[str], blocks: int, min_rows: int = 1) -> DataFrame:
+    """Add the ``block`` of rows that are ordered by ``key``, by binary search among ``block_boundaries``."""
+    boundaries = block_boundaries(rows, key, blocks, min_rows)
+    edges = constant(boundaries, f"array<{rows.select(*key).schema.simpleString()}>")
+    search = rows.withColumns({"sought": F.struct(*key), "passed": F.lit(0)})
+    for power in reversed(range(len(boundaries).bit_length())):
+        stride = 1 << power
+        reached = F.get(edges, F.expr(f"passed | {stride - 1}")) <= F.col("sought")
+        search = search.withColumn("passed", F.col("passed").bitwiseOR(F.when(reached, stride).otherwise(0)))
+    # The optimizer traces a join key back through every step, doubling it each time. A generator ends the trail.
+    return search.selectExpr(*rows.columns, "explode(array(passed)) AS block")
 
 
 def leading_share(rows: DataFrame, groups: Sequence[str], order: Sequence[str], one_in: int) -> DataFrame:

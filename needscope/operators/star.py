@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.functions import flags
+from needscope.operators.membership import with_listed_key
 from needscope.operators.skew import hot_keys, salted_join
 from needscope.schema import DIMENSIONS, FACTS, FLAGS, TABLES
 from needscope.sources.tables import Tables
@@ -86,11 +87,9 @@ class Star:
         """Join a dimension that is too large to broadcast, shuffling as little and as evenly as possible."""
         key = f"{name}_sk"
         if not attributes:
-            # Keys from a sequence usually have no gaps. Lying in their range then proves a match.
-            keys = self.tables.read(f"dim_{name}").selectExpr(f"min({key})", f"max({key})", f"count({key})")
-            lowest, highest, count = keys.first()
-            if count and count == highest - lowest + 1:
-                return rows.where(F.col(key).between(lowest, highest))
+            listed = with_listed_key(rows, self.tables.read(f"dim_{name}"), key)
+            if listed is not None:
+                return listed
 
         hot = hot_keys(self.facts, key, self.tables.plain_bytes(FACTS))
         packed = rows.select("*", flags.pattern()) if pack_flags else rows

@@ -72,8 +72,7 @@ def priority_records(spark: SparkSession, data_dir: str, one_in: int = 10) -> Da
         "tier_sk",
     )
     order = ["by_score", "by_deprivations", "record_id"]
-    block = ranking.range_block(keyed, order, ranking.block_count(keyed, one_in))
-    records = keyed.withColumn("block", block).distinct()
+    records = ranking.with_range_block(keyed, order, ranking.block_count(keyed, one_in), min_rows=1000).distinct()
     return (
         ranking.leading_share(records, ["municipality_sk"], order, one_in)
         .join(star.dimension("municipality"), "municipality_sk")

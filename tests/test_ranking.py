@@ -18,7 +18,7 @@ def test_leading_share_equals_sorting_each_group(spark, blocks, one_in):
     rows = [(dice.choice([None, 1, 1, 1, 2]), dice.choice([0.5, 0.5, dice.random()]), key) for key in range(2000)]
     rows.append((3, 9.0, -1))
     frame, order = small_frame(spark, rows, "place int, need double, key int"), ["need", "key"]
-    blocked = frame.withColumn("block", ranking.range_block(frame, order, blocks))
+    blocked = ranking.with_range_block(frame, order, blocks)
 
     expected = set()
     for place in (None, 1, 2, 3):
@@ -34,11 +34,18 @@ def test_leading_share_equals_sorting_each_group(spark, blocks, one_in):
 
 def test_blocks_stay_even_when_every_score_ties(spark):
     rows = spark.range(40_000).selectExpr("3.0D AS need", "id * id AS key")
-    sizes = dict(rows.groupBy(ranking.range_block(rows, ["need", "key"], 40)).count().collect())
+    sizes = dict(ranking.with_range_block(rows, ["need", "key"], 40).groupBy("block").count().collect())
     assert len(sizes) > 30
     assert max(sizes.values()) < 2500
 
 
+def test_ranking_works_with_as_many_blocks_as_a_large_cluster_uses(spark):
+    rows = spark.range(150_000).selectExpr("id % 2 AS place", "-id AS key")
+    blocked = ranking.with_range_block(rows, ["key"], ranking.block_count(rows, one_in=10**6))
+    leaders = ranking.leading_share(blocked, ["place"], ["key"], 75_000)
+    assert rows_of(leaders) == [(0, -149_998, 75_000, 1), (1, -149_999, 75_000, 1)]
+
+
 def test_hash_blocks_follow_the_order_of_the_hash(spark):
     draws = spark.range(5000).selectExpr("xxhash64(id) AS draw")
     blocks = [block for _, block in rows_of(draws.select("draw", ranking.hash_block("draw", 16)))]

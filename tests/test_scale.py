@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from needscope.catalog import runnables
 from needscope.definitions import sql_definitions
-from needscope.operators import cleaning
+from needscope.operators import cleaning, membership
 from needscope.operators.skew import hot_keys
 from needscope.operators.star import Star
 from needscope.runtime import checkpointed, collect_small, session_settings, staged
@@ -63,13 +63,21 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, small_dir, plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
 
 
-@pytest.mark.parametrize(("persons", "is_joined"), [([3, 4, 5], False), ([3, 5], True)])
-def test_matching_gapless_person_keys_needs_no_join(spark, registry, plan, persons, is_joined):
-    facts = [fact(record_id, person_sk=key) for record_id, key in enumerate([None, 2, 3, 4, 5, 6])]
+@pytest.mark.parametrize(
+    ("persons", "joins"),
+    [
+        ([62, 63, 64], []),
+        ([-65, -1, 0, 63, 2**40], ["BroadcastHashJoin"]),
+        (list(range(-640, 640, 64)), ["SortMergeJoin"]),
+    ],
+)
+def test_matching_persons_shuffles_facts_only_for_scattered_keys(spark, registry, plan, monkeypatch, persons, joins):
+    monkeypatch.setattr(membership, "BITMAP_WORDS", 10)
+    facts = [fact(record_id, person_sk=key) for record_id, key in enumerate([None, 2**40, *range(-700, 700)])]
     data_dir = registry(survey_facts=facts, dim_person=[{"person_sk": key} for key in persons])
     with session_settings(spark, NOTHING_IS_SMALL):
         matched = Star(spark, data_dir).rows("person_sk", matching=["person"])
-        assert ("Join" in plan(matched)) == is_joined
+        assert re.findall(r"\w+Join", plan(matched)) == joins
     assert sorted(row.person_sk for row in matched.collect()) == persons
 
 
