@@ -76,19 +76,11 @@ def with_dimension_columns(changes: DataFrame, tables: Tables, wanted: Mapping[s
 
 
 def with_meanings(changes: DataFrame, code_book: DataFrame) -> DataFrame:
-    """Replace each person field's code with its meaning; an unknown code gives null.
-
-    The code book is pivoted to one row per code, so a single lookup table serves all five fields.
-    """
-    meanings = ", ".join(f"max(IF(field_name = '{name}', meaning, NULL)) AS {name}" for name in PERSON_FIELDS)
-    by_code = code_book.groupBy("field_code").agg(F.expr(f"struct({meanings}) AS meanings"))
+    """Replace each person field's code with its meaning; an unknown code gives null."""
     for name in PERSON_FIELDS:
-        changes = (
-            changes.withColumn("field_code", text.code(name))
-            .join(by_code, "field_code", "left")
-            .withColumn(name, F.col(f"meanings.{name}"))
-            .drop("field_code", "meanings")
-        )
+        meanings = code_book.where(F.col("field_name") == name).selectExpr("field_code", f"meaning AS {name}")
+        typed = changes.withColumn("field_code", text.code(name)).drop(name)
+        changes = typed.join(meanings, "field_code", "left").drop("field_code")
     return changes
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from needscope.operators import measures
+from needscope.operators import listing, measures
 
 MEASURE_TYPES = {"people": "bigint", "poor": "bigint", "avg_score": "double", "rate": "double"}
 
@@ -35,6 +35,17 @@ class Section:
     verdicts_required: bool = True
     rate_of_verdicts: bool = False
 
+    def measure_sql(self, name: str | None) -> str:
+        """How this section gets a measure from a group's tallies and figures; null if it does not show it."""
+        countable = "verdicts > 0" if self.verdicts_required else "true"
+        definitions = {
+            "people": "people",
+            "poor": f"IF({countable}, poor, NULL)",
+            "avg_score": "avg_score",
+            "rate": "verdict_rate" if self.rate_of_verdicts else f"IF({countable}, poverty_rate, NULL)",
+        }
+        return definitions[name] if name in self.shows else "NULL"
+
 
 def grouped_by(sections: Sequence[Section]) -> list[str]:
     """Every attribute that one of ``sections`` groups by."""
@@ -50,17 +61,11 @@ def compute_sections(rows: DataFrame, sections: Sequence[Section]) -> DataFrame:
     tallied = rows.groupingSets([list(section.groups) for section in sections], *attributes).agg(
         F.grouping_id().alias("grouping"), *measures.tallies()
     )
-    figures = tallied.withColumns(
-        {
-            "avg_score": measures.avg_score(),
-            "poverty_rate": measures.poverty_rate(),
-            "verdict_rate": measures.verdict_rate(),
-        }
-    )
     lines = F.array_compact(F.array(*(_line(section, attributes) for section in sections)))
     order = Window.partitionBy("section_name").orderBy(F.desc_nulls_last("standing"), "group_1", "group_2")
     return (
-        figures.select(*attributes, F.inline(lines))
+        _with_figures(tallied)
+        .select(*attributes, F.inline(lines))
         .withColumn("row_rank", F.row_number().over(order))
         .where("last_rank IS NULL OR row_rank <= last_rank")
         .drop("standing", "last_rank")
@@ -69,7 +74,11 @@ def compute_sections(rows: DataFrame, sections: Sequence[Section]) -> DataFrame:
 
 def section_table(rows: DataFrame, section: Section) -> DataFrame:
     """A single section under its own column names, with ``row_rank``."""
-    return compute_sections(rows, [section]).select(*section.groups, *section.shows, "row_rank")
+    shown = [f"{section.measure_sql(name)} AS {name}" for name in section.shows]
+    tallied = measures.tally(rows.where(section.where), *section.groups)
+    table = _with_figures(tallied).selectExpr(*section.groups, *shown)
+    order = [F.desc_nulls_last(section.ranked_by), *section.groups] if section.ranked_by else section.groups
+    return listing.ranked(table, *order) if section.top is None else listing.top(table, section.top, *order)
 
 
 def as_document(lines: Sequence[dict], sections: Sequence[Section]) -> dict[str, list[dict]]:
@@ -85,25 +94,25 @@ def as_document(lines: Sequence[dict], sections: Sequence[Section]) -> dict[str,
     }
 
 
+def _with_figures(tallied: DataFrame) -> DataFrame:
+    return tallied.withColumns(
+        {
+            "avg_score": measures.avg_score(),
+            "poverty_rate": measures.poverty_rate(),
+            "verdict_rate": measures.verdict_rate(),
+        }
+    )
+
+
 def _line(section: Section, attributes: Sequence[str]) -> Column:
     """A group's line in ``section``, or null if the group belongs to another section or is left out."""
-    countable = "verdicts > 0" if section.verdicts_required else "true"
-    values = {
-        "people": "people",
-        "poor": f"IF({countable}, poor, NULL)",
-        "avg_score": "avg_score",
-        "rate": "verdict_rate" if section.rate_of_verdicts else f"IF({countable}, poverty_rate, NULL)",
-    }
     group_1, group_2 = (*section.groups, "NULL")[:2]
     fields = [
         f"'{section.name}' AS section_name",
         f"string({group_1}) AS group_1",
         f"string({group_2}) AS group_2",
-        *(
-            f"{data_type}({values[name] if name in section.shows else 'NULL'}) AS {name}"
-            for name, data_type in MEASURE_TYPES.items()
-        ),
-        f"double({values.get(section.ranked_by, 'NULL')}) AS standing",
+        *(f"{data_type}({section.measure_sql(name)}) AS {name}" for name, data_type in MEASURE_TYPES.items()),
+        f"double({section.measure_sql(section.ranked_by)}) AS standing",
         f"int({'NULL' if section.top is None else section.top}) AS last_rank",
     ]
     grouping = int("".join("0" if name in section.groups else "1" for name in attributes), 2)

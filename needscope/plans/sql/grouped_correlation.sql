@@ -8,6 +8,7 @@ WITH answers AS (
 )
 SELECT group_kind, group_value, a.indicator_code AS indicator_a, b.indicator_code AS indicator_b,
        count(flags[a.flag_no] + flags[b.flag_no]) AS known_rows,
-       round(nullif(corr(flags[a.flag_no], flags[b.flag_no]), 'NaN'::DOUBLE), 3) + 0 AS correlation
+       round(nullif(corr(flags[a.flag_no], flags[b.flag_no]), 'NaN'::DOUBLE)::DECIMAL(14, 12), 3)::DOUBLE
+           AS correlation
 FROM flag_names a JOIN flag_names b ON a.flag_no < b.flag_no JOIN grouped ON group_value IS NOT NULL
 GROUP BY ALL

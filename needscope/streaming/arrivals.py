@@ -10,7 +10,9 @@ BATCH_BYTES = 64 * 1024**3
 
 def arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of ``table`` as Parquet files land in ``folder``, at most about ``batch_bytes`` at a time."""
-    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    # By default Spark would skip a file that is moved in more than a week after it was written.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(TABLES[table]).parquet(folder)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

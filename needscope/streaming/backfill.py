@@ -15,7 +15,7 @@ from needscope.streaming.arrivals import BATCH_BYTES, arrivals
 
 BATCHES = 3
 
-_BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def backfill(
@@ -32,7 +32,7 @@ def backfill(
     output_dir = output_dir or work_folder(spark, f"{table}-stream")
     changes = replay(spark, data_dir, table, f"{output_dir}/landing")
     # Every partition of the state is committed after every batch, and Spark never merges small ones.
-    needed = Tables(spark, data_dir).plain_bytes(table) // _BYTES_PER_STATE_PARTITION
+    needed = Tables(spark, data_dir).plain_bytes(table) // _PARTITION_BYTES
     partitions = min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         query = track(changes, output_dir)
@@ -52,8 +52,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str) ->
 
     landing = TableStore(spark, landing_dir)
     if table not in landing:
-        rows = Tables(spark, data_dir).read(table)
-        landing.replace(table, rows.repartition(BATCHES))
-        landing.commit()
-    file_by_file = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1)
-    return file_by_file.parquet(*landing.paths(table))
+        tables = Tables(spark, data_dir)
+        files_per_batch = 1 + tables.plain_bytes(table) // (BATCHES * _PARTITION_BYTES)
+        landing.replace(table, tables.read(table).repartition(BATCHES * files_per_batch))
+        landing.commit(files_per_batch=files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", landing.progress["files_per_batch"])
+    return reader.schema(TABLES[table]).parquet(*landing.paths(table))

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, and resume exactly after a stop."""
 
+import os
 import time
 
 import pyarrow.parquet as pq
@@ -65,6 +66,18 @@ def test_a_running_stream_updates_its_figures_after_every_file(spark, empty_dir,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path, output_dir):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_table(inbox / "new.parquet", EXTRACT, [change(1, 7)])
+    latest_records.track_latest_records(arrivals(spark, str(inbox), EXTRACT), output_dir).awaitTermination()
+    write_table(inbox / "old.parquet", EXTRACT, [change(1, 7), change(2, 7)])
+    os.utime(inbox / "old.parquet", (1e9, 1e9))
+    latest_records.track_latest_records(arrivals(spark, str(inbox), EXTRACT), output_dir).awaitTermination()
+    current = TableStore(spark, output_dir).read(latest_records.LATEST_RECORDS)
+    assert rows_of(current.select("record_id", "change_id", "versions")) == [(7, 2, 2)]
+
+
 def test_centres_stay_put_when_the_facts_change_between_runs(spark, registry, tmp_path, output_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
