@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from needscope.functions.arithmetic import as_column
 
+# The seed behind all published figures, and the share of the data that models are tested on.
 SEED = 42
 TEST_SHARE = 0.2
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from needscope.functions.chance import SEED
 from needscope.ml.features import in_fit_order
 
+# The size of the published forest.
 TREES = 50
 MAX_DEPTH = 8
 

@@ -15,6 +15,7 @@ from needscope.functions.chance import SEED
 from needscope.ml.features import FlagScaler, flag_sums, flag_totals, in_fit_order
 from needscope.runtime import checkpointed, collect_small, constant, run_together
 
+# The published segmentation: as many segments as official tiers, and its limit on iterations.
 SEGMENTS = 4
 MAX_ITERATIONS = 20
 

@@ -12,6 +12,7 @@ from needscope.functions import flags
 from needscope.ml.features import FlagScaler, raw_features
 from needscope.runtime import checkpointed
 
+# The strength of the L2 penalty in the published model.
 PENALTY = 0.1
 
 

@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ Result = TypeVar("Result")
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -67,19 +70,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
+    """Change session settings for the length of a ``with`` block, one thread at a time."""
+
+    def apply(settings: Mapping[str, str | None]) -> None:
+        for name, value in settings.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in values}
+        try:
+            apply(values)
+            yield
+        finally:
+            apply(before)
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share the rows of a file scan among all cores if it has too few splits to keep them busy.

@@ -7,7 +7,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from needscope.runtime import collect_small, run_together
 from needscope.sources.files import Files
@@ -54,7 +53,7 @@ class TableStore:
     def create(self, name: str, schema: str) -> None:
         """Commit an empty table, unless there already is one of that name."""
         if name not in self:
-            self._tables[name] = {"schema": StructType.fromDDL(schema).jsonValue(), "paths": []}
+            self._tables[name] = {"schema": schema, "paths": []}
             self.commit()
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -106,12 +105,12 @@ class TableStore:
         return sorted(unused)
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
+        return self._spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
         path = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{path}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "paths": [*kept, path]}
+        self._tables[name] = {"schema": rows.schema.toDDL(), "paths": [*kept, path]}
 
 
 def _relative(file_uri: str) -> str:

@@ -10,6 +10,8 @@ from tests.registries import write_awkward_registry, write_registry
 
 # Tests plan and compile far more than they compute. These settings favour that and change no result.
 MANY_SHORT_QUERIES = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from needscope.catalog import runnables
@@ -10,6 +12,20 @@ QUERIES = runnables()
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming result of each selected case. A small query leaves most cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, DEFINITIONS[name]))
+def test_query_matches_its_definition(results, data_dir, name):
+    assert_same_table(results.pop((name, data_dir)).result(), run_sql(data_dir, DEFINITIONS[name]))
