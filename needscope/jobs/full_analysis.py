@@ -8,7 +8,6 @@ from needscope.operators.sections import as_document
 from needscope.operators.star import Star
 from needscope.plans.poverty import REPORT_SECTIONS
 from needscope.runtime import run_together, small_frame, work_folder
-from needscope.schema import STAR_TABLES
 from needscope.sources.documents import write_document
 from needscope.sources.tables import Tables
 
@@ -20,7 +19,7 @@ def publish_analysis(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 
     The four parts run side by side, and neither document is replaced until all have succeeded.
     """
-    star = Star(spark, Tables(spark, input_dir).columnar(STAR_TABLES))
+    star = Star(spark, Tables(spark, input_dir).columnar_star())
     sections = list(REPORT_SECTIONS.values())
     report, segments, forest, regression = run_together(
         spark,

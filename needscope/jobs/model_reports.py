@@ -15,7 +15,7 @@ from needscope.ml.features import FlagScaler, weighted_patterns
 from needscope.operators import measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.runtime import checkpointed, small_frame, work_folder
+from needscope.runtime import checkpointed, run_together, small_frame, work_folder
 from needscope.schema import FLAGS
 from needscope.sources.documents import records, write_document
 
@@ -38,7 +38,7 @@ def kmeans_section(star: Star, segments: int = kmeans.SEGMENTS) -> dict:
         f"avg_{flag}": half_up(ratio(f"sum(people * {flags.bit_sql(flag)})", "sum(people)"), 3)
         for flag in PROFILED_FLAGS
     }
-    profiles = records(
+    by_segment = (
         assigned.groupBy("segment")
         .agg(
             kmeans.total_cost(),
@@ -55,7 +55,8 @@ def kmeans_section(star: Star, segments: int = kmeans.SEGMENTS) -> dict:
         )
         .orderBy("segment")
     )
-    tier_counts = assigned.groupBy("segment", "tier").agg(F.expr("sum(people) AS tier_people"))
+    by_tier = assigned.groupBy("segment", "tier").agg(F.expr("sum(people) AS tier_people")).orderBy("segment", "tier")
+    profiles, tier_counts = run_together(rows.sparkSession, [lambda: records(by_segment), lambda: records(by_tier)])
     return {
         "k": segments,
         "records": centres.scaler.people,
@@ -63,7 +64,7 @@ def kmeans_section(star: Star, segments: int = kmeans.SEGMENTS) -> dict:
         "fit_seconds": seconds,
         "centres": list(centres.points.values()),
         "profiles": profiles,
-        "tier_counts": records(tier_counts.orderBy("segment", "tier")),
+        "tier_counts": tier_counts,
     }
 
 

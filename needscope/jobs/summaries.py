@@ -35,8 +35,9 @@ def hand_over_as_csv(spark: SparkSession, data_dir: str) -> str:
 
 def publish_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the batch report of the star in ``input_dir`` to ``output_dir``, and return its lines."""
-    sections = list(REPORT_SECTIONS.values())
-    lines = summarise(Star(spark, input_dir), sections)
+    star, sections = Star(spark, input_dir), list(REPORT_SECTIONS.values())
+    star.tables.require_star()
+    lines = summarise(star, sections)
     write_document(spark, f"{output_dir}/{REPORT_FILE}", as_document(lines, sections))
     return small_frame(spark, lines, _LINE)
 

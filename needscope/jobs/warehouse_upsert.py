@@ -50,9 +50,7 @@ def apply_delivery(store: TableStore, changes: DataFrame, unidentified: DataFram
 
 def pending_deliveries(store: TableStore, extract: DataFrame) -> dict[int, str]:
     """The years of arrival, with fingerprints, that are not applied yet or have changed since they were."""
-    fingerprints = extract.groupBy("delivery").agg(
-        F.expr("concat_ws(':', count(*), sum(hash(change_id)))")
-    )
+    fingerprints = extract.groupBy("delivery").agg(F.expr("concat_ws(':', count(*), sum(hash(change_id)))"))
     applied = store.progress["deliveries"]
     return {year: mark for year, mark in sorted(collect_small(fingerprints)) if applied.get(str(year)) != mark}
 

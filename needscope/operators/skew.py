@@ -9,8 +9,10 @@ from needscope.functions.chance import SEED
 from needscope.operators.listing import overall
 from needscope.runtime import collect_small, shuffle_partitions
 
-_PROBE_FILES = 256
-_PROBE_BYTES = 4 * 1024 * 1024
+# In uncompressed bytes: how much of a table's files the probe opens, and how much of their rows it counts.
+_OPENED_BYTES = 256 * 1024**3
+_PROBE_BYTES = 4 * 1024**2
+
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 
@@ -21,7 +23,7 @@ def hot_keys(scan: DataFrame, key: str, table_bytes: int) -> list:
     They are estimated from some rows of some of the table's files, so the probe does not grow with the
     table. A miss costs balance, which adaptive execution can still restore, and never a result.
     """
-    stride = max(1, len(scan.inputFiles()) // _PROBE_FILES)
+    stride = max(1, table_bytes // _OPENED_BYTES)
     probes = (
         scan.where(f"pmod(hash(_metadata.file_path), {stride}) = 0")
         .select(key)

@@ -30,7 +30,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder.rstrip("/")
+        self._folder = str(folder).rstrip("/")
         self._files = Files(spark)
         self._manifest = f"{self._folder}/{MANIFEST}"
         saved = json.loads(self._files.read_text(self._manifest)) if self._files.exists(self._manifest) else {}
@@ -78,10 +78,7 @@ class TableStore:
         all_files = {_relative(path) for path in stored.inputFiles()}
         keys = changes.select(key).distinct().hint("broadcast" if changes.count() <= BROADCAST_KEYS else "merge")
         holders = stored.select(key, "_metadata.file_path").join(keys, key, "left_semi")
-        touched = {
-            _relative(row.file_path)
-            for row in collect_small(holders.select("file_path").distinct(), len(all_files))
-        }
+        touched = {_relative(path) for (path,) in collect_small(holders.select("file_path").distinct(), len(all_files))}
         affected = self._read(name, [f"{self._folder}/{path}" for path in sorted(touched)])
         # With the same filter on both joins, they share one shuffle if the keys are too many to broadcast.
         affected = affected.where(f"{key} IS NOT NULL")

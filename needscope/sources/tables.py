@@ -37,6 +37,20 @@ class Tables:
             case _:
                 return TableStore(self.spark, self._folder).read(name)
 
+    def require_star(self) -> None:
+        """Fail now, naming it, if a table or column of the star is missing.
+
+        Reading CSV checks its header anyway, but a column that a Parquet file lacks would be read as nulls.
+        """
+
+        def require(name: str) -> None:
+            if self._paths(name) == [path := f"{self._folder}/{name}.parquet"]:
+                stored = self.spark.read.parquet(path).columns
+                if missing := [column for column in TABLES[name].names if column not in stored]:
+                    raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+        run_together(self.spark, [partial(require, name) for name in STAR_TABLES])
+
     def plain_bytes(self, name: str) -> int:
         """A table's uncompressed size, going by the size of its files."""
         paths = self._paths(name)
@@ -56,20 +70,23 @@ class Tables:
 
     def export_csv(self, folder: str) -> None:
         """Copy the star's tables to a new folder as ``NAME.csv``, the form in which they are handed over."""
+        self.require_star()
         tables = {name: self.read(name) for name in STAR_TABLES}
         tables[FACTS] = spread(tables[FACTS])
         writes = [partial(write_csv, table, f"{folder}/{name}.csv") for name, table in tables.items()]
         run_together(self.spark, writes)
 
-    def columnar(self, names: tuple[str, ...]) -> str:
-        """A folder that has these tables as Parquet, for jobs that scan them more than once.
+    def columnar_star(self) -> str:
+        """A folder that has the whole star as Parquet, for jobs that scan it more than once.
 
-        It is this folder unless some are CSV; then they are parsed once into the shared folder.
+        It is this folder unless some tables are CSV; then they are parsed once into the shared folder.
         """
-        if not any(self._files.exists(f"{self._folder}/{name}.csv") for name in names):
+        self.require_star()
+        if not any(self._files.exists(f"{self._folder}/{name}.csv") for name in STAR_TABLES):
             return self._folder
         folder = work_folder(self.spark, "columnar")
-        run_together(self.spark, [partial(self.read(name).write.parquet, f"{folder}/{name}.parquet") for name in names])
+        writes = [partial(self.read(name).write.parquet, f"{folder}/{name}.parquet") for name in STAR_TABLES]
+        run_together(self.spark, writes)
         return folder
 
     def _paths(self, name: str) -> list[str]:

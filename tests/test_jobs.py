@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from needscope.definitions import sql_definitions
@@ -46,6 +47,18 @@ def test_the_report_holds_each_section_in_rank_order(spark, awkward_dir, empty_d
     assert document(output_dir, "report.json") == {name: [] for name in SECTIONS}
 
 
+@pytest.mark.parametrize("job", [descriptive_report_job, publish_report, full_analysis_job, publish_analysis])
+def test_a_missing_table_or_column_stops_a_report_before_it_writes(spark, registry, output_dir, job):
+    data_dir = registry()
+    areas = Path(data_dir) / "dim_area.parquet"
+    pq.write_table(pq.read_table(areas).drop_columns("area"), areas)
+    with pytest.raises(ValueError, match="dim_area.parquet lacks the columns area"):
+        job(spark, data_dir, output_dir)
+    with pytest.raises(FileNotFoundError, match="survey_facts is missing"):
+        job(spark, f"{data_dir}/elsewhere", output_dir)
+    assert not Path(output_dir).exists()
+
+
 def test_the_dashboard_document_has_named_record_lists(spark, awkward_dir, output_dir):
     dashboard_summary_job(spark, awkward_dir, output_dir)
     summary = document(output_dir, "dashboard.json")

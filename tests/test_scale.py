@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from needscope.catalog import runnables
 from needscope.definitions import sql_definitions
-from needscope.operators import cleaning, membership
-from needscope.operators.skew import hot_keys
+from needscope.operators import cleaning, membership, skew
 from needscope.operators.star import Star
 from needscope.runtime import session_settings
 from needscope.schema import EXTRACT, FACTS, FLAGS
@@ -88,13 +87,19 @@ def test_a_hot_person_is_shared_among_tasks(spark, registry, hot_person):
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
     with session_settings(spark, NOTHING_IS_SMALL | fixed_tasks):
         star = Star(spark, data_dir)
-        assert hot_keys(star.facts, "person_sk", star.tables.plain_bytes(FACTS)) == [hot_person]
+        assert skew.hot_keys(star.facts, "person_sk", star.tables.plain_bytes(FACTS)) == [hot_person]
         joined = star.rows("person_sk", "age").where("age <=> person_sk")
         per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == len(facts)
     assert max(per_task.values()) < 1.5 * len(facts) / 16
 
 
+def test_the_probe_of_a_huge_table_finds_a_hot_key_in_some_of_its_files(spark, output_dir, monkeypatch):
+    spark.range(40_000, numPartitions=40).selectExpr("IF(id % 3 = 0, -1, id) AS key").write.parquet(output_dir)
+    monkeypatch.setattr(skew, "_OPENED_BYTES", 1000)
+    assert skew.hot_keys(spark.read.parquet(output_dir), "key", table_bytes=2000) == [-1]
+
+
 @pytest.mark.parametrize(
     "name",
     [
