@@ -72,7 +72,7 @@ class Tables:
         """Copy the star's tables to a new folder as ``NAME.csv``, the form in which they are handed over."""
         self.require_star()
         tables = {name: self.read(name) for name in STAR_TABLES}
-        tables[FACTS] = spread(tables[FACTS])
+        tables |= {name: spread(tables[name]) for name in (FACTS, "dim_person")}
         writes = [partial(write_csv, table, f"{folder}/{name}.csv") for name, table in tables.items()]
         run_together(self.spark, writes)
 
