@@ -105,6 +105,8 @@ def poverty_predictions(spark: SparkSession, data_dir: str, model_dir: str | Non
     """
     model_dir = model_dir or work_folder(spark, "poverty-forest")
     records = _complete_records(Star(spark, data_dir).facts, "is_poor")
+    if records.isEmpty():
+        return small_frame(spark, [], "record_id bigint, is_poor int, split string, probability double, prediction int")
     training = records.where(F.isnotnull("is_poor") & ~is_held_out())
     cells = checkpointed(training.groupBy("pattern", "is_poor").agg(F.expr("count(*) AS people")))
     forest.fit_forest(cells, raw_features()).save(model_dir)
@@ -120,6 +122,8 @@ def poverty_predictions(spark: SparkSession, data_dir: str, model_dir: str | Non
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's score by the ridge model, to fill gaps and expose scores that the flags don't explain."""
     records = _complete_records(Star(spark, data_dir).facts, "score")
+    if records.isEmpty():
+        return small_frame(spark, [], "record_id bigint, score double, split string, predicted double, residual double")
     model = ridge.fit_ridge(records.where(F.isnotnull("score") & ~is_held_out()).withColumn("people", F.lit(1)))
     return records.select(
         "record_id", "score", split_name(is_held_out(), "score").alias("split"), model.predicted().alias("predicted")

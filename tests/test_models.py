@@ -209,6 +209,21 @@ def test_a_model_without_training_records_fails_clearly(spark, empty_dir, job):
         job(spark, empty_dir)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.standardize_features,
+        modelling.pca_projection,
+        modelling.poverty_predictions,
+        modelling.score_predictions,
+        modelling.demographic_poverty_model,
+    ],
+)
+def test_an_empty_registry_gives_an_empty_table_of_the_usual_columns(spark, empty_dir, awkward_dir, query):
+    result = query(spark, empty_dir)
+    assert (result.collect(), result.dtypes) == ([], query(spark, awkward_dir).dtypes)
+
+
 def test_demographic_risk_is_as_good_as_the_rate_by_area_and_education(spark, populated_dir):
     inputs = ["sex", "age", "literacy", "education", "pension", "activity", "area", "department"]
     judged = f"SELECT DISTINCT record_id, person_sk, is_poor, {', '.join(inputs)} FROM wide_facts WHERE is_poor >= 0"
