@@ -47,9 +47,11 @@ SHARED_VIEWS = {
 }
 
 
-def sql_definitions(folder: Path = Path(__file__).parent) -> dict[str, str]:
-    """The statements below ``folder`` by query name, each ready to run."""
-    return {path.stem: standalone(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("*.sql"))}
+def sql_definitions(*packages: Path) -> dict[str, str]:
+    """The statements of the given packages, by default the registry's, by query name and ready to run."""
+    packages = packages or tuple(Path(__file__).parent / name for name in ("plans", "jobs", "streaming"))
+    paths = sorted(path for package in packages for path in package.glob("sql/*.sql"))
+    return {path.stem: standalone(path.read_text(encoding="utf-8")) for path in paths}
 
 
 def standalone(statement: str) -> str:
