@@ -70,6 +70,12 @@ class Files:
         context = self._java("org.apache.hadoop.fs.FileContext")
         context.getFileContext(system.getUri(), self._configuration).rename(draft, location, options)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a new name that is not yet taken."""
+        system, location = self._locate(path)
+        if not system.rename(location, self._locate(new_path)[1]):
+            raise OSError(f"Could not rename {path} to {new_path}")
+
     def _java(self, class_name: str) -> JavaObject:
         return getattr(self._gateway.jvm, class_name)
 
