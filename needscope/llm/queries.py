@@ -1,11 +1,33 @@
 """The corpus operators applied to the tables of a folder, each as a function of a session and that folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needscope.llm import near_duplicates, repeats
+from needscope.llm import mixing, near_duplicates, neighbours, packing, repeats, tokens, toxicity, url_rules, warc
+from needscope.llm.chains import Link
 from needscope.llm.signatures import SignatureScheme
 from needscope.llm.tasks import utf8
+from needscope.runtime import small_frame, work_folder
+
+# The crawl's site policy: verdict, host and path.
+SITE_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_BUDGET = 1.5
+MAX_COPIES = 2
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +35,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str, k: int = 20, query_step: int = 20) -> DataFrame:
+    """The ``k`` embeddings with the largest inner product for each one whose id is divisible by ``query_step``."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def toxicity_chain(docs: DataFrame, labels: DataFrame) -> list[Link]:
+    """The chain that the two judgements of ``labels`` allow: first spam, meaning low quality, then toxic."""
+    categories = labels.select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")
+    return toxicity.train(docs, categories, ["spam", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being spam and of being toxic, and whether it is rejected as toxic."""
+    docs = read_table(spark, folder, "documents")
+    chain = toxicity_chain(docs, read_table(spark, folder, "labels"))
+    return docs.select("doc_id", toxicity.assessment(chain, "text").alias("found")).select(
+        "doc_id",
+        F.col("found.toxic.flagged").alias("toxic"),
+        F.col("found.toxic.probability").alias("toxic_probability"),
+        F.col("found.spam.probability").alias("spam_probability"),
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much is covered by 100-byte strings seen earlier, and a digest of the rest."""
     found = repeats.repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -29,3 +75,49 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.8 on word pairs."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), SignatureScheme(2, 0.8))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the site policy allows or blocks each page, and by which rule. Pages that no rule fits are allowed."""
+    rules = small_frame(spark, SITE_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as web archives to the new folder ``output_dir``, and list the records read back from it."""
+    output_dir = output_dir or work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), output_dir)
+    headers, damage = F.col("headers"), F.col("damage")
+    failure = F.raise_error(F.concat_ws(" ", "archive", F.lit("was written with damage:"), damage))
+    return warc.read_archives(spark, output_dir).select(
+        headers["warc-page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.when(damage.isNull(), F.col("record_type")).otherwise(failure).alias("record_type"),
+        headers["warc-refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of ``docs`` in pieces that fit a sequence, with checksums. The folder defaults to ``TOKENIZER_DIR``."""
+    tokenizer_dir = tokenizer_dir or Path(os.environ["TOKENIZER_DIR"]).resolve().as_uri()
+    pieces = tokens.token_pieces(docs, f"{tokenizer_dir}/{TOKENIZER_FILE}", END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_plan(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence and offset of every piece of every document."""
+    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def mix_plan(docs: DataFrame) -> DataFrame:
+    """The copies of each document in a mix of one and a half corpora, with sources weighing 5, 2 and 1 in turn."""
+    return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the mix takes from each document, beside its source's size and target."""
+    plan = mix_plan(read_table(spark, folder, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
