@@ -7,7 +7,7 @@ will be on new text.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import fsum, tanh
+from math import copysign, fsum, tanh
 from operator import mul
 
 import numpy as np
@@ -15,7 +15,9 @@ import numpy as np
 # The value of the likelihood-ratio statistic that chance exceeds once in a thousand words.
 _SIGNIFICANT = 10.83
 _RIDGE = 1e-3
-_SWEEPS = 12
+_SWEEPS = 15
+_SETTLED = 0.1
+_LONGEST_STEP = 1.5
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,8 @@ def fit_chain(
     """Fit a link per category of ``labels``, which are 0, 1 or NaN for each example.
 
     ``rows_with`` lists the examples that hold each word, and ``folds`` gives each example's fold. A link takes
-    the ``max_words`` words that are tied most closely to its label, and the L1 ``penalty`` thins them out.
+    the ``max_words`` words that are tied most closely to its label. The L1 ``penalty`` thins them out, and
+    bears hardest on those that could have been picked by luck (the adaptive lasso of Zou, 2006).
     """
     vocabulary, columns = list(rows_with), list(rows_with.values())
     fold_ids, folds = np.unique(folds, return_inverse=True)
@@ -61,8 +64,9 @@ def fit_chain(
         for held_out in range(len(fold_ids) + 1):
             seen = counts[:, np.arange(len(fold_ids)) != held_out].sum(axis=1)
             chosen = _telling_words(seen[1:], seen[0], max_words)
-            features = [(slice(None), values) for values in earlier] + [(columns[word], 1.0) for word in chosen]
-            weights, predicted = _lasso_logistic(features, truth == 1, known & (folds != held_out), penalty)
+            features = [(slice(None), values, penalty) for values in earlier]
+            features += [(columns[word], 1.0, penalty * doubt) for word, doubt in chosen.items()]
+            weights, predicted = _lasso_logistic(features, truth == 1, known & (folds != held_out))
             out_of_fold[folds == held_out] = predicted[folds == held_out]
 
         word_weights = {vocabulary[word]: weight for word, weight in zip(chosen, weights[1 + len(earlier) :]) if weight}
@@ -72,34 +76,39 @@ def fit_chain(
     return chain
 
 
-def _telling_words(present: np.ndarray, totals: np.ndarray, limit: int) -> list[int]:
-    """The words whose counts per class depart most, and significantly, from the classes' ``totals``."""
+def _telling_words(present: np.ndarray, totals: np.ndarray, limit: int) -> dict[int, float]:
+    """The words whose counts per class depart most, and significantly, from the classes' ``totals``.
+
+    Each has a doubt, which is 1 if the luckiest of this many unrelated words would do as well.
+    """
     observed = np.stack([present, totals - present], axis=1)
     expected = observed.sum(axis=2, keepdims=True) * totals / max(totals.sum(), 1)
     statistic = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(1, 2))
     best = np.argsort(-statistic, kind="stable")[:limit]
-    return best[statistic[best] > _SIGNIFICANT].tolist()
+    luckiest = 2 * np.log(len(present) + 1)
+    return {word: (luckiest / statistic[word]) ** 2 for word in best[statistic[best] > _SIGNIFICANT].tolist()}
 
 
-def _lasso_logistic(features: list[tuple], truth: np.ndarray, used: np.ndarray, penalty: float) -> tuple[list, np.ndarray]:
+def _lasso_logistic(features: list[tuple], truth: np.ndarray, used: np.ndarray) -> tuple[list[float], np.ndarray]:
     """Fit on the ``used`` examples by coordinate descent. Returns the weights, intercept first, and all predictions.
 
-    A feature is the examples that have it and its values there.
+    A feature is the examples that have it, its values there and its penalty.
     """
-    features = [(slice(None), 1.0), *features]
+    features = [(slice(None), 1.0, 0.0), *features]
     prior = float(np.log(((truth & used).sum() + 0.01) / ((~truth & used).sum() + 1)))
     weights, margins = [prior] + [0.0] * (len(features) - 1), np.full(len(truth), prior)
+    steps = [0.0] * len(features)
     for sweep in range(_SWEEPS):
-        for number, (rows, values) in enumerate(features):
-            weight = weights[number]
-            # Most weights stay at zero, so these get another chance only now and then.
-            if not weight and sweep % 4:
+        for number, (rows, values, penalty) in enumerate(features):
+            # Most weights settle early, so those get another look only now and then.
+            if abs(steps[number]) < _SETTLED and sweep % 5:
                 continue
             chance, reach = _sigmoid(margins[rows]), used[rows] * values
-            curvature = (chance * (1 - chance) * values) @ reach + _RIDGE
-            pull = weight * curvature - (chance - truth[rows]) @ reach
-            shrunk = np.sign(pull) * max(abs(pull) - (penalty if number else 0), 0) / curvature
-            if step := min(max(float(shrunk) - weight, -1.5), 1.5):
+            curvature = float(((chance - chance * chance) * values * reach).sum()) + _RIDGE
+            pull = weights[number] * curvature - float(((chance - truth[rows]) * reach).sum())
+            shrunk = copysign(max(abs(pull) - penalty, 0), pull) / curvature
+            steps[number] = step = min(max(shrunk - weights[number], -_LONGEST_STEP), _LONGEST_STEP)
+            if step:
                 weights[number] += step
                 margins[rows] += step * values
     return weights, _sigmoid(margins)

@@ -19,6 +19,7 @@ MAX_VOCABULARY = 100_000
 MAX_MODEL_WORDS = 1_000
 
 _WORD = re.compile(r"\w{1,40}|[^\w\s]{2,4}")
+_STEM = 5
 
 
 def train(
@@ -29,7 +30,7 @@ def train(
     max_vocabulary: int = MAX_VOCABULARY,
     max_model_words: int = MAX_MODEL_WORDS,
     folds: int = 4,
-    penalty: float = 0.3,
+    penalty: float = 3.0,
 ) -> list[Link]:
     """Fit a chain over ``categories``, in that order. They are 0/1 columns of ``labels``, keyed by ``doc_id``.
 
@@ -84,8 +85,12 @@ def drop_flagged(docs: DataFrame, chain: Sequence[Link], category: str) -> DataF
 
 
 def words_of(text: str | None) -> set[str]:
-    """The distinct lower-cased words and runs of symbols of a text. Overlong ones count piece by piece."""
-    return set(_WORD.findall((text or "").lower()))
+    """The distinct lower-cased words and runs of symbols of a text. Overlong ones count piece by piece.
+
+    Each longer word also gives its stem, as in ``idiot-``, so that one inflection teaches the model the others.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    return words | {word[:_STEM] + "-" for word in words if len(word) > _STEM}
 
 
 def _postings(examples: DataFrame, max_vocabulary: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
