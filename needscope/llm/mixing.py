@@ -86,8 +86,8 @@ def _quotas(profile: DataFrame, weights: DataFrame, budget: float, max_copies: i
     targets = targets.withColumn("whole", F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)))
     targets = targets.withColumn("draw", target - F.col("whole") * size)
 
-    claims = _join_by_source(profile, targets).withColumns(
-        {"cap": F.col("words"), "weight": F.nullif(F.col("words") * F.col("priority"), F.lit(0.0)), "budget": F.col("draw")}
+    claims = _join_by_source(profile, targets).selectExpr(
+        "*", "words AS cap", "nullif(words * priority, 0) AS weight", "draw AS budget"
     )
     return _with_level(claims, ["source"], "priority").select(*targets.columns, "level").distinct()
 

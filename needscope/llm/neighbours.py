@@ -29,6 +29,10 @@ LEAVES = 96
 # Within a shard, squared norms differ by at most this factor.
 _NORM_BAND = 1.5
 
+_SHARDS = "dimension int, members binary, points binary, forest binary"
+_BLOCKS = "dimension int, ids binary, queries binary"
+_BEST = "query_id long, vec_id array<long>, score array<double>"
+
 
 def build_index(
     vectors: DataFrame, trees: int = TREES, leaf_size: int = LEAF_SIZE, shard_size: int = SHARD_SIZE, seed: int = 0
@@ -48,8 +52,7 @@ def build_index(
             forest = Forest.grow(points, trees, leaf_size, seed)
             yield dimension, np.array([ids, point_of.ravel()]).tobytes(), points.tobytes(), forest.to_bytes()
 
-    schema = "dimension int, members binary, points binary, forest binary"
-    return stored(map_groups(shards, ["dimension", "band", "part"], grown, schema), "forests")
+    return stored(map_groups(shards, ["dimension", "band", "part"], grown, _SHARDS), "forests")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, leaves: int = LEAVES, block: int = QUERY_BLOCK) -> DataFrame:
@@ -65,7 +68,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, leaves: int = LEAVES, b
             yield dimension, *(np.array(column).tobytes() for column in zip(*rows))
 
     parts = _in_parts(_usable(queries), ["dimension"], block)
-    blocks = stored(map_groups(parts, ["dimension", "part"], packed, "dimension int, ids binary, queries binary"), "queries")
+    blocks = stored(map_groups(parts, ["dimension", "part"], packed, _BLOCKS), "queries")
 
     # Shards and blocks each fall into lanes, and every pair of lanes is a task of its own.
     shard_lanes, block_lanes = max(index.count(), 1), max(blocks.count(), 1)
@@ -74,7 +77,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, leaves: int = LEAVES, b
     blocks = _in_lanes(blocks, "ids", block_lanes, shard_lanes).toDF(*blocks.columns, "block_lane", "shard_lane")
     visits = shards.join(blocks.hint("merge"), lanes).drop("shard_lane", "block_lane")
 
-    best = map_rows(visits, partial(_visit, k=k, leaves=leaves), "query_id long, vec_id array<long>, score array<double>")
+    best = map_rows(visits, partial(_visit, k=k, leaves=leaves), _BEST)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = best.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")

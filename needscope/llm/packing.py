@@ -46,7 +46,8 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE) -> DataFr
 
 def sequences(packed: DataFrame) -> DataFrame:
     """A row per ``sequence_id`` of packed pieces that carry ``ids``: those joined, and where each document starts."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    parts = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
     return parts.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),

@@ -100,8 +100,8 @@ def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = No
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ids of ``docs`` in pieces that fit a sequence, with checksums. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_dir = tokenizer_dir or Path(os.environ["TOKENIZER_DIR"]).resolve().as_uri()
-    pieces = tokens.token_pieces(docs, f"{tokenizer_dir}/{TOKENIZER_FILE}", END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    folder = tokenizer_dir or Path(os.environ["TOKENIZER_DIR"]).resolve().as_uri()
+    pieces = tokens.token_pieces(docs, f"{folder}/{TOKENIZER_FILE}", END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

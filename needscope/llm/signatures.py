@@ -30,7 +30,9 @@ class SignatureScheme:
     ``max_distance`` with a chance of at most ``miss_chance``. The chance falls quickly for closer pairs.
     """
 
-    def __init__(self, shingle_words: int = 5, threshold: float = 0.8, chunk_errors: int = 1, miss_chance: float = 1e-5):
+    def __init__(
+        self, shingle_words: int = 5, threshold: float = 0.8, chunk_errors: int = 1, miss_chance: float = 1e-5
+    ):
         if shingle_words < 1 or chunk_errors < 0 or not 0 < threshold < 1 or not 0 < miss_chance < 1:
             raise ValueError("Expected shingle_words >= 1, chunk_errors >= 0, and the two shares between 0 and 1")
         self.shingle_words = shingle_words

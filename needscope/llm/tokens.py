@@ -21,7 +21,9 @@ _SEPARATOR = b" ~ "
 _PROBE = " It's 12  o'clock,\tÉva!\r\n\x0b\x0ć ok ".encode()
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int, by_word: bool = False
+) -> DataFrame:
     """Encode each ``text`` without special tokens, add ``end_id``, and cut what exceeds ``max_length``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, as little-endian

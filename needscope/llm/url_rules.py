@@ -28,7 +28,9 @@ def path_of(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = PREFIX_BYTES
+) -> DataFrame:
     """The ``host``, ``path``, winning ``rule`` and ``verdict`` for each ``page_id`` and ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path
@@ -42,34 +44,46 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     host, path = F.col("host"), F.col("path")
     rules = rules.select(_lowered(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict")
     rules = rules.where((host != "") & F.col("verdict").isNotNull()).distinct()
-    name, digest = F.concat(host, path), _digest(host, path)
-    entry = F.struct(
-        F.length(name).alias("length"), F.length(host).alias("depth"), "verdict", name.alias("rule"), digest.alias("digest")
-    )
-    listed = rules.groupBy(F.substring(digest, 1, prefix_bytes).alias("prefix")).agg(F.collect_list(entry).alias("rules"))
-
-    # Only cuts at which some rule ends can match, so even a very long URL has few expressions.
-    shapes = collect_small(rules.select(_labels(host).alias("labels"), F.length(path).alias("length")).distinct())
-    shapes = constant([shape.asDict() for shape in shapes], "array<struct<labels: int, length: int>>")
-    fitting = F.filter(shapes, lambda cut: (cut["labels"] <= F.col("labels")) & (cut["length"] <= F.length(path)))
-    expressions = F.transform(
-        fitting,
-        lambda cut: _digest(F.call_function("substring_index", host, F.lit("."), -cut["labels"]), F.left(path, cut["length"])),
-    )
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    probes = urls.withColumn("labels", _labels(host)).select(*urls.columns, F.posexplode_outer(expressions))
-    probes = probes.withColumn("prefix", F.substring("col", 1, prefix_bytes))
+    probes = _expressions(urls, rules).withColumn("prefix", F.substring("digest", 1, prefix_bytes))
 
     # Stored, the list has a measured size: Spark broadcasts it if small and otherwise splits hot prefixes.
-    matched = probes.join(stored(listed, "url-rules"), "prefix", "left")
+    matched = probes.join(stored(_by_prefix(rules, prefix_bytes), "url-rules"), "prefix", "left")
+    confirmed = F.filter("rules", lambda rule: rule["digest"] == F.col("digest"))
     judged = matched.groupBy(*urls.columns).agg(
-        F.max(F.array_max(F.filter("rules", lambda rule: rule["digest"] == F.col("col")))).alias("winner"),
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0).cast("int").alias("rows"),
+        F.max(F.array_max(confirmed)).alias("winner"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).cast("int").alias("rows"),
     )
     verdict = F.explode(F.array_repeat(F.coalesce("winner.verdict", F.lit(default)), F.col("rows")))
     return judged.select(*urls.columns, "winner.rule", verdict.alias("verdict"))
 
 
+def _by_prefix(rules: DataFrame, prefix_bytes: int) -> DataFrame:
+    """The rules under each hash prefix, as structs that sort by precedence."""
+    name, digest = F.concat("host", "path"), _digest(F.col("host"), F.col("path"))
+    precedence = (F.length(name).alias("length"), F.length("host").alias("host_length"), "verdict")
+    entry = F.struct(*precedence, name.alias("rule"), digest.alias("digest"))
+    return rules.groupBy(F.substring(digest, 1, prefix_bytes).alias("prefix")).agg(F.collect_list(entry).alias("rules"))
+
+
+def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """A row per expression of each URL with its ``place`` and ``digest``, or one with nulls if it has none.
+
+    Only cuts at which some rule ends can match, so even a very long URL has few expressions.
+    """
+    host, path = F.col("host"), F.col("path")
+    shapes = collect_small(rules.select(_labels(host).alias("labels"), F.length(path).alias("length")).distinct())
+    cuts = constant([shape.asDict() for shape in shapes], "array<struct<labels: int, length: int>>")
+    fitting = F.filter(cuts, lambda cut: (cut["labels"] <= F.col("labels")) & (cut["length"] <= F.length(path)))
+
+    def expression(cut: Column) -> Column:
+        suffix = F.call_function("substring_index", host, F.lit("."), -cut["labels"])
+        return _digest(suffix, F.left(path, cut["length"]))
+
+    expanded = F.posexplode_outer(F.transform(fitting, expression)).alias("place", "digest")
+    return urls.withColumn("labels", _labels(host)).select(*urls.columns, expanded)
+
+
 def _lowered(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

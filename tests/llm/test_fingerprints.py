@@ -21,7 +21,8 @@ def brute_force_fingerprint(text: str | None, precedence: list[int]) -> str:
     data = text.encode().ljust(64, b"\xff")
     ranks = [(precedence[entropy], at) for at, entropy in enumerate(entropy_classes(data))]
     wins = Counter(min(ranks[max(end - 64, 0) : end])[1] for end in range(1, len(ranks) + 64))
-    features = list(dict.fromkeys(xxhash.xxh3_64_intdigest(data[at : at + 64]) for at in sorted(wins) if wins[at] >= 16))
+    popular = [data[at : at + 64] for at in sorted(wins) if wins[at] >= 16]
+    features = list(dict.fromkeys(map(xxhash.xxh3_64_intdigest, popular)))
     bits = np.zeros((-(-len(features) // 160), 2048), bool)
     for number, feature in enumerate(features):
         bits[number // 160, [feature >> 11 * part & 2047 for part in range(5)]] = True
@@ -37,7 +38,8 @@ def test_rolling_entropy_equals_that_of_each_window():
 
 def test_fingerprints_equal_brute_force_and_rare_classes_come_first(spark):
     generator = random.Random(1)
-    texts = [None, "", "x", "é" * 32, "ab" * 500, prose(generator, 20_000), *(prose(generator, n) for n in range(5, 60, 5))]
+    texts = [None, "", "x", "é" * 32, "ab" * 500, prose(generator, 20_000)]
+    texts += [prose(generator, n) for n in range(5, 60, 5)]
     docs = documents(spark, list(enumerate(texts + texts[-2:]))).selectExpr("*", "'mine' AS data")
     precedence = fit_precedence(docs)
     for text, found in docs.select("text", fingerprint("text", precedence)).collect():
@@ -65,7 +67,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     precedence = fit_precedence(documents(spark, [(1, one), (2, other)]))
     left, right = fingerprint("a", precedence), fingerprint("b", precedence)
     pairs = small_frame(spark, cases, "a string, b string, low double, high double")
-    for low, high, forward, backward in pairs.select("low", "high", likeness(left, right), likeness(right, left)).collect():
+    compared = pairs.select("low", "high", likeness(left, right), likeness(right, left))
+    for low, high, forward, backward in compared.collect():
         assert low <= forward == backward <= high
 
 

@@ -15,10 +15,12 @@ DOCS, WEIGHTS = "doc_id long, source string, text string", "source string, weigh
 def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark):
     # Of 1,500 words, B and c are capped at once and the null source after that. a and b share the last 940.
     sizes = {"B": 100, "a": 400, "b": 320, "c": 30, None: 150}
-    rows = [(1000 * place + n, source, "w\t" * 10) for place, source in enumerate(sizes) for n in range(sizes[source] // 10)]
+    sources = [source for source, size in sizes.items() for _ in range(size // 10)]
+    rows = [(doc_id, source, "w\t" * 10) for doc_id, source in enumerate(sources)]
     docs = small_frame(spark, rows, DOCS)
     plan = plan_mix(docs, cycled_weights(docs, (5, 2, 1)), budget=1.5)
-    totals = plan.groupBy("source", "source_size", F.round("target", 2)).agg(F.expr("sum(size * copies)"), F.max("copies"))
+    by_source = plan.groupBy("source", "source_size", F.round("target", 2))
+    totals = by_source.agg(F.expr("sum(size * copies)"), F.max("copies"))
     assert set(map(tuple, totals.collect())) == {
         ("B", 100, 200.0, 200, 2),
         ("a", 400, 626.67, 630, 2),
@@ -48,8 +50,8 @@ def test_the_sample_is_the_best_prefix_of_the_pareto_order(spark, budget, blocks
 
 
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
-    rows = [(1, "a", None), (2, "a", " "), (3, "a", "x y"), (3, "a", "x y"), (None, "a", "z"), (4, None, "w " * 200_000)]
-    rows += [(5, "unweighted", "x"), (6, "wordless", "")]
+    rows = [(1, "a", None), (2, "a", " "), (3, "a", "x y"), (3, "a", "x y"), (None, "a", "z")]
+    rows += [(4, None, "w " * 200_000), (5, "unweighted", "x"), (6, "wordless", "")]
     docs = small_frame(spark, rows, DOCS).withColumns({"copies": F.lit("mine"), "key": F.lit(0)})
     weights = small_frame(spark, [("a", 1.0), (None, 1.0), ("wordless", 1.0), ("absent", 9.0)], WEIGHTS)
     mixed = apply_mix(docs, plan_mix(docs, weights, budget=5, max_copies=3))

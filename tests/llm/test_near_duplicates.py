@@ -82,7 +82,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, rows).select(F.lit("mine").alias("kept"), "*", F.lit(0).alias("root"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect())) == [("mine", 2, "same words", 0), ("mine", 7, None, 0), ("mine", 8, None, 0)]
+    assert sorted(map(tuple, kept.collect())) == [("mine", *row, 0) for row in (rows[0], rows[3], rows[4])]
 
 
 def test_an_empty_table_has_no_groups(spark):

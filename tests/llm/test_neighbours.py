@@ -49,7 +49,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows += [(vec_id, [1.0, 2.0]) for vec_id in range(400, 100, -1)]
     vectors = small_frame(spark, rows, SCHEMA).withColumn("dimension", F.lit("mine"))
     found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id <= 101"), k=3)
-    expected = [(50, rank, 100 + rank, 3.0) for rank in (1, 2, 3)] + [(101, rank, 101 + rank, 5.0) for rank in (1, 2, 3)]
+    expected = [(50, rank, 100 + rank, 3.0) for rank in (1, 2, 3)]
+    expected += [(101, rank, 101 + rank, 5.0) for rank in (1, 2, 3)]
     assert sorted(map(tuple, found.collect())) == expected
 
 

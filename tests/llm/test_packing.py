@@ -18,7 +18,8 @@ from needscope.llm.packing import best_two_fit, pack, sequences
 from needscope.llm.tokens import Encoder, token_pieces
 from tests.llm.corpora import documents, prose
 
-TRICKY = [" ", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "'s", "'", "~", "Σ", "İ", "12", "<|endoftext|>", "a", "."]
+TRICKY = [" ", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u0301"]
+TRICKY += ["'s", "'", "~", "Σ", "İ", "12", "<|endoftext|>", "a", "."]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -77,8 +78,8 @@ def test_sequences_hold_every_id_of_every_row_with_little_padding(spark):
     rows = [(n, prose(generator, int(generator.lognormvariate(1.2, 0.9)))) for n in range(300)]
     rows += [rows[0], (None, "no id"), (300, None), (301, ""), (302, "a " * 127), (303, prose(generator, 3000))]
     docs = documents(spark, rows).withColumn("ids", F.lit("mine"))
-    pieces = token_pieces(docs, tokenizer_file(), 1, 128, by_word=True).withColumns({"row": F.lit(0), "offset": F.lit(0)})
-    packed = pack(pieces, 128, pool_size=200)
+    pieces = token_pieces(docs, tokenizer_file(), 1, 128, by_word=True)
+    packed = pack(pieces.withColumns({"row": F.lit(0), "offset": F.lit(0)}), 128, pool_size=200)
 
     expected = Counter()
     for doc_id, text in rows:

@@ -37,7 +37,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts |= {201: texts[1], 202: texts[2] + " more", 203: opening + texts[3][:600], 204: None, 206: ""}
     rows = [(n, text, None, ["a", "b", None][n % 3], text and len(text) or None, "mine") for n, text in texts.items()]
     docs = small_frame(spark, [*rows, rows[4]], DOCUMENTS)
-    small_frame(spark, [(n, 1, int(n in toxic)) for n in range(100)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = [(n, 1, int(n in toxic)) for n in range(100)]
+    small_frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     results = []
     for _, stage in corpus_pipeline.STAGES:

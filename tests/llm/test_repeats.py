@@ -64,7 +64,8 @@ def test_copies_add_only_their_terminators_to_the_index():
 def test_spans_equal_brute_force_on_odd_rows(spark):
     generator = random.Random(1)
     shared, long = prose(generator, 60), prose(generator, 20_000)
-    texts = [None, "", "x" * 100, "y" * 101, "ab" * 90_000, long, long[60_000:70_000] + "!" + long[:300], shared, shared]
+    texts = [None, "", "x" * 100, "y" * 101, "ab" * 90_000, long, long[60_000:70_000] + "!" + long[:300]]
+    texts += [shared, shared]
     texts += [f"{prose(generator, 30)} {shared[cut:]} {prose(generator, 9)}" for cut in range(0, 500, 25)]
     texts += ["0123456789" * 5, "0123456789" * 5, "<" + "q" * 99, ">" + "q" * 99]
     rows = list(zip(generator.sample(range(-(2**40), 2**40), len(texts)), texts))

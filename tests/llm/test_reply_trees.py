@@ -57,7 +57,7 @@ def test_orphans_cycles_repeats_nulls_and_long_texts(spark):
 
 
 def test_numbered_turns_form_one_chain_with_null_turns_last(spark):
-    rows = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "assistant", "b"), *[(1, 0, "user", "a")] * 2]
     turns = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
     [row] = read_back(format_conversations(as_reply_chains(turns))).collect()
     assert [turn.text for turn in row.turns] == list("aabcd")

@@ -23,7 +23,11 @@ def test_the_longest_fitting_rule_wins_however_often_prefixes_collide(spark, pre
     urls = [place() for _ in range(300)]
     expected = []
     for page_id, (host, path) in enumerate(urls):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         *_, verdict, rule = max(fitting, default=("allow", None))
         expected.append((page_id, host, path, rule, verdict))
     pages = small_frame(spark, [(n, f"http://{host}{path}?x#y") for n, (host, path) in enumerate(urls)], PAGES)

@@ -97,7 +97,8 @@ def test_gaps_are_logged_as_rows_beside_the_recovered_records(spark, tmp_path):
     (tmp_path / "broken.warc.gz").write_bytes(MEMBERS[0] + b"junk" + MEMBERS[1])
     found = read_archives(spark, str(tmp_path)).select("start", "damage", "payload")
     size = len(MEMBERS[0])
-    assert sorted(map(tuple, found.collect())) == [(0, None, BLOCKS[0]), (size, "no version line", None), (size + 4, None, BLOCKS[1])]
+    expected = [(0, None, BLOCKS[0]), (size, "no version line", None), (size + 4, None, BLOCKS[1])]
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_no_pages_give_no_records(spark, output_dir):
