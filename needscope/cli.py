@@ -71,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
     watch.set_defaults(command=_watch)
 
+    compact = commands.add_parser("compact", help="fold merged changes and appended parts into a job's tables")
+    compact.add_argument("folder", help="the job's output folder")
+    compact.set_defaults(command=lambda arguments: TableStore(_session(), arguments.folder).compact())
+
     superseded = commands.add_parser("superseded", help="list the files that a job's tables no longer use")
     superseded.add_argument("folder", help="the job's output folder")
     superseded.set_defaults(command=_superseded)

@@ -30,14 +30,14 @@ def is_held_out(key: Column | str = "record_id", share: float = TEST_SHARE, seed
     return F.pmod(draw(key, seed, purpose="split"), F.lit(_LOTS)) < share * _LOTS
 
 
-def is_row_held_out(share: float = TEST_SHARE, seed: int = SEED) -> Column:
-    """Whether a row is kept back for testing, for figures in which every repeat counts.
+def held_out_copies(copies: Column, key: str = "record_id", share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """How many of a record's ``copies`` are kept back for testing, for figures in which every repeat counts.
 
-    Copies of a record draw separately, so ``share`` of the rows is held out even if one record makes up
-    a third of them. No key tells copies apart, so this repeats only for the same files and splits:
-    apply it directly to a scan, and in one pass.
+    It is their ``share``, rounded up or down by the record's luck. So every row has that chance even if one
+    record makes up a third of them, and a record without repeats goes where ``is_held_out`` puts it.
     """
-    return F.rand(seed) < share
+    luck = F.pmod(draw(key, seed, purpose="split"), F.lit(_LOTS))
+    return F.ceil((copies * round(share * _LOTS) - luck) / _LOTS)
 
 
 def split_name(held_out: Column, label: str | None = None) -> Column:

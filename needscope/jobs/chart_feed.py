@@ -1,21 +1,31 @@
-"""The JSON feeds of all dashboard charts, computed from one load of the star."""
+"""The JSON feeds of the dashboard's charts, computed from one set of tallies."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needscope.operators import charts, payloads
+from needscope.functions import flags
+from needscope.operators import charts, indicators, listing, measures, payloads
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.runtime import run_together, small_frame, staged, work_folder
+from needscope.runtime import checkpointed, run_together, small_frame, work_folder
 from needscope.schema import FLAGS
 from needscope.sources.documents import write_document
 
 CHARTS_FILE = "charts.json"
 
+Feeds = Mapping[str, Callable[[], DataFrame]]
+
+# The grains at which the facts are tallied. None of them grows with the number of facts.
+_GRAINS = {
+    "patterns": ("stored_cluster", "pattern"),
+    "tiers": ("stored_cluster", "tier", "sex", "area"),
+    "occupations": ("literacy", "activity", "verdict"),
+    "places": ("municipality",),
+}
 _ATTRIBUTES = ("municipality", "tier", "area", "sex", "literacy", "activity", "stored_cluster")
 
 
@@ -39,44 +49,94 @@ def _flag_number(column: str) -> str:
     return f"int(substring({column}, 2))"
 
 
-def chart_feed_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the headline figures and every dashboard chart as one document of JSON feeds.
+def _tallies_by_grain(rows: DataFrame) -> list[DataFrame]:
+    """The tallies at each of the grains, from one pass over ``rows``."""
+    keys = list(dict.fromkeys(name for grain in _GRAINS.values() for name in grain))
+    keyed = rows.select("*", flags.pattern(), F.expr("is_poor AS verdict"))
+    grouped = keyed.groupingSets(list(_GRAINS.values()), *keys)
+    marks = [(F.grouping(grain[-1]) == 0).alias(name) for name, grain in _GRAINS.items()]
+    cells = checkpointed(grouped.agg(*marks, *measures.tallies()))
+    return [cells.where(name).withColumns({**flags.unpacked(), "is_poor": F.col("verdict")}) for name in _GRAINS]
 
-    The star is joined once, so all charts show the same facts. Returns each feed with its payload.
-    """
-    star = Star(spark, data_dir)
-    rows, catalog = staged(star.matched(*_ATTRIBUTES, *MEASURED, *FLAGS), "dashboard-rows"), star.catalog
-    flag_pair = ("indicator_a", "indicator_b")
-    feeds = {
-        "headline": lambda: _records(charts.headline(rows, catalog)),
-        "tiers": lambda: _lists(charts.tier_sizes(rows), "tier_order"),
-        "deprivations": lambda: _lists(charts.deprivation_ranking(rows, catalog), "row_rank"),
-        "literacy": lambda: _lists(charts.category_ranking(rows, "literacy"), "row_rank"),
-        "municipality_scores": lambda: _lists(charts.highest_scores(rows), "row_rank"),
-        "activities": lambda: _lists(charts.poorest_activities(rows), "row_rank"),
-        "score_boxplot": lambda: _records(charts.boxplot(rows), "tier"),
-        "cluster_stats": lambda: _records(charts.cluster_sizes(rows), "stored_cluster"),
-        "sex_by_tier": lambda: _records(charts.by_official_tier(rows, "sex"), "sex"),
-        "area_by_tier": lambda: _records(charts.by_official_tier(rows, "area"), "area"),
+
+def cluster_feeds(by_flags: DataFrame, by_tier: DataFrame, catalog: DataFrame) -> Feeds:
+    """The three charts of the stored clusters, from their tallies by flags and by tier."""
+    return {
+        "cluster_stats": lambda: _records(charts.cluster_sizes(by_tier), "stored_cluster"),
         "cluster_by_tier": lambda: _matrix(
-            charts.clusters_by_tier(rows), "stored_cluster", "tier", "people", ["stored_cluster", "tier"]
+            charts.clusters_by_tier(by_tier), "stored_cluster", "tier", "people", ["stored_cluster", "tier"]
         ),
         "cluster_radar": lambda: _matrix(
-            charts.cluster_radar(rows, catalog),
+            charts.cluster_radar(by_flags, catalog),
             "cluster_name",
             "indicator_code",
             "flag_mean",
             ["stored_cluster", _flag_number("indicator_code")],
         ),
-        "correlation": lambda: _matrix(
-            charts.correlation_matrix(rows), *flag_pair, "correlation", [*map(_flag_number, flag_pair)]
-        ),
     }
 
-    def render(name: str) -> tuple[str, str, str]:
-        return name, *feeds[name]().first()
 
-    rendered = run_together(spark, [partial(render, name) for name in feeds])
-    document = {name: json.loads(payload) for name, _, payload in rendered}
-    write_document(spark, f"{output_dir or work_folder(spark, 'charts')}/{CHARTS_FILE}", document)
-    return small_frame(spark, rendered, "feed string, shape string, payload string")
+def publish_feeds(feeds: Feeds, catalog: DataFrame, path: str) -> dict[str, tuple[str, dict | list]]:
+    """Write the feeds as one document, and return each one's shape and content by name.
+
+    A matrix whose columns are the flags gains their ``labels``.
+    """
+    spark = catalog.sparkSession
+    labelled = indicators.labelled(indicators.flag_list(spark), catalog).select("indicator_code", "indicator_label")
+
+    def render(name: str) -> tuple[str, dict | list]:
+        shape, payload = feeds[name]().first()
+        return shape, json.loads(payload)
+
+    labels, *rendered = run_together(spark, [labelled.collect, *(partial(render, name) for name in feeds)])
+    for shape, content in rendered:
+        if shape == "matrix" and content["columns"] == list(FLAGS):
+            content["labels"] = list(map(dict(labels).get, FLAGS))
+    published = dict(zip(feeds, rendered, strict=True))
+    write_document(spark, path, {name: content for name, (_, content) in published.items()})
+    return published
+
+
+def chart_feed_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    area_type: str | None = None,
+    tier: str | None = None,
+    stored_cluster: int | None = None,
+    municipality: str | None = None,
+) -> DataFrame:
+    """Publish the headline figures and every dashboard chart as one document of JSON feeds.
+
+    The four slicers narrow all charts alike; ``None`` is unset. One pass tallies the facts for all charts but
+    the box plot, which needs single scores and reads them itself. Returns each feed with its payload.
+    """
+    selection = {"area_type": area_type, "tier": tier, "stored_cluster": stored_cluster, "municipality": municipality}
+    star = Star(spark, data_dir)
+    catalog, vocabulary = star.catalog, star.vocabulary
+
+    def sliced(*columns: str) -> DataFrame:
+        return listing.selected(star.matched(*dict.fromkeys([*columns, *selection])), selection)
+
+    patterns, tiers, occupations, places = _tallies_by_grain(sliced(*_ATTRIBUTES, *MEASURED, *FLAGS))
+    with_places = patterns.unionByName(places.select("municipality"), allowMissingColumns=True)
+    flag_pair = ("indicator_a", "indicator_b")
+    feeds = {
+        "headline": lambda: _records(charts.headline(with_places, catalog)),
+        "tiers": lambda: _lists(charts.tier_sizes(tiers, vocabulary.tiers), "tier_order"),
+        "deprivations": lambda: _lists(charts.deprivation_ranking(patterns, catalog), "row_rank"),
+        "literacy": lambda: _lists(charts.category_ranking(occupations, "literacy"), "row_rank"),
+        "municipality_scores": lambda: _lists(charts.highest_scores(places), "row_rank"),
+        "activities": lambda: _lists(charts.poorest_activities(occupations), "row_rank"),
+        "score_boxplot": lambda: _records(charts.boxplot(sliced("score"), vocabulary.tiers), "tier"),
+        "sex_by_tier": lambda: _records(charts.by_official_tier(tiers, "sex", vocabulary), "sex"),
+        "area_by_tier": lambda: _records(charts.by_official_tier(tiers, "area", vocabulary), "area"),
+        **cluster_feeds(patterns, tiers, catalog),
+        "correlation": lambda: _matrix(
+            charts.correlation_matrix(patterns), *flag_pair, "correlation", [*map(_flag_number, flag_pair)]
+        ),
+    }
+    published = publish_feeds(feeds, catalog, f"{output_dir or work_folder(spark, 'charts')}/{CHARTS_FILE}")
+    compact = partial(json.dumps, ensure_ascii=False, separators=(",", ":"))
+    lines = [(name, shape, compact(content)) for name, (shape, content) in published.items()]
+    return small_frame(spark, lines, "feed string, shape string, payload string")

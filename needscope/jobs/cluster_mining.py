@@ -1,34 +1,63 @@
-"""The mining workflow: cluster the records, validate the clusters and relabel the fact table."""
+"""The mining workflow: cluster the records, validate the clusters, relabel the fact table and chart it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.functions import flags
+from needscope.jobs.chart_feed import cluster_feeds, publish_feeds
 from needscope.ml import kmeans
+from needscope.operators import indicators, measures
+from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.runtime import checkpointed, work_folder
+from needscope.runtime import checkpointed, small_frame, staged, work_folder
+from needscope.schema import FACTS, FLAGS, TABLES
 from needscope.sources.store import TableStore
 
-SEGMENTED_FACTS = "segmented_facts"
 VALIDATION = "validation"
 SEGMENT_TIERS = "segment_tiers"
+SEGMENT_CHARTS_FILE = "segments.json"
 
 # The labels are stored, so the fit is given time to settle.
 _MAX_ITERATIONS = 100
 
+_SEGMENT_LINE = (
+    "segment int, centre array<double>, records bigint, people bigint, avg_score double, poor_pct double, "
+    "flag_means array<double>, tiers array<string>, tier_people array<bigint>"
+)
 
-def segment_patterns(patterns: DataFrame, segments: int) -> DataFrame:
-    """Cluster a pattern table. Adds ``segment``, numbered from the largest, ``distance`` and ``silhouette``."""
-    centres = kmeans.fit_centres(patterns, [segments], max_iterations=_MAX_ITERATIONS)[segments]
+
+def mine_segments(star: Star, store: TableStore, segments: int) -> tuple[kmeans.Centres, dict[int, kmeans.Members]]:
+    """Commit each record once with its new segment, and return the centres and members, numbered from the largest.
+
+    The segment takes the place of ``stored_cluster``, which becomes ``previous_cluster``. The store extends
+    the star's folder, so every report can read it and then shows the new segments.
+    """
+    records = staged(star.facts.select(*TABLES[FACTS].names).distinct(), "records")
+    tiered = records.where(flags.all_known()).join(star.dimension("tier", "tier"), "tier_sk", "left")
+    patterns = checkpointed(indicators.pattern_counts(tiered, "tier"))
+
+    fitted = kmeans.fit_centres(patterns, [segments], max_iterations=_MAX_ITERATIONS)[segments]
+    members = kmeans.members_by(fitted.assign(patterns))
+    by_size = sorted(members, key=lambda number: (-members[number].people, number))
+    centres = kmeans.Centres(fitted.scaler, {place: fitted.points[number] for place, number in enumerate(by_size)})
     assigned = centres.assign(patterns)
     members = kmeans.members_by(assigned)
-    by_size = sorted(members, key=lambda number: (-members[number].people, number))
-    return kmeans.with_silhouette(assigned, centres.scaler, members).selectExpr(
-        *patterns.columns,
-        f"int(array_position(array({', '.join(map(str, by_size))}), segment)) - 1 AS segment",
-        "distance",
-        "silhouette",
+    segmented = checkpointed(kmeans.with_silhouette(assigned, centres.scaler, members))
+
+    # There is at most one label per pattern: 32,768 rows.
+    labels = F.broadcast(segmented.selectExpr("pattern", "segment AS stored_cluster", "distance").distinct())
+    relabelled = records.withColumnRenamed("stored_cluster", "previous_cluster").select("*", flags.pattern())
+    store.replace_all(
+        {
+            FACTS: relabelled.join(labels, "pattern", "left").drop("pattern"),
+            VALIDATION: segmented.agg(
+                F.expr("coalesce(sum(people), 0) AS records"), kmeans.total_cost(), kmeans.mean_silhouette()
+            ),
+            SEGMENT_TIERS: segmented.groupBy("segment", "tier").agg(F.expr("sum(people) AS records")),
+        }
     )
+    store.commit(extends=star.tables.location)
+    return centres, members
 
 
 def cluster_mining_job(
@@ -38,31 +67,39 @@ def cluster_mining_job(
 
     Each record counts once. One with an unknown flag keeps its row but gets no segment.
     """
-    star = Star(spark, data_dir)
-    complete = star.facts.where(flags.all_known())
-    patterns = checkpointed(
-        complete.select("record_id", "tier_sk", flags.pattern())
-        .distinct()
-        .join(star.dimension("tier", "tier"), "tier_sk", "left")
-        .groupBy("pattern", "tier")
-        .agg(F.expr("count(*) AS people"))
-    )
-    segmented = checkpointed(segment_patterns(patterns, segments))
-    # There is at most one label per pattern: 32,768 rows.
-    labels = F.broadcast(segmented.select("pattern", "segment", "distance").distinct())
-
     store = TableStore(spark, output_dir or work_folder(spark, "segments"))
-    store.replace_all(
-        {
-            SEGMENTED_FACTS: star.facts.distinct()
-            .select("*", flags.pattern())
-            .join(labels, "pattern", "left")
-            .drop("pattern"),
-            VALIDATION: segmented.agg(
-                F.expr("coalesce(sum(people), 0) AS records"), kmeans.total_cost(), kmeans.mean_silhouette()
-            ),
-            SEGMENT_TIERS: segmented.groupBy("segment", "tier").agg(F.expr("sum(people) AS records")),
-        }
+    mine_segments(Star(spark, data_dir), store, segments)
+    return store.read(FACTS).selectExpr(
+        "record_id", "previous_cluster AS stored_cluster", "stored_cluster AS segment", "distance"
     )
-    store.commit()
-    return store.read(SEGMENTED_FACTS).select("record_id", "stored_cluster", "segment", "distance")
+
+
+def segment_dashboard_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = kmeans.SEGMENTS
+) -> DataFrame:
+    """Mine and store fresh segments, then publish their statistics, radar and tier charts from the stored facts.
+
+    Returns a line per segment. ``records`` counts all of its records, and the other figures those that the
+    dashboard shows.
+    """
+    output_dir = output_dir or work_folder(spark, "segments")
+    centres, members = mine_segments(Star(spark, data_dir), TableStore(spark, output_dir), segments)
+
+    mined = Star(spark, output_dir)
+    rows = mined.matched("stored_cluster", "tier", *MEASURED, *FLAGS).where("stored_cluster IS NOT NULL")
+    cells = checkpointed(measures.tally(rows, "stored_cluster", "tier", flags.pattern())).withColumns(flags.unpacked())
+    feeds = cluster_feeds(cells, cells, mined.catalog)
+    published = publish_feeds(feeds, mined.catalog, f"{output_dir}/{SEGMENT_CHARTS_FILE}")
+    statistics, by_tier, radar = (published[name][1] for name in ("cluster_stats", "cluster_by_tier", "cluster_radar"))
+
+    tiers = by_tier["columns"]
+    uncharted = {"people": 0, "flag_means": [None] * len(FLAGS), "tiers": tiers, "tier_people": [0] * len(tiers)}
+    lines = {
+        number: {"segment": number, "centre": centres.points[number], "records": group.people, **uncharted}
+        for number, group in members.items()
+    }
+    for figures, flag_means in zip(statistics, radar["values"], strict=True):
+        lines[figures["stored_cluster"]].update(figures, flag_means=flag_means)
+    for number, counts in zip(by_tier["rows"], by_tier["values"], strict=True):
+        lines[number]["tier_people"] = counts
+    return small_frame(spark, list(lines.values()), _SEGMENT_LINE)

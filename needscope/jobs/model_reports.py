@@ -4,15 +4,14 @@ import time
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from needscope.functions import flags
-from needscope.functions.arithmetic import half_up, ratio
-from needscope.functions.chance import is_row_held_out
+from needscope.functions.arithmetic import half_up, percent, ratio
 from needscope.ml import evaluation, forest, kmeans, ridge
-from needscope.ml.features import FlagScaler, weighted_patterns
-from needscope.operators import measures
+from needscope.ml.features import FlagScaler, split_rows
+from needscope.operators import indicators, listing, measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
 from needscope.runtime import checkpointed, run_together, small_frame, work_folder
@@ -68,11 +67,13 @@ def kmeans_section(star: Star, segments: int = kmeans.SEGMENTS) -> dict:
     }
 
 
-def forest_section(facts: DataFrame) -> dict:
+def forest_section(facts: DataFrame, bootstrap_shards: int | None = forest.BOOTSTRAP_SHARDS) -> dict:
     """Train the poverty forest: its held-out metrics and confusion counts, and each flag's importance."""
-    cells = _split_cells(facts, "is_poor")
+    rows = split_rows(facts, "is_poor")
+    cells = checkpointed(rows.groupBy("pattern", "is_poor", "held_out").agg(F.expr("sum(people) AS people")))
+    cells = cells.where("people > 0")
     scaler = FlagScaler.fit(cells)
-    model, seconds = _timed(lambda: forest.fit_forest(cells.where("NOT held_out"), scaler.features()))
+    model, seconds = _timed(lambda: forest.fit_forest(cells.where("NOT held_out"), scaler.features(), bootstrap_shards))
 
     metrics = evaluation.classification_metrics()
     figures = (
@@ -92,11 +93,12 @@ def forest_section(facts: DataFrame) -> dict:
 
 def regression_section(facts: DataFrame) -> dict:
     """Fit the ridge model of the score: its held-out errors, and each flag's effect per deviation."""
-    cells = _split_cells(facts, "score")
-    scaler = FlagScaler.fit(cells)
-    model, seconds = _timed(lambda: ridge.fit_ridge(cells.where("NOT held_out")))
+    rows = split_rows(facts, "score")
+    moments = ridge.score_moments(rows, "held_out")
+    scaler = FlagScaler.fit(moments)
+    model, seconds = _timed(lambda: ridge.fit_ridge(moments.where("NOT held_out")))
 
-    predictions = cells.where("held_out").withColumn("predicted", model.predicted())
+    predictions = rows.where("held_out").withColumn("predicted", model.predicted())
     metrics = predictions.agg(*evaluation.regression_metrics("score", "predicted", weight="people")).first()
     intercept, coefficients = model.standardised(scaler)
     return {
@@ -122,9 +124,17 @@ def segmentation_report_job(spark: SparkSession, data_dir: str, output_dir: str
     return small_frame(spark, lines, ", ".join([schema, *(f"{name} double" for name in figures)]))
 
 
-def classifier_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the poverty forest and publish its held-out quality, confusion matrix and flag importances."""
-    section = forest_section(Star(spark, data_dir).facts)
+def classifier_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bootstrap_shards: int | None = forest.BOOTSTRAP_SHARDS,
+) -> DataFrame:
+    """Train the poverty forest and publish its held-out quality, confusion matrix and flag importances.
+
+    People with equal flags and verdict are drawn in at most ``bootstrap_shards`` parts; with ``None``, one by one.
+    """
+    section = forest_section(Star(spark, data_dir).facts, bootstrap_shards)
     _publish(spark, output_dir, "forest", section)
     lines = [
         *_figures("confusion", section["confusion"]),
@@ -134,6 +144,34 @@ def classifier_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     return small_frame(spark, lines, _FIGURE)
 
 
+def top_predictors(
+    spark: SparkSession, data_dir: str, count: int = 5, bootstrap_shards: int | None = forest.BOOTSTRAP_SHARDS
+) -> DataFrame:
+    """The deprivations that weigh most in the poverty forest, with labels, a rest row and their running share.
+
+    The forest is that of ``classifier_report_job``, so the two publish the same importances.
+    """
+    star = Star(spark, data_dir)
+    importances = forest_section(star.facts, bootstrap_shards)["importances"]
+    lines = (
+        small_frame(spark, _ranked_figures("importance", importances), _FIGURE)
+        .groupBy(
+            F.expr(f"IF(row_rank <= {count}, item, NULL) AS indicator_code"),
+            F.expr(f"least(row_rank, {count + 1}) AS row_rank"),
+        )
+        .agg(F.expr("sum(round(100 * amount)) AS hundredths"))
+    )
+    greatest = listing.overall(F.expr("min_by(hundredths, row_rank)"))
+    return indicators.labelled(lines, star.catalog).select(
+        "row_rank",
+        F.expr("coalesce(indicator_code, 'rest') AS contributor"),
+        "indicator_label",
+        F.expr("hundredths / 100 AS importance"),
+        (F.sum("hundredths").over(Window.orderBy("row_rank")) / 100).alias("running_pct"),
+        F.when(F.isnotnull("indicator_code"), percent("hundredths", greatest, 1)).alias("relative_pct"),
+    )
+
+
 def regression_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the ridge model of the poverty score and publish its held-out errors and each flag's effect."""
     section = regression_section(Star(spark, data_dir).facts)
@@ -146,12 +184,6 @@ def regression_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     return small_frame(spark, lines, _FIGURE)
 
 
-def _split_cells(facts: DataFrame, label: str) -> DataFrame:
-    """``people`` per ``pattern``, known ``label`` and side of the split, from the only pass over the facts."""
-    labelled = facts.withColumn("held_out", is_row_held_out()).where(f"{label} IS NOT NULL")
-    return weighted_patterns(labelled, label, "held_out")
-
-
 def _timed(fit: Callable[[], Model]) -> tuple[Model, float]:
     started = time.perf_counter()
     return fit(), round(time.perf_counter() - started, 2)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from needscope.operators.measures import MEASURED
 from needscope.operators.sections import Section, as_document, compute_sections, grouped_by
 from needscope.operators.star import DASHBOARD_DIMENSIONS, Star
-from needscope.plans.poverty import DASHBOARD_SECTIONS, REPORT_SECTIONS
+from needscope.plans.poverty import REPORT_SECTIONS, dashboard_sections
 from needscope.runtime import small_frame, work_folder
 from needscope.sources.documents import records, write_document
 from needscope.sources.tables import Tables
@@ -50,7 +50,8 @@ def descriptive_report_job(spark: SparkSession, data_dir: str, output_dir: str |
 def dashboard_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard's seven summaries, which cover fully matched facts and known groups only."""
     output_dir = output_dir or work_folder(spark, "dashboard")
-    sections = list(DASHBOARD_SECTIONS.values())
-    lines = summarise(Star(spark, data_dir), sections, matching=DASHBOARD_DIMENSIONS)
+    star = Star(spark, data_dir)
+    sections = list(dashboard_sections(star.vocabulary).values())
+    lines = summarise(star, sections, matching=DASHBOARD_DIMENSIONS)
     write_document(spark, f"{output_dir}/{DASHBOARD_FILE}", as_document(lines, sections))
     return small_frame(spark, lines, _LINE).drop("row_rank")

@@ -67,11 +67,9 @@ def judge_lines(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def upload_validation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the sound records of all uploads, quarantine the other lines, and count verdicts per file."""
-    tables = Tables(spark, data_dir)
-    uploads = tables.read("upload_files")
-    judged = staged(judge_lines(data_lines(uploads), tables.lookup("dim_municipality")), "judged-lines")
+def validated(uploads: DataFrame, municipalities: DataFrame) -> dict[str, DataFrame]:
+    """The accepted records of ``uploads``, their quarantined lines and the verdicts per file, by table name."""
+    judged = staged(judge_lines(data_lines(uploads), municipalities), "judged-lines")
     file_report = (
         judged.select("file_id", "verdict")
         .unionByName(uploads.select("file_id"), allowMissingColumns=True)
@@ -81,15 +79,17 @@ def upload_validation_job(spark: SparkSession, data_dir: str, output_dir: str |
             *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in VERDICTS),
         )
     )
-
-    store = TableStore(spark, output_dir or work_folder(spark, "uploads"))
     is_accepted = F.col("verdict") == ACCEPTED
-    store.replace_all(
-        {
-            ACCEPTED: judged.where(is_accepted).select("file_id", "line_no", "record.*"),
-            QUARANTINE: judged.where(~is_accepted).select("file_id", "line_no", "line", "verdict"),
-            FILE_REPORT: file_report,
-        }
-    )
+    return {
+        ACCEPTED: judged.where(is_accepted).select("file_id", "line_no", "record.*"),
+        QUARANTINE: judged.where(~is_accepted).select("file_id", "line_no", "line", "verdict"),
+        FILE_REPORT: file_report,
+    }
+
+
+def upload_validation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the sound records of all uploads, quarantine the other lines, and count verdicts per file."""
+    tables, store = Tables(spark, data_dir), TableStore(spark, output_dir or work_folder(spark, "uploads"))
+    store.replace_all(validated(tables.read("upload_files"), tables.lookup("dim_municipality")))
     store.commit()
     return store.read(FILE_REPORT)

@@ -15,13 +15,8 @@ QUARANTINE = "quarantine"
 
 _CODED_ATTRIBUTES = {name: TABLES[f"dim_{name}"].names[1:] for name in cleaning.DIMENSION_CODES}
 
-# The download names no person and no month. A person is thus a combination of attributes, which keeps
-# that dimension small, and a period is a year.
-_ATTRIBUTES = {
-    **_CODED_ATTRIBUTES,
-    "person": [*TABLES["dim_person"].names[1:], "age_band"],
-    "period": ["line_no", "survey_year", "survey_month"],
-}
+# The download names no person and no month. Each record is thus a person of its own, and a period is a year.
+_ATTRIBUTES = {**_CODED_ATTRIBUTES, "period": ["line_no", "survey_year", "survey_month"]}
 
 _FLAT_COLUMNS = (
     *("record_id", "department", "municipality", "area", "tier", "subtier", "survey_year"),
@@ -62,12 +57,14 @@ def warehouse_build_job(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = Tables(spark, data_dir)
     records = staged(current_records(tables), "current-records").withColumns(
         {
+            "person_sk": F.col("record_id"),
             "stored_cluster": F.expr("int(NULL)"),
             "survey_month": F.expr("int(NULL)"),
             "line_no": F.expr("coalesce(survey_year, -1L)"),
         }
     )
-    facts, dimensions = split_star(records, {f"{name}_sk": _ATTRIBUTES[name] for name in DIMENSIONS})
+    facts, dimensions = split_star(records, {f"{name}_sk": columns for name, columns in _ATTRIBUTES.items()})
+    dimensions["person_sk"] = records.select(*TABLES["dim_person"].names, "age_band")
 
     store = TableStore(spark, output_dir)
     store.replace_all(
@@ -78,5 +75,5 @@ def warehouse_build_job(spark: SparkSession, data_dir: str, output_dir: str | No
         }
     )
     require_integrity(store.read(FACTS), {f"{name}_sk": store.read(f"dim_{name}") for name in DIMENSIONS})
-    store.commit()
+    store.commit(extends=tables.location)
     return read_warehouse(spark, output_dir)

@@ -1,48 +1,69 @@
-"""Keep the stored facts current by merging yearly deliveries of new and corrected records."""
+"""Keep a stored star current by merging yearly deliveries of new and corrected records.
+
+Every report can read the output folder. The download names no person and no month, so a changed record gets
+a person of its own and a period that stands for its whole year.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needscope.jobs.summaries import publish_report
 from needscope.operators import cleaning
+from needscope.operators.cleaning import VERSION_ORDER
 from needscope.runtime import collect_small, run_together, staged, work_folder
-from needscope.schema import EXTRACT, FACTS, FLAGS
-from needscope.sources.store import TableStore
+from needscope.schema import EXTRACT, FACTS, FLAGS, TABLES
+from needscope.sources.store import TableStore, Upsert
 from needscope.sources.tables import Tables
 
-TARGET = "current_facts"
 QUARANTINE = "quarantine"
 
-_VALUES = ("municipality_sk", "tier_sk", "area_sk", *FLAGS, "score", "is_poor")
-
-# The target remembers which version each record holds, so deliveries may come in any order.
-_VERSIONED_VALUES = ("change_id", "updated_at", *_VALUES)
-
-
-def start_target(store: TableStore, facts: DataFrame) -> None:
-    """Commit the target as it is before any delivery: each record of ``facts``, once."""
-    unchanged = ("'kept' AS origin", "bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS updated_at")
-    records = facts.selectExpr("record_id", *_VALUES).distinct()
-    store.replace(TARGET, records.selectExpr("record_id", *unchanged, *_VALUES))
-    store.commit(deliveries={})
+# Rows remember which version they hold, so deliveries may come in any order. Starting values have no
+# version at all, so any change beats them.
+_UNCHANGED = ("CAST(NULL AS timestamp_ntz) AS updated_at", "bigint(NULL) AS change_id")
+_FACT_HISTORY = {
+    "origin": "IF(bool_or(origin <> 'inserted'), 'updated', 'inserted')",
+    "stored_cluster": "max(stored_cluster)",
+}
+
+
+def start_target(store: TableStore, tables: Tables) -> None:
+    """Commit the star as it is before any delivery, with each record once."""
+    records = tables.read(FACTS).select(*TABLES[FACTS].names).distinct()
+    store.replace_all(
+        {
+            FACTS: records.selectExpr("*", *_UNCHANGED, "'kept' AS origin"),
+            "dim_person": tables.read("dim_person").selectExpr(*TABLES["dim_person"].names, *_UNCHANGED),
+            "dim_period": tables.read("dim_period"),
+        }
+    )
+    store.commit(deliveries={}, extends=tables.location)
 
 
 def prepare_changes(extract: DataFrame, tables: Tables) -> DataFrame:
-    """The identified versions in ``extract``, with the target's keys, flags and measures."""
-    typed = extract.where("record_id IS NOT NULL").withColumns(cleaning.typed_numbers(FLAGS))
-    keys = {name: [f"{name}_sk"] for name in cleaning.DIMENSION_CODES}
-    return cleaning.with_counted_poverty(cleaning.with_dimension_columns(typed, tables, keys)).selectExpr(
-        "record_id", "'inserted' AS origin", *_VERSIONED_VALUES, "delivery"
+    """The identified versions in ``extract``: typed, decoded, scored and with the star's keys."""
+    typed = extract.where("record_id IS NOT NULL").drop("received_at", "remarks").withColumns(cleaning.typed_numbers())
+    keyed = cleaning.with_dimension_columns(typed, tables, {name: [f"{name}_sk"] for name in cleaning.DIMENSION_CODES})
+    return cleaning.with_counted_poverty(cleaning.with_meanings(keyed, tables.lookup("code_book"))).selectExpr(
+        "*",
+        "xxhash64('record', record_id) AS person_sk",
+        "nvl2(survey_year, xxhash64('year', survey_year), NULL) AS period_sk",
+        "int(NULL) AS stored_cluster",
     )
 
 
 def apply_delivery(store: TableStore, changes: DataFrame, unidentified: DataFrame) -> None:
     """Merge prepared ``changes`` and quarantine ``unidentified`` rows. Doing it again changes nothing."""
+    facts = changes.selectExpr(*TABLES[FACTS].names, *VERSION_ORDER, "'inserted' AS origin")
+    persons = changes.select(*TABLES["dim_person"].names, *VERSION_ORDER)
+    years = changes.selectExpr("period_sk AS line_no", "period_sk", "survey_year", "int(NULL) AS survey_month")
     if QUARANTINE in store:
         unidentified = unidentified.join(store.read(QUARANTINE), "change_id", "left_anti")
     run_together(
         changes.sparkSession,
         [
-            lambda: store.merge(TARGET, changes, "record_id", _newest_wins),
+            lambda: store.merge(FACTS, facts, Upsert("record_id", VERSION_ORDER, _FACT_HISTORY)),
+            lambda: store.merge("dim_person", persons, Upsert("person_sk", VERSION_ORDER)),
+            lambda: store.merge("dim_period", years.dropna(subset="period_sk"), Upsert("line_no", ["survey_year"])),
             lambda: store.append(QUARANTINE, unidentified),
         ],
     )
@@ -55,23 +76,21 @@ def pending_deliveries(store: TableStore, extract: DataFrame) -> dict[int, str]:
     return {year: mark for year, mark in sorted(collect_small(fingerprints)) if applied.get(str(year)) != mark}
 
 
-def warehouse_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the raw download into the stored facts, one delivery per year of arrival, and return them.
+def merge_deliveries(tables: Tables, store: TableStore) -> None:
+    """Merge the raw download into the stored star, one delivery per year of arrival.
 
-    A run that was stopped continues with the first delivery that it had not committed. ``origin`` tells
-    whether a record was 'kept', 'updated' or 'inserted'.
+    A delivery writes only the records that it changes. A run that was stopped continues with the first
+    delivery that it had not committed.
     """
-    tables = Tables(spark, data_dir)
-    store = TableStore(spark, output_dir or work_folder(spark, "current-facts"))
-    if TARGET not in store:
-        start_target(store, tables.read(FACTS))
+    if FACTS not in store:
+        start_target(store, tables)
 
     extract = tables.read(EXTRACT).withColumn("delivery", F.year("received_at"))
     pending = pending_deliveries(store, extract)
     if pending:
         due = extract.where(F.col("delivery").isin(*pending))
         parts = run_together(
-            spark,
+            tables.spark,
             [
                 lambda: staged(prepare_changes(due, tables), "changes", ["delivery"]),
                 lambda: staged(due.where("record_id IS NULL").distinct(), "unidentified", ["delivery"]),
@@ -80,11 +99,21 @@ def warehouse_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | N
         for year, fingerprint in pending.items():
             apply_delivery(store, *(part.where(f"delivery = {year}").drop("delivery") for part in parts))
             store.commit(deliveries={**store.progress["deliveries"], str(year): fingerprint})
-    return store.read(TARGET).drop("updated_at")
 
 
-def _newest_wins(versions: DataFrame) -> DataFrame:
-    """One row per changed record. Starting values have no version at all, so any change beats them."""
-    origin = "IF(bool_or(origin <> 'inserted'), 'updated', 'inserted') AS origin"
-    newest = versions.groupBy("record_id").agg(F.expr(origin), cleaning.latest(_VERSIONED_VALUES))
-    return newest.select("record_id", "origin", "latest.*")
+def warehouse_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the registry's deliveries into a stored star, and return its current facts.
+
+    ``origin`` tells whether a record was 'kept', 'updated' or 'inserted'.
+    """
+    store = TableStore(spark, output_dir or work_folder(spark, "current-star"))
+    merge_deliveries(Tables(spark, data_dir), store)
+    keys = ("municipality_sk", "tier_sk", "area_sk")
+    return store.read(FACTS).select("record_id", "origin", "change_id", *keys, *FLAGS, "score", "is_poor")
+
+
+def report_refresh_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the registry's deliveries into a stored star, and publish the seven standard reports from it."""
+    output_dir = output_dir or work_folder(spark, "current-star")
+    merge_deliveries(Tables(spark, data_dir), TableStore(spark, output_dir))
+    return publish_report(spark, output_dir, output_dir)

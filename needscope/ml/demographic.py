@@ -6,7 +6,6 @@ of the attributes against each other.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from needscope.functions import bands
 from needscope.functions.chance import SEED, TEST_SHARE, draw
-from needscope.runtime import checkpointed, collect_small, constant
+from needscope.runtime import checkpointed, collect_small, constant, staged
 from needscope.schema import PERSON_FIELDS
 
 ATTRIBUTES = (*PERSON_FIELDS, "age", "area", "department")
@@ -24,11 +23,10 @@ ATTRIBUTES = (*PERSON_FIELDS, "age", "area", "department")
 # Each factor and what it is made of. Schooling protects differently in town and country, hence the pair.
 FACTORS = {
     **{f"{name}_category": name for name in (*PERSON_FIELDS, "age_band", "department")},
-    "area_education_category": "area, education, area IS NULL",
+    "area_education_category": "area, education",
 }
 
 _LOTS = 1000
-_CATEGORIES_PER_FACTOR = 8192
 _CELLS_PER_TASK = 40_000
 
 # Every category is credited with this many average people, which reins in the rare ones.
@@ -36,12 +34,9 @@ _PRIOR_PEOPLE = 20
 
 
 def with_categories(records: DataFrame) -> DataFrame:
-    """Replace the ``ATTRIBUTES`` with a category number for each of the ``FACTORS``; null is a category.
-
-    Numbers are hashes, so no vocabulary is gathered and the model's size is fixed whatever was typed.
-    """
-    numbers = {name: F.expr(f"pmod(hash({parts}), {_CATEGORIES_PER_FACTOR})") for name, parts in FACTORS.items()}
-    return records.withColumn("age_band", bands.age_band()).withColumns(numbers).drop("age_band", *ATTRIBUTES)
+    """Replace the ``ATTRIBUTES`` with a category for each of the ``FACTORS``: its values, nulls too, as JSON."""
+    categories = {name: F.expr(f"to_json(array({parts}))") for name, parts in FACTORS.items()}
+    return records.withColumn("age_band", bands.age_band()).withColumns(categories).drop("age_band", *ATTRIBUTES)
 
 
 def with_lot(records: DataFrame, seed: int = SEED) -> DataFrame:
@@ -63,14 +58,19 @@ def in_test_lots(records: DataFrame, share: float = TEST_SHARE) -> Column:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds of poverty: ``base``, plus the ``points`` of a person's category in each factor."""
+    """Log-odds of poverty: ``base``, plus each factor's weight times the ``evidence`` of a person's category.
+
+    ``evidence`` is a stored table with a row per ``factor`` and ``category``, however many values were typed.
+    """
 
     base: float
-    points: dict[str, dict[int, float]]
+    weights: dict[str, float]
+    evidence: DataFrame
 
-    def probability(self) -> Column:
-        """The risk of being poor, from ``with_categories``. A category not seen in training scores 0."""
-        return 1 / (1 + F.exp(-sum(_looked_up(self.points), F.lit(self.base))))
+    def scored(self, records: DataFrame) -> DataFrame:
+        """Add the ``probability`` of being poor to records ``with_categories``."""
+        log_odds = sum((F.col(factor) * weight for factor, weight in self.weights.items()), F.lit(self.base))
+        return _as_evidence(records, self.evidence).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def fit_scorecard(training: DataFrame) -> Scorecard:
@@ -79,41 +79,29 @@ def fit_scorecard(training: DataFrame) -> Scorecard:
     People with equal categories are one weighted row, so iterations do not grow with the registry.
     """
     cells = checkpointed(training.groupBy(*FACTORS, "is_poor").agg(F.expr("count(*) AS people")))
-    categories = collect_small(
+    count, people, poor = cells.selectExpr("count(*)", "nvl(sum(people), 0)", "nvl(sum(people * is_poor), 0)").first()
+    rate = (poor + 0.5) / (people + 1)
+    base = math.log(rate / (1 - rate))
+    evidence = staged(
         cells.unpivot(["is_poor", "people"], list(FACTORS), "factor", "category")
         .groupBy("factor", "category")
-        .agg(F.expr("sum(people * is_poor) AS poor"), F.expr("sum(people) AS people"))
+        .agg(F.expr(f"(sum(people * is_poor) + {_PRIOR_PEOPLE * rate!r}D) / (sum(people) + {_PRIOR_PEOPLE}) AS rate"))
+        .selectExpr("factor", "category", f"ln(rate / (1 - rate)) - ({base!r}D) AS evidence"),
+        "evidence",
     )
-    people = sum(category.people for category in categories) // len(FACTORS)
-    poor = sum(category.poor for category in categories) // len(FACTORS)
-    rate = (poor + 0.5) / (people + 1)
     if poor in (0, people):
-        return Scorecard(_log_odds(rate), {})
+        return Scorecard(base, {}, evidence)
 
-    evidence: dict[str, dict[int, float]] = {name: {} for name in FACTORS}
-    for row in categories:
-        own_rate = (row.poor + _PRIOR_PEOPLE * rate) / (row.people + _PRIOR_PEOPLE)
-        evidence[row.factor][row.category] = _log_odds(own_rate) - _log_odds(rate)
     regression = LogisticRegression(labelCol="is_poor", weightCol="people", regParam=1 / people, tol=1e-4)
     # Every iteration is a job, so the cells are kept in no more tasks than they need.
-    compact = cells.coalesce(1 + cells.count() // _CELLS_PER_TASK)
-    model = regression.fit(compact.withColumn("features", array_to_vector(F.array(*_looked_up(evidence)))))
-    points = {
-        factor: {category: weight * value for category, value in evidence[factor].items()}
-        for factor, weight in zip(FACTORS, model.coefficients, strict=True)
-    }
-    return Scorecard(model.intercept, points)
-
-
-def _log_odds(rate: float) -> float:
-    return math.log(rate / (1 - rate))
-
-
-def _looked_up(values: dict[str, dict[int, float]]) -> Sequence[Column]:
-    """For each factor, the value of a row's category, or 0 if it has none."""
-    columns = []
-    for factor, by_category in values.items():
-        keys = constant(list(by_category), "array<int>")
-        table = F.map_from_arrays(keys, constant(list(by_category.values()), "array<double>"))
-        columns.append(F.zeroifnull(F.try_element_at(table, F.col(factor))))
-    return columns
+    compact = _as_evidence(cells, evidence).coalesce(1 + count // _CELLS_PER_TASK)
+    model = regression.fit(compact.withColumn("features", array_to_vector(F.array(*FACTORS))))
+    return Scorecard(model.intercept, dict(zip(FACTORS, model.coefficients.toArray().tolist(), strict=True)), evidence)
+
+
+def _as_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Replace each factor's category with its evidence, or with 0 if it was not seen in training."""
+    for factor in FACTORS:
+        listed = evidence.where(F.col("factor") == factor).selectExpr(f"category AS {factor}", "evidence")
+        rows = rows.join(listed, factor, "left").withColumn(factor, F.zeroifnull("evidence")).drop("evidence")
+    return rows

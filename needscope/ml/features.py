@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.functions import flags
+from needscope.functions.chance import held_out_copies, is_held_out
 from needscope.operators.indicators import pattern_counts
-from needscope.runtime import checkpointed, constant
+from needscope.runtime import checkpointed, constant, staged
 from needscope.schema import FLAGS
 
 _FIT_PARTITIONS = 4
@@ -25,6 +26,22 @@ def weighted_patterns(rows: DataFrame, *by: Column | str) -> DataFrame:
     return checkpointed(pattern_counts(rows.where(flags.all_known()), *by))
 
 
+def split_rows(facts: DataFrame, label: str) -> DataFrame:
+    """The rows with every flag and ``label`` known, as ``pattern``, ``label``, ``held_out`` and a weight, ``people``.
+
+    Each row goes to the side of its record. For a repeated record, two more rows, one of negative weight, move
+    copies across until each side has its due. Only finding the repeats takes a shuffle, which is done here
+    once, so every later sum is a plain scan and comes out the same for any layout of files.
+    """
+    rows = facts.where(flags.all_known((*FLAGS, label))).select("record_id", flags.pattern(), label)
+    repeats = staged(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")).where("copies > 1"), "repeats")
+    moved = held_out_copies(F.col("copies")) - F.col("copies") * is_held_out().cast("int")
+    moves = repeats.withColumn("moved", moved).where("moved <> 0")
+    return rows.select("pattern", label, is_held_out().alias("held_out"), F.expr("1L AS people")).union(
+        moves.selectExpr("pattern", label, "stack(2, true, moved, false, -moved)")
+    )
+
+
 def every_pattern(spark: SparkSession) -> DataFrame:
     """All 32,768 complete patterns. A model applied to them becomes a lookup table of fixed size."""
     return spark.range(flags.COMPLETE_PATTERNS, numPartitions=_FIT_PARTITIONS).selectExpr("int(id) AS pattern")

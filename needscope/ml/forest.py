@@ -1,40 +1,57 @@
 """A random forest that predicts the poverty verdict from the flags."""
 
+import json
+import uuid
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needscope.functions.chance import SEED
 from needscope.ml.features import in_fit_order
+from needscope.runtime import shuffle_partitions
+from needscope.sources.files import Files
 
 # The size of the published forest.
 TREES = 50
 MAX_DEPTH = 8
 
-_SHARDS_PER_CELL = 16
+# The most parts in which people with equal flags and verdict enter a tree's bootstrap.
+BOOTSTRAP_SHARDS = 16
+
+_PEOPLE_PER_LOT = 10_000
+_POINTER_FILE = "current.json"
 
 # Declares both classes, so that the model has a probability of poverty even if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def fit_forest(
-    cells: DataFrame, features: Column, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    cells: DataFrame,
+    features: Column,
+    bootstrap_shards: int | None = BOOTSTRAP_SHARDS,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
 ) -> RandomForestClassificationModel:
     """Fit on ``people`` per ``pattern`` and ``is_poor``; ``features`` is an array made from the pattern.
 
     Each tree is grown on a bootstrap of the training rows. Were a cell one row, a tree would see all of
-    its people or none, so cells are divided into equal shards that are drawn separately. Small cells
-    thus get one row per person, large ones vary little between trees, and all keep their full weight.
+    its people or none, so a cell is divided into up to ``bootstrap_shards`` equal parts that are drawn
+    separately and together keep its full weight. With ``None`` every person is drawn alone, which is the
+    textbook bootstrap, at a cost that grows with the registry.
     """
     if cells.isEmpty():
         raise ValueError("There are no training records with a verdict and all flags")
-    shards = f"int(least(people, {_SHARDS_PER_CELL}))"
-    training = in_fit_order(cells, "is_poor").select(
-        array_to_vector(features).alias("features"),
-        F.expr("double(is_poor)").alias("label", metadata=_TWO_CLASSES),
-        F.expr(f"explode(array_repeat(people / {shards}, {shards})) AS weight"),
-    )
+    if bootstrap_shards is None:
+        drawn = _single_people(cells)
+    else:
+        shards = f"int(least(people, {bootstrap_shards}))"
+        weights = f"explode(array_repeat(people / {shards}, {shards})) AS weight"
+        drawn = in_fit_order(cells, "is_poor").selectExpr("*", weights)
+    label = F.expr("double(is_poor)").alias("label", metadata=_TWO_CLASSES)
+    training = drawn.select(array_to_vector(features).alias("features"), label, "weight")
     return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, weightCol="weight").fit(training)
 
 
@@ -45,3 +62,24 @@ def with_prediction(patterns: DataFrame, model: RandomForestClassificationModel,
     return scored.select(*patterns.columns, probability.alias("probability")).selectExpr(
         "*", "int(probability > 0.5) AS prediction"
     )
+
+
+def save_forest(spark: SparkSession, model: RandomForestClassificationModel, folder: str) -> None:
+    """Save a model in a new subfolder, and only then make it the one that ``load_forest`` finds."""
+    version = uuid.uuid4().hex
+    model.save(f"{folder}/{version}")
+    Files(spark).write_text(f"{folder}/{_POINTER_FILE}", json.dumps({"version": version}))
+
+
+def load_forest(spark: SparkSession, folder: str) -> RandomForestClassificationModel:
+    """The model that was last saved in ``folder``."""
+    version = json.loads(Files(spark).read_text(f"{folder}/{_POINTER_FILE}"))["version"]
+    return RandomForestClassificationModel.load(f"{folder}/{version}")
+
+
+def _single_people(cells: DataFrame) -> DataFrame:
+    """A row of ``weight`` 1 per person. Cells are first cut into lots, so a large one is shared among tasks."""
+    lots = cells.selectExpr("*", f"explode(sequence(0, people - 1, {_PEOPLE_PER_LOT})) AS first")
+    order = ("pattern", "is_poor", "first")
+    dealt = lots.repartition(shuffle_partitions(cells.sparkSession), *order).sortWithinPartitions(*order)
+    return dealt.selectExpr("*", f"explode(array_repeat(1D, int(least(people - first, {_PEOPLE_PER_LOT})))) AS weight")

@@ -2,25 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needscope.functions import flags
 from needscope.functions.chance import SEED
-from needscope.ml.features import FlagScaler, flag_sums, flag_totals, in_fit_order
-from needscope.runtime import checkpointed, collect_small, constant, run_together
+from needscope.ml.features import FlagScaler, flag_sums, flag_totals
+from needscope.runtime import collect_small, constant
+from needscope.schema import FLAGS
 
 # The published segmentation: as many segments as official tiers, and its limit on iterations.
 SEGMENTS = 4
 MAX_ITERATIONS = 20
 
-# Among this few patterns, a poor start costs more and a fit costs less, so more starts are made.
-_FEW_PATTERNS = 64
+# Rare flags lie far out once standardised, which gives k-means many local optima.
+STARTS = 20
 
 # Distances that agree this closely differ only by floating-point error, and count as tied.
 _TIE = 1e-12
@@ -77,6 +76,45 @@ class Centres:
         )
 
 
+class WeightedPoints:
+    """The distinct standardised patterns of a registry, each weighing its people."""
+
+    def __init__(self, points: np.ndarray, weights: np.ndarray):
+        self.points, self._weights = points, weights.astype(float)
+        self._coordinates = np.ascontiguousarray(points.T)
+        self._norms = (points**2).sum(axis=1)
+
+    def seeds(self, size: int, dice: np.random.Generator) -> np.ndarray:
+        """Greedy k-means++: each centre is the best of a few points drawn by people times squared distance."""
+        chosen = dice.choice(len(self.points), 1, p=self._weights / self._weights.sum()).tolist()
+        gaps = self._distances(self.points[chosen])[0]
+        while len(chosen) < size:
+            pull = self._weights * gaps
+            trials = dice.choice(len(pull), 2 + int(np.log(size)), p=pull / pull.sum())
+            narrowed = np.minimum(gaps, self._distances(self.points[trials]))
+            best = (narrowed * self._weights).sum(axis=1).argmin()
+            chosen, gaps = [*chosen, trials[best]], narrowed[best]
+        return self.points[chosen]
+
+    def lloyd(self, centres: np.ndarray, max_iterations: int) -> np.ndarray:
+        """Move the centres to the means of their people until they rest; one without people stays."""
+        for _ in range(max_iterations):
+            members = (self._distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]) * self._weights
+            people, totals = members.sum(axis=1, keepdims=True), np.einsum("cp,fp->cf", members, self._coordinates)
+            previous, centres = centres, np.divide(totals, people, out=centres.copy(), where=people > 0)
+            if np.array_equal(centres, previous):
+                break
+        return centres
+
+    def cost(self, centres: np.ndarray) -> float:
+        """The sum of everyone's squared distance to the nearest centre."""
+        return float((self._distances(centres).min(axis=0) * self._weights).sum())
+
+    def _distances(self, centres: np.ndarray) -> np.ndarray:
+        products = np.einsum("cf,fp->cp", centres, self._coordinates)
+        return np.maximum(self._norms - 2 * products + (centres**2).sum(axis=1, keepdims=True), 0)
+
+
 def stored_centres(patterns: DataFrame) -> Centres:
     """The mean of each stored cluster in a pattern table, standardised over the whole table."""
     return Centres(FlagScaler.fit(patterns), {}).moved_to(members_by(patterns, "stored_cluster"))
@@ -85,40 +123,30 @@ def stored_centres(patterns: DataFrame) -> Centres:
 def fit_centres(
     patterns: DataFrame,
     sizes: Sequence[int] = (SEGMENTS,),
-    starts: int = 3,
+    starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
 ) -> dict[int, Centres]:
     """For each number of segments in ``sizes``, the cheapest k-means fit out of ``starts`` seeded ones.
 
-    Rare flags lie far out once standardised, which gives k-means many local optima; hence the restarts.
-    Each starts from distinct random patterns, because k-means|| can find too few candidates and MLlib
-    then fails. With fewer patterns than segments, the spare centres repeat the first and stay empty.
+    Spark reduces the registry to its people per pattern, which is all that k-means depends on and never more
+    than 32,768 numbers. The search for centres runs on those, since MLlib ignores weights when it seeds. With
+    fewer patterns than segments, the spare centres repeat the first and stay empty.
     """
-    scaler = FlagScaler.fit(patterns)
-    if not scaler.people:
-        return {size: Centres(scaler, {}) for size in sizes}
-    weights = patterns.groupBy("pattern").agg(F.expr("sum(people) AS people"))
-    points = checkpointed(
-        in_fit_order(weights).select(array_to_vector(scaler.features()).alias("features"), "people")
-    )
-    distinct = points.count()
-    if distinct <= _FEW_PATTERNS:
-        starts *= 4
-
-    def fit(size: int, start: int) -> tuple[float, int, list[list[float]]]:
-        if distinct <= size:
-            found = [row.features.toArray().tolist() for row in points.take(size)]
-            return 0.0, size, found + found[:1] * (size - distinct)
-        kmeans = KMeans(k=size, initMode="random", seed=seed + start, maxIter=max_iterations, weightCol="people")
-        model = kmeans.fit(points)
-        return model.summary.trainingCost, size, [centre.tolist() for centre in model.clusterCenters()]
-
-    attempts = [partial(fit, size, start) for size in sorted(sizes, reverse=True) for start in range(starts)]
-    best: dict[int, Centres] = {}
-    for _, size, found in sorted(run_together(patterns.sparkSession, attempts)):
-        best.setdefault(size, Centres(scaler, dict(enumerate(found))))
-    return best
+    histogram = patterns.groupBy("pattern").agg(F.expr("sum(people) AS people")).toArrow().sort_by("pattern")
+    people = histogram["people"].to_numpy()
+    raw = (histogram["pattern"].to_numpy()[:, None] & [flags.mask(flag) for flag in FLAGS]) > 0
+    scaler = FlagScaler.from_counts(int(people.sum()), (people @ raw).tolist())
+    points = WeightedPoints(scaler.standardise(raw), people)
+
+    def fit(size: int) -> list[list[float]]:
+        if len(people) <= size:
+            return points.points.tolist() + points.points[:1].tolist() * (size - len(people))
+        dice = np.random.default_rng([seed, size])
+        attempts = (points.lloyd(points.seeds(size, dice), max_iterations) for _ in range(starts))
+        return min(attempts, key=points.cost).tolist()
+
+    return {size: Centres(scaler, dict(enumerate(fit(size)))) for size in sizes}
 
 
 def refine(patterns: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> DataFrame:

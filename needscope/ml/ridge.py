@@ -32,25 +32,31 @@ class ScoreModel:
         return float(self.intercept + self.effects @ scaler.means), self.effects * scaler.deviations
 
 
-def fit_ridge(cells: DataFrame, penalty: float = PENALTY) -> ScoreModel:
-    """Fit on ``people`` with a ``pattern`` and ``score``, with the very solution that single rows would give.
+def score_moments(rows: DataFrame, *by: str) -> DataFrame:
+    """Per group and ``pattern`` of rows that weigh ``people``: those, and their mean score and mean square."""
+    return checkpointed(
+        rows.groupBy(*by, "pattern")
+        .agg(
+            F.expr("try_divide(sum(people * score), sum(people)) AS mean"),
+            F.expr("try_divide(sum(people * score * score), sum(people)) AS mean_square"),
+            F.expr("sum(people) AS people"),
+        )
+        .where("people > 0")
+    )
+
+
+def fit_ridge(moments: DataFrame, penalty: float = PENALTY) -> ScoreModel:
+    """Fit on ``score_moments``, with the very solution that single rows would give.
 
     Least squares sees only the first two moments of the scores of each pattern. Two points of half the
     weight, one deviation either side of the mean, have those moments. MLlib scales the penalty by each
     flag's variance, so raw and standardised flags give the same model.
     """
-    moments = checkpointed(
-        cells.groupBy("pattern").agg(
-            F.expr("sum(people) / 2 AS weight"),
-            F.expr("sum(people * score) / sum(people) AS mean"),
-            F.expr("sum(people * score * score) / sum(people) AS mean_square"),
-        )
-    )
     if moments.isEmpty():
         raise ValueError("There are no training records with a score and all flags")
     training = moments.selectExpr("*", "sqrt(greatest(0D, mean_square - mean * mean)) AS deviation").select(
         array_to_vector(raw_features()).alias("features"),
-        "weight",
+        F.expr("people / 2 AS weight"),
         F.expr("explode(array(mean - deviation, mean + deviation)) AS label"),
     )
     model = LinearRegression(regParam=penalty, solver="normal", weightCol="weight").fit(training)

@@ -1,5 +1,9 @@
-"""The tables behind the dashboard's charts, from person rows that already carry their attributes."""
+"""The tables behind the dashboard's charts, from person rows that already carry their attributes.
 
+All but the box plot also take tallies of such rows, at any grain that keeps the columns they use.
+"""
+
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -8,18 +12,16 @@ from pyspark.sql import functions as F
 from needscope.functions.arithmetic import half_up, ratio
 from needscope.functions.text import display_number
 from needscope.operators import frequencies, indicators, listing, measures, ranking
+from needscope.operators.measures import weight_of
 from needscope.runtime import small_frame
-from needscope.schema import FLAGS, TIERS
-
-# The column that each official tier gets in a crosstab.
-TIER_COLUMNS = {f"tier_{tier[0].lower()}": tier for tier in TIERS}
+from needscope.schema import FLAGS, Vocabulary
 
 
 def headline(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row of headline figures: size, poverty, coverage and the commonest deprivation."""
     # Distinct counts multiply their input, so they run on the totals per place and cluster.
     cells = rows.groupBy("municipality", "stored_cluster").agg(
-        *measures.tallies(), *(F.expr(f"sum({flag}) AS {flag}") for flag in FLAGS)
+        *measures.tallies_of(rows), *(F.expr(f"sum({flag} * {weight_of(rows)}) AS {flag}") for flag in FLAGS)
     )
     totals = cells.agg(
         F.expr("coalesce(sum(people), 0) AS people"),
@@ -59,10 +61,10 @@ def headline_cards(figures: DataFrame) -> DataFrame:
     return figures.withColumns(cards).unpivot([], list(cards), "card", "display")
 
 
-def tier_sizes(rows: DataFrame) -> DataFrame:
+def tier_sizes(rows: DataFrame, tiers: Sequence[str]) -> DataFrame:
     """``people`` per official tier in the tiers' own order; null for a tier that nobody is in."""
-    listed = [{"tier": tier, "tier_order": order} for order, tier in enumerate(TIERS, 1)]
-    counts = rows.where(F.col("tier").isin(*TIERS)).groupBy("tier").agg(F.expr("count(*) AS people"))
+    listed = [{"tier": tier, "tier_order": order} for order, tier in enumerate(tiers, 1)]
+    counts = rows.where(F.col("tier").isin(*tiers)).groupBy("tier").agg(F.expr(f"sum({weight_of(rows)}) AS people"))
     return small_frame(rows.sparkSession, listed, "tier string, tier_order int").join(counts, "tier", "left")
 
 
@@ -76,18 +78,18 @@ def deprivation_ranking(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def category_ranking(rows: DataFrame, category: str) -> DataFrame:
     """The known values of ``category``, commonest first."""
-    counts = rows.where(f"{category} IS NOT NULL").groupBy(category).agg(F.expr("count(*) AS people"))
+    counts = rows.where(f"{category} IS NOT NULL").groupBy(category).agg(F.expr(f"sum({weight_of(rows)}) AS people"))
     return listing.ranked(counts, F.desc("people"), category)
 
 
-def tier_boxes(rows: DataFrame) -> DataFrame:
+def tier_boxes(rows: DataFrame, tiers: Sequence[str]) -> DataFrame:
     """The exact quartiles and fences of the score in each official tier."""
-    return ranking.with_fences(ranking.exact_quartiles(rows, "tier", TIERS, "score"))
+    return ranking.with_fences(ranking.exact_quartiles(rows, "tier", tiers, "score"))
 
 
-def boxplot(rows: DataFrame) -> DataFrame:
+def boxplot(rows: DataFrame, tiers: Sequence[str]) -> DataFrame:
     """A box per official tier. Whiskers reach the fences but never beyond the data."""
-    return tier_boxes(rows).selectExpr(
+    return tier_boxes(rows, tiers).selectExpr(
         "tier",
         "greatest(minimum, low_fence) AS whisker_low",
         *ranking.QUARTILES,
@@ -117,10 +119,11 @@ def highest_scores(rows: DataFrame, count: int = 15) -> DataFrame:
 
 def poorest_activities(rows: DataFrame, count: int = 8) -> DataFrame:
     """The activities with the most poor people, beside their people who are not poor."""
+    weight = weight_of(rows)
     counts = (
         rows.where("activity IS NOT NULL AND is_poor IS NOT NULL")
         .groupBy("activity")
-        .agg(F.expr("count_if(is_poor = 1) AS poor"), F.expr("count_if(is_poor = 0) AS not_poor"))
+        .agg(F.expr(f"sum(is_poor * {weight}) AS poor"), F.expr(f"sum((1 - is_poor) * {weight}) AS not_poor"))
     )
     return listing.top(counts, count, F.desc("poor"), "activity")
 
@@ -153,6 +156,6 @@ def clusters_by_tier(rows: DataFrame) -> DataFrame:
     return frequencies.with_empty_cells(cells, "stored_cluster", "tier")
 
 
-def by_official_tier(rows: DataFrame, category: str) -> DataFrame:
+def by_official_tier(rows: DataFrame, category: str, vocabulary: Vocabulary) -> DataFrame:
     """A crosstab of ``category`` with one column per official tier."""
-    return frequencies.crosstab(rows, category, "tier", TIER_COLUMNS)
+    return frequencies.crosstab(rows, category, "tier", vocabulary.tier_columns("tier"))

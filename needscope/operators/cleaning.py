@@ -45,11 +45,6 @@ def cleaned(changes: DataFrame) -> DataFrame:
     return changes.withColumns(texts | numbers).withColumns(judged).drop(*numbers)
 
 
-def latest(columns: Sequence[str]) -> Column:
-    """The aggregate ``latest``: a struct of ``columns`` from the newest version in a group."""
-    return F.expr(f"max_by(struct({', '.join(columns)}), struct({', '.join(VERSION_ORDER)})) AS latest")
-
-
 def latest_versions(changes: DataFrame) -> DataFrame:
     """The newest version of each identified record.
 

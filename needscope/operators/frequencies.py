@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from needscope.functions.arithmetic import half_up, ratio
 from needscope.operators.listing import overall
+from needscope.operators.measures import weight_of
 
 
 def value_counts(rows: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -27,14 +28,15 @@ def crosstab(rows: DataFrame, down: str, across: str, columns: Mapping[str, str]
 
     Rows that lack either value are left out, and an empty cell is 0.
     """
-    cells = [F.count_if(F.col(across) == value).alias(name) for name, value in columns.items()]
+    weight = F.expr(weight_of(rows))
+    cells = [F.sum(F.when(F.col(across) == value, weight).otherwise(0)).alias(name) for name, value in columns.items()]
     return rows.where(f"{down} IS NOT NULL AND {across} IS NOT NULL").groupBy(down).agg(*cells)
 
 
 def contingency(rows: DataFrame, down: str, across: str) -> DataFrame:
     """``people`` for each pair of known values that occurs."""
     known = rows.where(f"{down} IS NOT NULL AND {across} IS NOT NULL")
-    return known.groupBy(down, across).agg(F.expr("count(*) AS people"))
+    return known.groupBy(down, across).agg(F.expr(f"sum({weight_of(rows)}) AS people"))
 
 
 def with_empty_cells(cells: DataFrame, down: str, across: str) -> DataFrame:

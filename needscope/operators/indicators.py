@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from needscope.functions import flags
 from needscope.functions.arithmetic import half_up, percent, ratio
 from needscope.operators.listing import overall
+from needscope.operators.measures import weight_of
 from needscope.runtime import constant
 from needscope.schema import FLAGS
 
@@ -24,11 +25,15 @@ def flag_list(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {values} AS flags(flag_no, indicator_code)")
 
 
-def flag_counts() -> Column:
-    """The aggregate ``flags``: for each flag, its name and number and its ``affected`` and ``known`` rows."""
+def flag_counts(tallied: bool = False) -> Column:
+    """The aggregate ``flags``: for each flag, its name and number and its ``affected`` and ``known`` people.
+
+    A row is one person, or if ``tallied``, its ``people``.
+    """
+    affected, known = ("sum({} * people)", "sum(nvl2({}, people, 0L))") if tallied else ("sum({})", "count({})")
     entries = [
         f"struct({number} AS flag_no, '{flag}' AS indicator_code, "
-        f"coalesce(sum({flag}), 0L) AS affected, count({flag}) AS known)"
+        f"coalesce({affected.format(flag)}, 0L) AS affected, coalesce({known.format(flag)}, 0L) AS known)"
         for number, flag in enumerate(FLAGS, 1)
     ]
     return F.expr(f"array({', '.join(entries)}) AS flags")
@@ -41,7 +46,7 @@ def commonest_flag() -> Column:
 
 def flag_tallies(rows: DataFrame, *by: str) -> DataFrame:
     """``flag_counts`` with one row per group and flag. Without groups there are always fifteen rows."""
-    return rows.groupBy(*by).agg(flag_counts()).select(*by, F.inline("flags"))
+    return rows.groupBy(*by).agg(flag_counts("people" in rows.columns)).select(*by, F.inline("flags"))
 
 
 def prevalence(rows: DataFrame, across: str, columns: dict[str, str]) -> DataFrame:
@@ -78,7 +83,7 @@ def long_form(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 def pattern_counts(rows: DataFrame, *by: Column | str) -> DataFrame:
     """``people`` per group and flag ``pattern``."""
-    return rows.groupBy(*by, flags.pattern()).agg(F.expr("count(*) AS people"))
+    return rows.groupBy(*by, flags.pattern()).agg(F.expr(f"sum({weight_of(rows)}) AS people"))
 
 
 def pair_counts(patterns: DataFrame, pairs: Sequence[tuple[str, str]], *by: str) -> DataFrame:

@@ -35,8 +35,18 @@ def summed_tallies() -> list[Column]:
 
 
 def tally(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """The tallies of each group of person rows; null is a group."""
-    return rows.groupBy(*by).agg(*tallies())
+    """The tallies of each group of person rows, or of finer tallies; null is a group."""
+    return rows.groupBy(*by).agg(*tallies_of(rows))
+
+
+def tallies_of(rows: DataFrame) -> list[Column]:
+    """The aggregates that tally ``rows``, whether they are persons or already tallies."""
+    return summed_tallies() if "people" in rows.columns else tallies()
+
+
+def weight_of(rows: DataFrame) -> str:
+    """SQL for how many people a row of ``rows`` stands for, whether it is a person or a tally."""
+    return "people" if "people" in rows.columns else "1L"
 
 
 def poverty_rate(digits: int = 2) -> Column:

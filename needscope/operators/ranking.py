@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needscope.functions.chance import SEED
-from needscope.runtime import collect_small, constant, shuffle_partitions
+from needscope.runtime import collect_small, constant, shuffle_partitions, staged
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -69,10 +69,13 @@ def leading_share(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
         raise ValueError(f"one_in must be at least 1, not {one_in}")
     keys = [*groups, "block"]
     blocks = rows.groupBy(*keys).agg(F.expr("count(*) AS block_size"))
-    starts = _with_block_starts(blocks, groups).where(f"block_start * {one_in} < group_size")
+    starts = staged(_with_block_starts(blocks, groups).where(f"block_start * {one_in} < group_size"), "blocks")
+    # With one row per group, this table is small enough to filter the rows before they are shuffled.
+    ends = staged(starts.groupBy(F.struct(*groups).alias("group")).agg(F.max("block").alias("last")), "last-blocks")
+    leading = rows.join(ends, (F.struct(*groups) == F.col("group")) & (F.col("block") <= F.col("last")), "left_semi")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
-        _join_blocks(rows, starts, keys)
+        _join_blocks(leading, starts, keys)
         .withColumn("row_rank", F.col("block_start") + place)
         .where(f"(row_rank - 1) * {one_in} < group_size")
         .drop("block", "block_start", "block_size")

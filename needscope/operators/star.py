@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from needscope.functions import flags
 from needscope.operators.membership import with_listed_key
 from needscope.operators.skew import hot_keys, salted_join
-from needscope.schema import DIMENSIONS, FACTS, FLAGS, TABLES
+from needscope.schema import DIMENSIONS, FACTS, FLAGS, TABLES, Vocabulary
 from needscope.sources.tables import Tables
 
 # The dashboard shows only facts that have a row in each of these dimensions.
@@ -48,6 +48,11 @@ class Star:
         """The label and domain of each flag, ready to be joined."""
         return self.tables.lookup("indicator_catalog")
 
+    @property
+    def vocabulary(self) -> Vocabulary:
+        """The labels of the tiers, the area types and the placeholder municipality."""
+        return self.tables.vocabulary
+
     def dimension(self, name: str, *columns: str) -> DataFrame:
         """A dimension's key and ``columns``, one row per key and ready to be joined.
 
@@ -70,7 +75,9 @@ class Star:
         used = [name for name in DIMENSIONS if attributes[name] or name in matching]
         large = [name for name in used if not self.tables.is_small(f"dim_{name}")]
 
-        rows = self.facts.selectExpr("*", _SCATTER) if large else self.facts
+        # Merged facts are no plain scan, but they have no copies either.
+        scatter = "hash(record_id) AS scatter" if self.tables.has_changes(FACTS) else _SCATTER
+        rows = self.facts.selectExpr("*", scatter) if large else self.facts
         for name in sorted(used, key=lambda name: 1 if name == "person" else 0 if name in matching else 2):
             how = "inner" if name in matching else "left"
             if name in large:
@@ -91,7 +98,7 @@ class Star:
             if listed is not None:
                 return listed
 
-        hot = hot_keys(self.facts, key, self.tables.plain_bytes(FACTS))
+        hot = hot_keys(self.tables.scan(FACTS), key, self.tables.plain_bytes(FACTS))
         packed = rows.select("*", flags.pattern()) if pack_flags else rows
         joined = salted_join(packed, self.dimension(name, *attributes), key, how, hot, "scatter")
         return joined.withColumns(flags.unpacked()).drop("pattern") if pack_flags else joined

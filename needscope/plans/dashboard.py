@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from needscope.operators import charts, listing
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import DASHBOARD_DIMENSIONS, Star
-from needscope.schema import FACTS, FLAGS, RURAL, TABLES, TIERS
+from needscope.schema import FACTS, FLAGS, TABLES, Vocabulary
 
 
 def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """People in each official tier, from poorest to best off."""
-    return charts.tier_sizes(Star(spark, data_dir).matched("tier"))
+    star = Star(spark, data_dir)
+    return charts.tier_sizes(star.matched("tier"), star.vocabulary.tiers)
 
 
 def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +51,15 @@ def literacy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box plot figures of the poverty score in each official tier."""
-    return charts.boxplot(Star(spark, data_dir).matched("tier", "score"))
+    star = Star(spark, data_dir)
+    return charts.boxplot(star.matched("tier", "score"), star.vocabulary.tiers)
 
 
 def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose score lies beyond the box plot fences of their tier, which merit a second look."""
-    rows = Star(spark, data_dir).matched("record_id", "tier", "score")
-    fences = charts.tier_boxes(rows).select("tier", "low_fence", "high_fence")
+    star = Star(spark, data_dir)
+    rows = star.matched("record_id", "tier", "score")
+    fences = charts.tier_boxes(rows, star.vocabulary.tiers).select("tier", "low_fence", "high_fence")
     # There is at most one row of fences per official tier.
     return (
         rows.join(F.broadcast(fences), "tier")
@@ -104,19 +107,21 @@ def cluster_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sex_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sex crossed with the four official tiers."""
-    return charts.by_official_tier(Star(spark, data_dir).matched("sex", "tier"), "sex")
+    star = Star(spark, data_dir)
+    return charts.by_official_tier(star.matched("sex", "tier"), "sex", star.vocabulary)
 
 
 def area_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area of residence crossed with the four official tiers."""
-    return charts.by_official_tier(Star(spark, data_dir).matched("area", "tier"), "area")
+    star = Star(spark, data_dir)
+    return charts.by_official_tier(star.matched("area", "tier"), "area", star.vocabulary)
 
 
 def slice_records(
     spark: SparkSession,
     data_dir: str,
-    area_type: str | None = RURAL,
-    tier: str | None = TIERS[0],
+    area_type: str | None = Vocabulary.rural,
+    tier: str | None = Vocabulary.tiers[0],
     stored_cluster: int | None = 3,
     municipality: str | None = None,
 ) -> DataFrame:

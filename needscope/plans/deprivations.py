@@ -10,7 +10,7 @@ from needscope.functions.arithmetic import half_up, percent, ratio
 from needscope.operators import indicators, listing
 from needscope.operators.listing import overall
 from needscope.operators.star import Star
-from needscope.schema import DOMAINS, FLAGS, RURAL, TIERS, URBAN
+from needscope.schema import DOMAINS, FLAGS
 
 # Leaving school early, and the lack of safe water and of a safe toilet.
 LOW_ATTAINMENT_FLAG = "i1"
@@ -20,7 +20,7 @@ _FLAG_PAIRS = list(combinations(FLAGS, 2))
 
 
 def _prevalence_by_area(star: Star) -> DataFrame:
-    areas = {"urban_pct": URBAN, "rural_pct": RURAL}
+    areas = {"urban_pct": star.vocabulary.urban, "rural_pct": star.vocabulary.rural}
     return indicators.prevalence(star.rows("area_type", *FLAGS), "area_type", areas)
 
 
@@ -79,8 +79,8 @@ def indicator_area_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_rates_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prevalence of each deprivation in each official tier, as a matrix."""
-    columns = {f"pct_{tier[0].lower()}": tier for tier in TIERS}
-    rows = Star(spark, data_dir).rows("tier", *FLAGS)
+    star = Star(spark, data_dir)
+    rows, columns = star.rows("tier", *FLAGS), star.vocabulary.tier_columns("pct")
     return indicators.prevalence(rows, "tier", columns).select("indicator_code", *columns)
 
 

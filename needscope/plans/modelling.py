@@ -1,7 +1,6 @@
 """Features, splits, principal components and predictions for every record."""
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,21 +97,27 @@ def pca_projection(spark: SparkSession, data_dir: str, axes: int = 2) -> DataFra
     return _complete_records(facts, "stored_cluster").select("record_id", *positions, "stored_cluster")
 
 
-def poverty_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the poverty forest, save it in the new folder ``model_dir``, and score every record with it.
+def poverty_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    bootstrap_shards: int | None = forest.BOOTSTRAP_SHARDS,
+) -> DataFrame:
+    """Fit the poverty forest, save it as the current model in ``model_dir``, and score every record with it.
 
-    Records without a verdict are scored too; filling those gaps is what the model is for.
+    Records without a verdict are scored too; filling those gaps is what the model is for. Records with equal
+    flags and verdict are drawn in at most ``bootstrap_shards`` parts; with ``None``, one by one.
     """
     model_dir = model_dir or work_folder(spark, "poverty-forest")
-    records = _complete_records(Star(spark, data_dir).facts, "is_poor")
+    records = staged(_complete_records(Star(spark, data_dir).facts, "is_poor"), "records")
     if records.isEmpty():
         return small_frame(spark, [], "record_id bigint, is_poor int, split string, probability double, prediction int")
     training = records.where(F.isnotnull("is_poor") & ~is_held_out())
     cells = checkpointed(training.groupBy("pattern", "is_poor").agg(F.expr("count(*) AS people")))
-    forest.fit_forest(cells, raw_features()).save(model_dir)
+    forest.save_forest(spark, forest.fit_forest(cells, raw_features(), bootstrap_shards), model_dir)
 
     # The trees are walked once per possible pattern, a fixed 32,768 rows, instead of once per record.
-    model = RandomForestClassificationModel.load(model_dir)
+    model = forest.load_forest(spark, model_dir)
     scores = forest.with_prediction(every_pattern(spark), model, raw_features())
     return records.join(F.broadcast(scores), "pattern", "left").select(
         "record_id", "is_poor", split_name(is_held_out(), "is_poor").alias("split"), "probability", "prediction"
@@ -121,10 +126,11 @@ def poverty_predictions(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's score by the ridge model, to fill gaps and expose scores that the flags don't explain."""
-    records = _complete_records(Star(spark, data_dir).facts, "score")
+    records = staged(_complete_records(Star(spark, data_dir).facts, "score"), "records")
     if records.isEmpty():
         return small_frame(spark, [], "record_id bigint, score double, split string, predicted double, residual double")
-    model = ridge.fit_ridge(records.where(F.isnotnull("score") & ~is_held_out()).withColumn("people", F.lit(1)))
+    training = records.where(F.isnotnull("score") & ~is_held_out()).withColumn("people", F.lit(1))
+    model = ridge.fit_ridge(ridge.score_moments(training))
     return records.select(
         "record_id", "score", split_name(is_held_out(), "score").alias("split"), model.predicted().alias("predicted")
     ).selectExpr("*", "score - predicted AS residual")
@@ -140,6 +146,4 @@ def demographic_poverty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     records = staged(described.drop("person_sk").distinct(), "judged-records")
     held_out = demographic.in_test_lots(records)
     scorecard = demographic.fit_scorecard(records.where(~held_out))
-    return records.select(
-        "record_id", "is_poor", split_name(held_out).alias("split"), scorecard.probability().alias("probability")
-    )
+    return scorecard.scored(records).select("record_id", "is_poor", split_name(held_out).alias("split"), "probability")

@@ -10,7 +10,7 @@ from needscope.operators import frequencies, indicators, measures, payloads, ran
 from needscope.operators.listing import overall
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.schema import FLAGS, PERSON_FIELDS, RURAL, URBAN
+from needscope.schema import FLAGS, PERSON_FIELDS
 
 # The width of a histogram bin for each numeric variable.
 BIN_WIDTHS = {"age": 10, "score": 1}
@@ -18,14 +18,15 @@ BIN_WIDTHS = {"age": 10, "score": 1}
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile line per tier: size, share, areas, mean score, poverty rate and commonest deprivation."""
-    rows = Star(spark, data_dir).rows("tier", "area_type", *MEASURED, *FLAGS)
+    star = Star(spark, data_dir)
+    rows = star.rows("tier", "area_type", *MEASURED, *FLAGS)
     tiers = (
         rows.where("tier IS NOT NULL")
         .groupBy("tier")
         .agg(
             *measures.tallies(),
-            F.expr(f"count_if(area_type = '{URBAN}') AS urban"),
-            F.expr(f"count_if(area_type = '{RURAL}') AS rural"),
+            F.count_if(F.col("area_type") == star.vocabulary.urban).alias("urban"),
+            F.count_if(F.col("area_type") == star.vocabulary.rural).alias("rural"),
             indicators.flag_counts(),
         )
         .withColumn("commonest", indicators.commonest_flag())

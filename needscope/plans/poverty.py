@@ -11,7 +11,7 @@ from needscope.operators import measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.sections import Section, section_table
 from needscope.operators.star import Star
-from needscope.schema import DOMAINS, FLAGS, PLACEHOLDER_MUNICIPALITY, POVERTY_CUTOFF
+from needscope.schema import DOMAINS, FLAGS, POVERTY_CUTOFF, Vocabulary
 
 # The batch report covers every fact, and an unknown attribute is a group of its own.
 REPORT_SECTIONS = {
@@ -39,33 +39,30 @@ def _for_dashboard(section: Section) -> Section:
     return replace(section, where=" AND ".join([*known, section.where]), verdicts_required=False)
 
 
-# The dashboard covers fully matched facts, and shows no group with an unknown attribute.
-DASHBOARD_SECTIONS = {
-    section.name: _for_dashboard(section)
-    for section in (
+def dashboard_sections(vocabulary: Vocabulary) -> dict[str, Section]:
+    """The dashboard's sections by name. They cover fully matched facts and show no unknown group."""
+    # As a hexadecimal literal, no character of the placeholder needs escaping.
+    is_named = f"municipality <> string(X'{vocabulary.placeholder.encode().hex()}')"
+    sections = (
         Section("department", ("department",)),
         Section("tier", ("tier", "subtier"), shows=("people",)),
         Section("area", ("area",)),
         Section("education", ("education",), shows=("people", "avg_score", "rate"), rate_of_verdicts=True),
         Section("activity", ("activity",), shows=("people", "poor", "rate"), rate_of_verdicts=True),
-        Section(
-            "municipality",
-            ("municipality", "department"),
-            ranked_by="avg_score",
-            top=10,
-            where=f"municipality <> '{PLACEHOLDER_MUNICIPALITY}'",
-        ),
+        Section("municipality", ("municipality", "department"), ranked_by="avg_score", top=10, where=is_named),
         Section("year", ("survey_year",)),
     )
-}
+    return {section.name: _for_dashboard(section) for section in sections}
 
 
 def _report(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
     return section_table(Star(spark, data_dir).rows(*section.groups, *MEASURED), section)
 
 
-def _dashboard(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
-    return section_table(Star(spark, data_dir).matched(*section.groups, *MEASURED), section)
+def _dashboard(spark: SparkSession, data_dir: str, name: str, top: int | None = None) -> DataFrame:
+    star = Star(spark, data_dir)
+    section = replace(dashboard_sections(star.vocabulary)[name], top=top)
+    return section_table(star.matched(*section.groups, *MEASURED), section)
 
 
 def poverty_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +102,12 @@ def poorest_municipalities(spark: SparkSession, data_dir: str, count: int = 10)
 
 def poorest_named_municipalities(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The dashboard's poorest municipalities: fully matched facts, and no placeholder or unnamed place."""
-    return _dashboard(spark, data_dir, replace(DASHBOARD_SECTIONS["municipality"], top=count))
+    return _dashboard(spark, data_dir, "municipality", count)
 
 
 def poverty_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poverty rate of each economic activity, among fully matched facts that have a verdict."""
-    return _dashboard(spark, data_dir, DASHBOARD_SECTIONS["activity"])
+    return _dashboard(spark, data_dir, "activity")
 
 
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:

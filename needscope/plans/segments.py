@@ -57,7 +57,7 @@ def refine_stored_clusters(
 
 
 def choose_k(
-    spark: SparkSession, data_dir: str, sizes: Sequence[int] = range(2, 9), starts: int = 2
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = range(2, 9), starts: int = kmeans.STARTS
 ) -> DataFrame:
     """The k-means cost (for the elbow) and silhouette of each number of segments, marking the best."""
     patterns = weighted_patterns(Star(spark, data_dir).facts)

@@ -1,7 +1,7 @@
 WITH persons AS (
     SELECT min(survey_year) AS first_year, max(survey_year) AS last_year,
-           first(is_poor ORDER BY survey_year, record_id) = 1 AS was_poor,
-           last(is_poor ORDER BY survey_year, record_id) = 1 AS ends_poor
+           first(is_poor ORDER BY survey_year, survey_month NULLS FIRST, record_id) = 1 AS was_poor,
+           last(is_poor ORDER BY survey_year, survey_month NULLS FIRST, record_id) = 1 AS ends_poor
     FROM wide_facts
     WHERE person_sk IS NOT NULL AND survey_year IS NOT NULL AND is_poor IS NOT NULL
     GROUP BY person_sk

@@ -1,6 +1,8 @@
 """Whom social programmes should reach first, and how well tiers and cutoffs find the poor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from needscope.functions import flags
@@ -8,17 +10,19 @@ from needscope.functions.arithmetic import percent
 from needscope.ml import evaluation
 from needscope.operators import indicators, listing, ranking
 from needscope.operators.star import Star
-from needscope.schema import COVERED_TIERS, FLAGS, POVERTY_CUTOFF, TIERS
+from needscope.runtime import constant
+from needscope.schema import FLAGS, POVERTY_CUTOFF
 
 
 def targeting_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per municipality, the poor people whom the covered tiers miss and the others whom they include."""
-    rows = Star(spark, data_dir).rows("municipality_sk", "tier", "is_poor", matching=["municipality", "tier"])
-    tier = F.col("tier")
+    star = Star(spark, data_dir)
+    rows = star.rows("municipality_sk", "tier", "is_poor", matching=["municipality", "tier"])
+    tier, tiers = F.col("tier"), star.vocabulary.tiers
     return (
-        rows.where(tier.isin(*TIERS) & F.isnotnull("is_poor"))
+        rows.where(tier.isin(*tiers) & F.isnotnull("is_poor"))
         .groupBy("municipality_sk")
-        .agg(*evaluation.confusion_counts(predicted=tier.isin(*COVERED_TIERS)))
+        .agg(*evaluation.confusion_counts(predicted=tier.isin(*tiers[: star.vocabulary.covered])))
         .select(
             "municipality_sk",
             F.expr("tp AS poor_covered"),
@@ -110,3 +114,44 @@ def intervention_impact(spark: SparkSession, data_dir: str, cutoff: int = POVERT
         percent("lifted", "affected", 2).alias("lifted_pct"),
         "row_rank",
     )
+
+
+def joint_intervention_impact(
+    spark: SparkSession, data_dir: str, remedies: int = 3, cutoff: int = POVERTY_CUTOFF
+) -> DataFrame:
+    """Every package of ``remedies``, per department and overall, ranked by the people it would lift out of poverty.
+
+    ``joint_only`` counts those whom no remedy of the package would lift alone. Packages are tried on each
+    department's flag patterns rather than on its people, so the facts are read once and never multiplied.
+    """
+    rows = Star(spark, data_dir).rows("department_code", *FLAGS).where(flags.all_known())
+    # Those who are not poor are all alike here, and so are those whom no package can lift.
+    stand_in = f"""CASE WHEN bit_count(pattern) < {cutoff} THEN 0
+        WHEN bit_count(pattern) < {cutoff + remedies} THEN pattern ELSE {flags.mask(*FLAGS)} END AS pattern"""
+    patterns = rows.select("department_code", flags.pattern()).groupBy("department_code", F.expr(stand_in)).count()
+    packages = constant([flags.mask(*chosen) for chosen in combinations(FLAGS, remedies)], "array<int>")
+    is_poor, is_lifted = f"bit_count(pattern) >= {cutoff}", f"bit_count(pattern & ~package) < {cutoff}"
+    counted = {
+        "people": "true",
+        "poor": is_poor,
+        "lifted": f"{is_poor} AND {is_lifted}",
+        "joint_only": f"bit_count(pattern) > {cutoff} AND {is_lifted}",
+    }
+    regions = (
+        patterns.withColumn("package", F.explode(packages))
+        .groupBy("department_code", "package")
+        .agg(*(F.expr(f"sum(IF({member}, count, 0L)) AS {name}") for name, member in counted.items()))
+        .selectExpr("*", "stack(2, 'department', department_code, 'all', NULL) AS (region_kind, region_code)")
+        .groupBy("region_kind", "region_code", F.expr("package AS pattern"))
+        .agg(*(F.sum(name).alias(name) for name in counted))
+    )
+    # Lower flag numbers are higher bits.
+    best_first = Window.partitionBy("region_kind", "region_code").orderBy(F.desc("lifted"), F.desc("pattern"))
+    return regions.select(
+        "region_kind",
+        "region_code",
+        flags.flag_names().alias("flag_set"),
+        *counted,
+        percent("poor - lifted", "people", 2).alias("rate_after"),
+        F.row_number().over(best_first).alias("row_rank"),
+    )

@@ -9,16 +9,16 @@ from needscope.operators import measures
 from needscope.operators.listing import overall
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.schema import RURAL, URBAN
 
 
 def area_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urban and rural poverty rates and the gap between them, for each year and for 'all' years."""
     grain = ("survey_year", "area_type")
-    cells = measures.tally(Star(spark, data_dir).rows(*grain, *MEASURED), *grain)
+    star = Star(spark, data_dir)
+    cells = measures.tally(star.rows(*grain, *MEASURED), *grain)
     sums = [
-        F.expr(f"sum(IF(area_type = '{area_type}', {tally}, 0)) AS {area_type.lower()}_{tally}")
-        for area_type in (URBAN, RURAL)
+        F.sum(F.when(F.col("area_type") == label, F.col(tally)).otherwise(0)).alias(f"{area}_{tally}")
+        for area, label in (("urban", star.vocabulary.urban), ("rural", star.vocabulary.rural))
         for tally in ("people", "poor")
     ]
     gap = ratio("100 * rural_poor", "rural_people") - ratio("100 * urban_poor", "urban_people")
@@ -98,14 +98,14 @@ def poverty_change_decomposition(spark: SparkSession, data_dir: str, by: str = "
 def poverty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who left, entered or stayed in poverty, among persons with a verdict in more than one year.
 
-    A person's first and last interviews, by year and then by record id, are compared. There is one row
-    per pair of first and last year.
+    A person's first and last interviews, by year, month and then record id, are compared; an unknown month
+    comes first in its year. There is one row per pair of first and last year.
     """
-    columns = ["person_sk", "survey_year", "record_id", "is_poor"]
+    columns = ["person_sk", "survey_year", "survey_month", "record_id", "is_poor"]
     persons = (
         Star(spark, data_dir)
         .rows(*columns)
-        .dropna()
+        .dropna(subset=["person_sk", "survey_year", "is_poor"])
         .groupBy("person_sk")
         .agg(F.min(F.struct(*columns[1:])).alias("first"), F.max(F.struct(*columns[1:])).alias("last"))
         .where("first.survey_year < last.survey_year")

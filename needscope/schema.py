@@ -1,5 +1,9 @@
 """The registry's tables, and the vocabulary that every report shares."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from string import ascii_lowercase
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -23,15 +27,32 @@ DOMAINS = {
     "housing": FLAGS[10:15],
 }
 
-# The official tiers from poorest to best off. Social programmes cover the first two.
+# The official tiers from poorest to best off, unless a registry's vocabulary names others.
 TIERS = ("A – Acute", "B – Strained", "C – Exposed", "D – Secure")
-COVERED_TIERS = TIERS[:2]
 
-URBAN = "Urban"
-RURAL = "Rural"
 
-# The name a municipality carries until its official code is assigned.
-PLACEHOLDER_MUNICIPALITY = "Pending code"
+@dataclass(frozen=True)
+class Vocabulary:
+    """The labels that reports look for. A registry with others states them in its ``vocabulary.json``.
+
+    Attributes:
+        tiers: The official tiers from poorest to best off.
+        covered: How many of them, from the first, social programmes cover.
+        urban: The ``area_type`` of towns.
+        rural: The ``area_type`` of the countryside.
+        placeholder: The name a municipality carries until its official code is assigned.
+    """
+
+    tiers: Sequence[str] = TIERS
+    covered: int = 2
+    urban: str = "Urban"
+    rural: str = "Rural"
+    placeholder: str = "Pending code"
+
+    def tier_columns(self, prefix: str) -> dict[str, str]:
+        """A column name for each tier, lettered in order, such as ``tier_a``."""
+        return {f"{prefix}_{letter}": tier for letter, tier in zip(ascii_lowercase, self.tiers)}
+
 
 # Person attributes that arrive as codes and are explained in the code book.
 PERSON_FIELDS = ("sex", "literacy", "education", "pension", "activity")

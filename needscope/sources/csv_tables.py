@@ -13,6 +13,9 @@ from needscope.sources.files import Files
 # Spark reads "" as null unless told that null is spelled otherwise. U+FFFF is never part of a text.
 _NEVER_TEXT = "\uffff"
 
+# Spark gives a file of up to this size to a single task anyway.
+SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write ``table`` to a new folder of CSV files, each with a header."""
@@ -29,15 +32,18 @@ def read_csv(
     With a ``schema``, columns are found by name in any order, others are ignored, and a missing
     one is an error. Without one, types are inferred at the cost of an extra pass.
 
-    ``line_breaks`` says whether quoted text may span lines. Such files are read in parallel with each
-    other but cannot be split, so by default it holds only for tables that have text columns.
+    ``line_breaks`` says whether quoted text may span lines. Such files are read in parallel with each other
+    but cannot be split among tasks. By default, files that are worth splitting are first searched for such
+    text, in parallel, and split if they have none. With ``False``, finding some is an error.
     """
     files = Files(spark)
     first_file = files.first_file(path)
     has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
-    reader = spark.read.options(
-        header=True, escape='"', mode="FAILFAST", multiLine=has_text if line_breaks is None else line_breaks
-    )
+    if line_breaks is None:
+        line_breaks = has_text and (files.mean_file_size(path) <= SPLIT_BYTES or _has_open_quote(spark, path))
+    elif not line_breaks and has_text and _has_open_quote(spark, path):
+        raise ValueError(f"{path} has a line break inside quotes")
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", multiLine=line_breaks)
     if schema is None:
         return reader.csv(path, inferSchema=True)
 
@@ -50,3 +56,8 @@ def read_csv(
         path, StructType(layout), enforceSchema=False, nullValue=_NEVER_TEXT if has_text else None
     )
     return table if header == schema.names else table.select(*schema.names)
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()

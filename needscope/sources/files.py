@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that every path may be local, on HDFS or in an object store."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -21,16 +22,21 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def is_folder(self, path: str) -> bool:
-        """Whether ``path`` is a folder."""
-        system, location = self._locate(path)
-        return system.isDirectory(location)
+    def absolute(self, path: str) -> str:
+        """``path`` with its file system, so that it means the same to any later job."""
+        return self._locate(path)[1].toString()
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def mean_file_size(self, path: str) -> int:
+        """The bytes in a file, or in the average file below a folder."""
+        system, location = self._locate(path)
+        summary = system.getContentSummary(location)
+        return summary.getLength() // max(summary.getFileCount(), 1)
+
     def data_files(self, path: str) -> Iterator[str]:
         """The file ``path``, or the files in that folder, except hidden and empty ones."""
         system, location = self._locate(path)
@@ -53,6 +59,14 @@ class Files:
             text = bytes(stream.readNBytes(64 * 1024)).decode("utf-8-sig", errors="replace")
         return next(filter(None, text.splitlines()), "")
 
+    def parquet_columns(self, uri: str) -> list[str]:
+        """The columns of a Parquet file, from its footer and from the partition folders that it lies in."""
+        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        source = source.fromPath(self._path(self._java("java.net.URI")(uri)), self._configuration)
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+            schema = reader.getFileMetaData().getSchema().toString()
+        return re.findall(r"(?m)^  \w+ \S+ (\w+)", schema) + re.findall(r"/(\w+)=", uri)
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file, without a byte-order mark."""
         with closing(self._open(path)) as stream:

@@ -2,19 +2,38 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from needscope.runtime import collect_small, run_together
+from needscope.runtime import run_together
 from needscope.sources.files import Files
 
 MANIFEST = "manifest.json"
 
-# The most changes whose keys a merge copies to every executor instead of shuffling the stored rows.
-BROADCAST_KEYS = 1_000_000
+
+@dataclass(frozen=True)
+class Upsert:
+    """How the rows with one ``key``, which is never null, become one.
+
+    Columns come from the row that sorts last by ``newest_by``, except those with an SQL aggregate in
+    ``combine``. Applied to its own results, such an aggregate must give what it gives for all rows at once.
+    """
+
+    key: str
+    newest_by: Sequence[str]
+    combine: Mapping[str, str] = field(default_factory=dict)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the columns of ``rows``."""
+        taken = [name for name in rows.columns if name != self.key and name not in self.combine]
+        newest = F.max_by(F.struct(*taken), F.struct(*self.newest_by)).alias("newest")
+        combined = (F.expr(aggregate).alias(name) for name, aggregate in self.combine.items())
+        return rows.groupBy(self.key).agg(newest, *combined).select("*", "newest.*").select(*rows.columns)
 
 
 class TableStore:
@@ -42,13 +61,28 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet files and folders that make up a table."""
-        if name not in self:
-            raise FileNotFoundError(f"{self._folder} has no table {name}")
-        return [f"{self._folder}/{path}" for path in self._tables[name]["paths"]]
+        table = self._entry(name)
+        return [f"{self._folder}/{path}" for path in (*table["paths"], *table.get("changes", ()))]
 
     def read(self, name: str) -> DataFrame:
         """A table as last committed, or as this object has changed it since."""
-        return self._read(name, self.paths(name))
+        settled = self.settled(name)
+        if not self.has_changes(name):
+            return settled
+        upsert, changes = Upsert(**self._tables[name]["upsert"]), self._read(name, "changes")
+        keys = changes.select(upsert.key)
+        # With the same filter on both joins, they share one shuffle if the keys are too many to broadcast.
+        settled = settled.where(F.col(upsert.key).isNotNull())
+        changed = upsert.resolve(settled.join(keys, upsert.key, "left_semi").unionByName(changes))
+        return settled.join(keys, upsert.key, "left_anti").unionByName(changed).select(*changes.columns)
+
+    def settled(self, name: str) -> DataFrame:
+        """A plain scan of a table, without the changes merged since it was last compacted."""
+        return self._read(name, "paths")
+
+    def has_changes(self, name: str) -> bool:
+        """Whether reading a table has to resolve merged changes."""
+        return bool(self._tables.get(name, {}).get("changes"))
 
     def create(self, name: str, schema: str) -> None:
         """Commit an empty table, unless there already is one of that name."""
@@ -58,7 +92,7 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(name, rows, kept=[])
+        self._tables[name] = {"schema": rows.schema.toDDL(), "paths": [self._write(name, rows)]}
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -66,25 +100,23 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, which need not exist yet."""
-        self._write(name, rows, kept=self._tables[name]["paths"] if name in self else [])
+        path = self._write(name, rows)
+        self._tables.setdefault(name, {"schema": rows.schema.toDDL(), "paths": []})["paths"].append(path)
 
-    def merge(self, name: str, changes: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``changes``, rewriting only the files that hold one of their keys.
+    def merge(self, name: str, changes: DataFrame, upsert: Upsert) -> None:
+        """Upsert ``changes`` by writing one row per changed key. The stored rows are neither read nor rewritten.
 
-        ``resolve`` gets the changes together with the stored rows of their keys, and returns one row per
-        key. The files are found by reading the key column alone. Keys must not be null.
+        Readers resolve the changed keys, so reading grows dearer with the changes until ``compact`` is run.
         """
-        stored = self.read(name)
-        all_files = {_relative(path) for path in stored.inputFiles()}
-        keys = changes.select(key).distinct().hint("broadcast" if changes.count() <= BROADCAST_KEYS else "merge")
-        holders = stored.select(key, "_metadata.file_path").join(keys, key, "left_semi")
-        touched = {_relative(path) for (path,) in collect_small(holders.select("file_path").distinct(), len(all_files))}
-        affected = self._read(name, [f"{self._folder}/{path}" for path in sorted(touched)])
-        # With the same filter on both joins, they share one shuffle if the keys are too many to broadcast.
-        affected = affected.where(f"{key} IS NOT NULL")
-        resolved = resolve(affected.join(keys, key, "left_semi").unionByName(changes))
-        rewritten = affected.join(keys, key, "left_anti").unionByName(resolved)
-        self._write(name, rewritten.selectExpr(*stored.columns), kept=sorted(all_files - touched))
+        table = self._tables.setdefault(name, {"schema": changes.schema.toDDL(), "paths": []})
+        path = self._write(name, upsert.resolve(changes))
+        table.update(upsert=asdict(upsert), changes=[*table.get("changes", ()), path])
+
+    def compact(self) -> None:
+        """Rewrite every table that has merged changes or several appended parts as one part, and commit."""
+        scattered = [name for name in self._tables if self.has_changes(name) or len(self.paths(name)) > 1]
+        self.replace_all({name: self.read(name) for name in scattered})
+        self.commit()
 
     def commit(self, **progress: Any) -> None:
         """Publish every change since the last commit, together with updates to ``progress``."""
@@ -101,15 +133,16 @@ class TableStore:
             unused += set(written) - set(self.read(name).inputFiles())
         return sorted(unused)
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise FileNotFoundError(f"{self._folder} has no table {name}")
+        return self._tables[name]
+
+    def _read(self, name: str, part: str) -> DataFrame:
+        table = self._entry(name)
+        return self._spark.read.schema(table["schema"]).parquet(*(f"{self._folder}/{path}" for path in table[part]))
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{path}")
-        self._tables[name] = {"schema": rows.schema.toDDL(), "paths": [*kept, path]}
-
-
-def _relative(file_uri: str) -> str:
-    """A data file's place in its store: table, write and file name."""
-    return "/".join(file_uri.split("/")[-3:])
+        return path

@@ -1,11 +1,13 @@
 """The registry's tables in a folder, whichever way they are stored."""
 
-from functools import partial
+import json
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from needscope.runtime import run_together, spread, work_folder
-from needscope.schema import FACTS, STAR_TABLES, TABLES
+from needscope.schema import FACTS, STAR_TABLES, TABLES, Vocabulary
 from needscope.sources.csv_tables import read_csv, write_csv
 from needscope.sources.files import Files
 from needscope.sources.store import TableStore
@@ -17,43 +19,67 @@ BROADCAST_SETTING = "spark.needscope.broadcastBytes"
 # About how many times larger these tables are as plain text than as Parquet or compressed CSV.
 _COMPRESSION = 8
 
+VOCABULARY_FILE = "vocabulary.json"
+
 
 class Tables:
-    """A folder that holds each table as ``NAME.parquet``, as ``NAME.csv`` or in a ``TableStore``."""
+    """A folder that holds each table as ``NAME.parquet``, as ``NAME.csv`` or in a ``TableStore``.
+
+    A store that was committed with ``extends`` takes the tables and vocabulary that it lacks from that folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
         self._broadcast_bytes = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
         self._files = Files(spark)
+        self._found: dict[str, str | None] = {}
+        self._checked: set[str] = set()
+
+    @cached_property
+    def location(self) -> str:
+        """The folder's full address, for a store that ``extends`` it."""
+        return self._files.absolute(self._folder)
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The registry's labels; the usual ones where it states none."""
+        if self._files.exists(path := f"{self._folder}/{VOCABULARY_FILE}"):
+            return Vocabulary(**json.loads(self._files.read_text(path)))
+        return self._extended.vocabulary if self._extended else Vocabulary()
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema. No Spark job runs until its rows are needed."""
-        match self._paths(name):
-            case [path] if path == f"{self._folder}/{name}.parquet":
-                return self.spark.read.schema(TABLES[name]).parquet(path)
-            case [path] if path == f"{self._folder}/{name}.csv":
+        """A table with its declared schema. It is an error if the table or one of its columns is missing."""
+        return self._home(name)._store.read(name) if self.has_changes(name) else self.scan(name)
+
+    def scan(self, name: str) -> DataFrame:
+        """A table as a plain scan of files, which lacks the merged changes of a store that ``has_changes``."""
+        home = self._home(name)
+        match home._file(name):
+            case None:
+                return home._store.settled(name)
+            case path if path.endswith(".csv"):
                 return read_csv(self.spark, path, TABLES[name])
-            case _:
-                return TableStore(self.spark, self._folder).read(name)
+            case path:
+                return self._parquet(path, name)
 
-    def require_star(self) -> None:
-        """Fail now, naming it, if a table or column of the star is missing.
-
-        Reading CSV checks its header anyway, but a column that a Parquet file lacks would be read as nulls.
-        """
+    def has_changes(self, name: str) -> bool:
+        """Whether a table has merged changes that are not compacted yet."""
+        home = self._home(name)
+        return not home._file(name) and home._store.has_changes(name)
 
-        def require(name: str) -> None:
-            if self._paths(name) == [path := f"{self._folder}/{name}.parquet"]:
-                stored = self.spark.read.parquet(path).columns
-                if missing := [column for column in TABLES[name].names if column not in stored]:
-                    raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    def require_star(self) -> None:
+        """Fail now, naming it, if a table or column of the star is missing."""
+        run_together(self.spark, [partial(self.scan, name) for name in STAR_TABLES])
 
-        run_together(self.spark, [partial(require, name) for name in STAR_TABLES])
+    def paths(self, name: str) -> list[str]:
+        """The files and folders that make up a table."""
+        home = self._home(name)
+        return [path] if (path := home._file(name)) else home._store.paths(name)
 
     def plain_bytes(self, name: str) -> int:
         """A table's uncompressed size, going by the size of its files."""
-        paths = self._paths(name)
+        paths = self.paths(name)
         is_plain = all(path.endswith(".csv") and self._files.first_file(path).endswith(".csv") for path in paths)
         return sum(map(self._files.size, paths)) * (1 if is_plain else _COMPRESSION)
 
@@ -89,12 +115,34 @@ class Tables:
         run_together(self.spark, writes)
         return folder
 
-    def _paths(self, name: str) -> list[str]:
-        parquet, csv = f"{self._folder}/{name}.parquet", f"{self._folder}/{name}.csv"
-        for path in (parquet, csv):
-            if self._files.exists(path):
-                return [path]
-        store = TableStore(self.spark, self._folder)
-        if name in store:
-            return store.paths(name)
-        raise FileNotFoundError(f"Table {name} is missing: found neither {parquet} nor {csv}")
+    @cached_property
+    def _store(self) -> TableStore:
+        return TableStore(self.spark, self._folder)
+
+    @cached_property
+    def _extended(self) -> Self | None:
+        folder = self._store.progress.get("extends", self.location)
+        return None if folder == self.location else type(self)(self.spark, folder)
+
+    def _file(self, name: str) -> str | None:
+        if name not in self._found:
+            candidates = (f"{self._folder}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+            self._found[name] = next(filter(self._files.exists, candidates), None)
+        return self._found[name]
+
+    def _home(self, name: str) -> Self:
+        if self._file(name) or name in self._store:
+            return self
+        if self._extended:
+            return self._extended._home(name)
+        raise FileNotFoundError(f"Table {name} is missing: {self._folder} has neither {name}.parquet nor {name}.csv")
+
+    def _parquet(self, path: str, name: str) -> DataFrame:
+        """Spark would read a column that the files lack as nulls, so the first file's columns are checked."""
+        table = self.spark.read.schema(TABLES[name]).parquet(path)
+        if name not in self._checked and len(files := table._jdf.inputFiles()):
+            stored = {column.lower() for column in self._files.parquet_columns(files[0])}
+            if missing := [column for column in TABLES[name].names if column not in stored]:
+                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+            self._checked.add(name)
+        return table

@@ -1,5 +1,7 @@
 """Read a folder of CSV files sent in by field offices, keeping only the sound lines."""
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,17 +44,20 @@ def _lines_of_whole_files(texts: DataFrame, header: str) -> DataFrame:
 
 
 def _lines_of_split_files(texts: DataFrame, header: str) -> DataFrame:
-    """Each row is a line, so the headers are found first and joined back."""
+    """Each row is a line, so what depends on a file's first and last line is found first and joined back."""
     lines = texts.select(
         "_metadata.file_path",
         "_metadata.file_name",
-        "_metadata.file_block_start",
+        "_metadata.file_size",
+        "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
-    ).where("line <> ''")
-    sound_files = (
-        lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "place").alias("header"))
-        .where(F.col("header") == header)
     )
-    return lines.join(sound_files, "file_path", "left_semi").select("file_name", "line")
+    # If every line ended in LF, they fill the file but for a byte-order mark. Otherwise a last CR ends nothing.
+    ends_in_line_feed = (F.max("file_size") - F.sum(F.octet_length("value") + 1)).isin(0, len(BOM_UTF8))
+    files = lines.groupBy("file_path").agg(
+        F.expr("min_by(line, place) FILTER (WHERE line <> '') AS header"),
+        F.when(~ends_in_line_feed, F.max("place")).alias("unended"),
+    )
+    line = F.when(F.col("place") == F.col("unended"), F.col("value")).otherwise(F.col("line"))
+    return lines.join(files.where(F.col("header") == header), "file_path").select("file_name", line.alias("line"))

@@ -8,10 +8,15 @@ from needscope.schema import TABLES
 BATCH_BYTES = 64 * 1024**3
 
 
-def arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The rows of ``table`` as Parquet files land in ``folder``, at most about ``batch_bytes`` at a time."""
+def arrivals(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES, nested: bool = False
+) -> DataFrame:
+    """The rows of ``table`` as Parquet files land in ``folder``, at most about ``batch_bytes`` at a time.
+
+    With ``nested``, files may land at any depth, and the names of subfolders are not taken for columns.
+    """
     # By default Spark would skip a file that is moved in more than a week after it was written.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=nested)
     return reader.schema(TABLES[table]).parquet(folder)
 
 

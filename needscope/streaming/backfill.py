@@ -1,12 +1,13 @@
 """Run a streaming job over a table that is already stored."""
 
+import uuid
 from collections.abc import Callable
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from needscope.runtime import session_settings, shuffle_partitions, work_folder
+from needscope.runtime import collect_small, session_settings, shuffle_partitions, small_frame, work_folder
 from needscope.schema import TABLES
 from needscope.sources.files import Files
 from needscope.sources.store import TableStore
@@ -16,6 +17,9 @@ from needscope.streaming.arrivals import BATCH_BYTES, arrivals
 BATCHES = 3
 
 _PARTITION_BYTES = 128 * 1024 * 1024
+_MAX_NEW_FILES = 2_000_000
+_LANDED = "landed_files"
+_FILE_IDENTITY = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
 
 
 def backfill(
@@ -27,7 +31,7 @@ def backfill(
 ) -> TableStore:
     """Stream all of ``table`` through the job that ``track`` starts, and return the job's store.
 
-    Called again with the same ``output_dir``, it continues where it stopped.
+    Called again with the same ``output_dir``, it continues where it stopped and takes up new files.
     """
     output_dir = output_dir or work_folder(spark, f"{table}-stream")
     changes = replay(spark, data_dir, table, f"{output_dir}/landing")
@@ -41,20 +45,23 @@ def backfill(
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str) -> DataFrame:
-    """A stored table as a stream of several batches.
+    """A stored table of any size and layout as a stream of several batches.
 
-    A folder of enough Parquet files is streamed in place. Any other table is first cut into files in
-    ``landing_dir``, once, so that a resumed stream sees the files that it started with.
+    Source files that are new or rewritten are dealt, without a shuffle, to ``BATCHES`` slices in ``landing_dir``
+    and then noted there. After a stop between the two they land again, and the streams drop the repeats.
     """
-    files, folder = Files(spark), f"{data_dir}/{table}.parquet"
-    if files.is_folder(folder) and len(list(islice(files.data_files(folder), BATCHES))) == BATCHES:
-        return arrivals(spark, folder, table, min(BATCH_BYTES, files.size(folder) // BATCHES))
-
-    landing = TableStore(spark, landing_dir)
-    if table not in landing:
-        tables = Tables(spark, data_dir)
-        files_per_batch = 1 + tables.plain_bytes(table) // (BATCHES * _PARTITION_BYTES)
-        landing.replace(table, tables.read(table).repartition(BATCHES * files_per_batch))
-        landing.commit(files_per_batch=files_per_batch)
-    reader = spark.readStream.option("maxFilesPerTrigger", landing.progress["files_per_batch"])
-    return reader.schema(TABLES[table]).parquet(*landing.paths(table))
+    tables, landing, inbox = Tables(spark, data_dir), TableStore(spark, landing_dir), f"{landing_dir}/{table}"
+    landing.create(_LANDED, "mark bigint")
+    # Resolved rows come from no single file, so a table with merged changes lands whole whenever it has changed.
+    origin = [F.lit(tables.paths(table))] if tables.has_changes(table) else _FILE_IDENTITY
+    rows = tables.read(table).select(*TABLES[table].names, F.xxhash64(*origin).alias("mark"))
+    unseen = rows.select("mark").distinct().join(landing.read(_LANDED), "mark", "left_anti")
+    marks = collect_small(unseen, _MAX_NEW_FILES)
+
+    sliced = rows.where(F.col("mark").isin([row.mark for row in marks])).drop("mark")
+    sliced = sliced.withColumn("slice", F.monotonically_increasing_id() % BATCHES)
+    sliced.write.partitionBy("slice").parquet(f"{inbox}/{uuid.uuid4().hex}")
+    if marks:
+        landing.append(_LANDED, small_frame(spark, list(map(tuple, marks)), "mark bigint"))
+        landing.commit()
+    return arrivals(spark, inbox, table, min(BATCH_BYTES, Files(spark).size(inbox) // BATCHES + 1), nested=True)

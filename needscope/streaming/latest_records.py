@@ -1,12 +1,11 @@
 """Each record's current version, while changes stream in late, repeated and out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from needscope.operators import cleaning
 from needscope.schema import EXTRACT
-from needscope.sources.store import TableStore
+from needscope.sources.store import TableStore, Upsert
 from needscope.streaming.arrivals import first_sightings
 from needscope.streaming.backfill import backfill
 from needscope.streaming.sink import maintain
@@ -18,6 +17,9 @@ _SCHEMA = (
     "record_id bigint, change_id bigint, updated_at timestamp_ntz, municipality_code string, subtier string, "
     "versions bigint, first_received_at timestamp_ntz"
 )
+_HISTORY = Upsert(
+    "record_id", cleaning.VERSION_ORDER, {"versions": "sum(versions)", "first_received_at": "min(first_received_at)"}
+)
 
 
 def track_latest_records(changes: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -34,21 +36,4 @@ def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _upsert(store: TableStore, batch: DataFrame) -> None:
     histories = batch.selectExpr("record_id", *_VERSION_COLUMNS, "1L AS versions", "received_at AS first_received_at")
-    # A merge reads its changes several times; the stream's state should be consulted only once.
-    histories.persist()
-    try:
-        store.merge(LATEST_RECORDS, histories, "record_id", _combine_histories)
-    finally:
-        histories.unpersist()
-
-
-def _combine_histories(histories: DataFrame) -> DataFrame:
-    return (
-        histories.groupBy("record_id")
-        .agg(
-            cleaning.latest(_VERSION_COLUMNS),
-            F.expr("sum(versions) AS versions"),
-            F.expr("min(first_received_at) AS first_received_at"),
-        )
-        .select("record_id", "latest.*", "versions", "first_received_at")
-    )
+    store.merge(LATEST_RECORDS, histories, _HISTORY)

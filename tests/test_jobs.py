@@ -8,15 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from needscope.definitions import sql_definitions
-from needscope.jobs import bi_export, upload_validation, warehouse_build, warehouse_upsert
+from needscope.jobs import bi_export, upload_load, upload_validation, warehouse_build, warehouse_upsert
 from needscope.jobs.chart_feed import chart_feed_job
 from needscope.jobs.full_analysis import full_analysis_job, publish_analysis
 from needscope.jobs.summaries import dashboard_summary_job, descriptive_report_job, publish_report
 from needscope.operators.dimensional import require_integrity, split_star
-from needscope.plans import poverty, preparation
-from needscope.runtime import small_frame
-from needscope.schema import DIMENSIONS, FLAGS, TIERS
+from needscope.plans import poverty, preparation, trends
+from needscope.runtime import session_settings, small_frame
+from needscope.schema import DIMENSIONS, FACTS, FLAGS, TIERS
 from needscope.sources.store import TableStore
+from needscope.sources.tables import BROADCAST_SETTING
 from tests.registries import UPLOAD_HEADER, change, fact, upload_line
 from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop_at_commit
 
@@ -211,3 +212,70 @@ def test_a_new_export_replaces_the_last_and_has_one_row_per_key(spark, registry,
     assert rows_of(store.read("dim_period")) == [(1, 1, 2021, None)]
     for name in DIMENSIONS[:-1]:
         assert_same_table(store.read(f"dim_{name}").toArrow(), run_sql(data_dir, f"FROM dim_{name}"))
+
+
+def test_a_built_star_takes_no_two_records_for_one_person(spark, registry, output_dir):
+    alike = [change(1, 7, survey_year="2021"), change(2, 8, survey_year="2023")]
+    warehouse_build.warehouse_build_job(spark, registry(registry_extract=alike), output_dir)
+    assert trends.poverty_transitions(spark, output_dir).isEmpty()
+
+
+def test_a_delivery_writes_only_its_records_and_the_refreshed_reports_show_them(spark, registry, output_dir):
+    corrections = [change(1, 0), change(2, 0, area_code="V", survey_year="2030", education="?", i1="1", i2="1", i3="1")]
+    changes = [*corrections, change(3, 5000, survey_year="", i1="?"), change(4, None)]
+    data_dir = registry(survey_facts=[fact(key, stored_cluster=2) for key in range(1000)], registry_extract=changes)
+    lines = warehouse_upsert.report_refresh_job(spark, data_dir, output_dir)
+    assert rows_of(lines.where("section_name IN ('education', 'year')")) == [
+        ("education", 1, None, None, 1, None, 3.0, 100.0),
+        ("education", 2, "Lower school", None, 999, None, 0.0, 0.0),
+        ("education", 3, "Early years", None, 1, None, None, None),
+        ("year", 1, None, None, 1, None, None, None),
+        ("year", 2, "2021", None, 999, 0, 0.0, 0.0),
+        ("year", 3, "2030", None, 1, 1, 3.0, 100.0),
+    ]
+    store = TableStore(spark, output_dir)
+    assert [spark.read.parquet(path).count() for path in store.paths(FACTS)] == [1000, 2]
+    changed = store.read(FACTS).where("origin <> 'kept'")
+    assert rows_of(changed.select("record_id", "stored_cluster")) == [(0, 2), (5000, None)]
+
+    report = document(output_dir, "report.json")
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        by_area = poverty.poverty_by_area(spark, output_dir)
+        assert rows_of(by_area.select("area", "people")) == [("Town centre", 1000), ("Village", 1)]
+    store.compact()
+    warehouse_upsert.report_refresh_job(spark, data_dir, output_dir)
+    assert document(output_dir, "report.json") == report
+
+
+def test_uploads_load_once_in_any_order_and_across_a_stop(spark, registry, output_dir):
+    def upload(file_id, day, *lines):
+        return file_id, "sent.csv", datetime(2023, 1, day), "\n".join([UPLOAD_HEADER, *lines])
+
+    # The faulty line is made up for the test.
+    newest = upload(2, 9, upload_line("01", municipality="ÑUBLE", age="", i1=1, i2=1, i3=1), upload_line(2, age=200))
+    others = [upload(1, 9, upload_line(1)), upload(7, 1, upload_line(1), upload_line(2)), upload(8, 1)]
+    upload_load.upload_load_job(spark, registry(upload_files=[newest]), output_dir)
+    data_dir = registry(upload_files=[newest, *others])
+    with stop_at_commit(1), pytest.raises(Stopped):
+        upload_load.upload_load_job(spark, data_dir, output_dir)
+    for _ in range(2):
+        assert rows_of(upload_load.upload_load_job(spark, data_dir, output_dir).drop(*FLAGS)) == [
+            (1, 2, 3, 2, "ÑUBLE", TIERS[0], "Male", None, 2022, 3, 1),
+            (2, 7, 1, None, "SAN ALBA", TIERS[0], "Male", 30, 2022, 0, 0),
+        ]
+    quarantine = TableStore(spark, output_dir).read(upload_validation.QUARANTINE)
+    assert rows_of(quarantine.select("file_id", "verdict")) == [(2, "out_of_range")]
+
+
+def test_slicers_narrow_every_chart_and_flags_carry_their_labels(spark, registry, output_dir):
+    inside = [fact(1, "i1", "i2", "i3", area_sk=2), fact(2, "i2", area_sk=3, person_sk=2, is_poor=None)]
+    outside = [fact(3), fact(4, area_sk=2, tier_sk=2), fact(5, area_sk=2, stored_cluster=1)]
+    data_dir = registry(survey_facts=[*inside, *outside, fact(6, area_sk=2, municipality_sk=2)])
+    chart_feed_job(spark, data_dir, output_dir, "Rural", TIERS[0], 0, "SAN ALBA")
+    feeds = document(output_dir, "charts.json")
+    assert list(feeds["headline"][0].values()) == [2, 1, 0, 100.0, 2.0, 1, 1, "i2", "Label of i2"]
+    assert feeds["tiers"]["people"] == [2, None, None, None]
+    assert feeds["literacy"] == {"literacy": ["Reads and writes"], "people": [1]}
+    assert [list(box.values()) for box in feeds["score_boxplot"]] == [[TIERS[0], 1.0, 1.5, 2.0, 2.5, 3.0, 2.0]]
+    assert feeds["cluster_radar"]["values"] == [[0.5, 1.0, 0.5, *[0.0] * 12]]
+    assert feeds["cluster_radar"]["labels"][8:10] == feeds["correlation"]["labels"][8:10] == ["Label of i9", None]

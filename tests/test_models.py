@@ -3,14 +3,18 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
-
-from needscope.functions.chance import is_row_held_out, split_name
-from needscope.jobs.model_reports import classifier_report_job, regression_report_job
-from needscope.ml import evaluation
+from pyspark.sql import functions as F
+
+from needscope.functions.chance import held_out_copies, split_name
+from needscope.jobs.model_reports import classifier_report_job, regression_report_job, top_predictors
+from needscope.ml import demographic, evaluation
+from needscope.ml.features import split_rows as weighted_split
+from needscope.ml.forest import load_forest
+from needscope.ml.ridge import score_moments
 from needscope.operators.star import Star
 from needscope.plans import modelling
 from needscope.runtime import small_frame
@@ -42,7 +46,9 @@ def accuracy_of_a_forest_on_every_row(spark, facts):
 
 
 def split_rows(spark, data_dir, label):
-    facts = Star(spark, data_dir).facts.withColumn("split", split_name(is_row_held_out()))
+    copy = F.expr("row_number() OVER (PARTITION BY record_id ORDER BY record_id)")
+    held_out = copy <= held_out_copies(F.expr("count(*) OVER (PARTITION BY record_id)"))
+    facts = Star(spark, data_dir).facts.withColumn("split", split_name(held_out)).orderBy("record_id")
     return facts.toArrow().to_pandas().dropna(subset=[*FLAGS, label])
 
 
@@ -146,7 +152,7 @@ def test_predictions_come_from_the_saved_forest(spark, small_dir, output_dir):
     held_out = scored[scored.split == "test"]
     assert 100 * (held_out.prediction == held_out.is_poor).mean() >= best_cutoff_accuracy(held_out) - 5
 
-    model = RandomForestClassificationModel.load(output_dir)
+    model = load_forest(spark, output_dir)
     assert (model.getNumTrees, max(tree.depth for tree in model.trees)) == (50, 8)
     for _, record in scored.sample(20, random_state=1).iterrows():
         assert model.predictProbability(Vectors.dense(record[list(FLAGS)].tolist()))[1] == record.probability
@@ -246,3 +252,47 @@ def test_demographic_risk_is_as_good_as_the_rate_by_area_and_education(spark, po
 def test_demographic_risk_when_nobody_is_poor(spark, registry):
     data_dir = registry(survey_facts=[fact(key, person_sk=None) for key in range(50)])
     assert all(row.probability < 0.05 for row in modelling.demographic_poverty_model(spark, data_dir).collect())
+
+
+def test_every_typed_value_keeps_its_own_evidence(spark):
+    attributes = [f"int(NULL) AS {name}" for name in demographic.ATTRIBUTES if name != "activity"]
+    attributes += ["concat('trade ', id) AS activity"]
+    people = spark.range(1000).selectExpr("id", "int(id % 2) AS is_poor", *attributes)
+    records = demographic.with_categories(people)
+    scored = demographic.fit_scorecard(records.where("id < 600")).scored(records)
+    risks = scored.groupBy(F.expr("IF(id < 600, is_poor, 0.5D)")).agg(F.collect_set(F.round("probability", 9)))
+    [(_, [not_poor]), (_, [unseen]), (_, [poor])] = rows_of(risks)
+    assert not_poor < unseen < poor
+
+
+@pytest.mark.parametrize("job", [classifier_report_job, regression_report_job])
+def test_a_model_report_is_the_same_for_any_layout_of_files(spark, awkward_dir, tmp_path, job):
+    Star(spark, awkward_dir).facts.repartition(3).write.parquet(f"{tmp_path}/survey_facts.parquet")
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, awkward_dir))
+
+
+def test_the_ridge_fit_keeps_two_rows_per_pattern_however_many_scores_there_are(spark, registry):
+    facts = [fact(key, *FLAGS[: key % 3], score=key / 7) for key in range(500)]
+    rows = weighted_split(Star(spark, registry(survey_facts=facts + facts[:50])).facts, "score")
+    people = [row.people for row in score_moments(rows, "held_out").collect()]
+    assert (len(people), sum(people)) == (6, 550)
+
+
+def test_a_rerun_replaces_the_saved_forest_and_may_draw_people_one_by_one(spark, registry, output_dir):
+    for verdict, shards in [(0, 16), (1, None)]:
+        data_dir = registry(survey_facts=[fact(key, *FLAGS[: key % 2], is_poor=verdict) for key in range(60)])
+        predictions = modelling.poverty_predictions(spark, data_dir, output_dir, bootstrap_shards=shards)
+        assert {row.prediction for row in predictions.collect()} == {verdict}
+
+
+def test_top_predictors_are_the_leading_importances_of_the_forest_report(spark, awkward_dir):
+    report = classifier_report_job(spark, awkward_dir).where("kind = 'importance'").orderBy("row_rank").collect()
+    lines = rows_of(top_predictors(spark, awkward_dir))
+    ranks, names, labels, importances, running, relative = zip(*lines, strict=True)
+    catalog = dict(rows_of(run_sql(awkward_dir, "SELECT indicator_code, indicator_label FROM indicator_catalog")))
+    amounts = [row.amount for row in report]
+    assert (ranks, names) == ((1, 2, 3, 4, 5, 6), (*(row.item for row in report[:5]), "rest"))
+    assert labels == tuple(map(catalog.get, names))
+    assert importances == pytest.approx([*amounts[:5], sum(amounts[5:])])
+    assert running == pytest.approx(np.cumsum(importances))
+    assert relative == pytest.approx([*(100 * amount / amounts[0] for amount in amounts[:5]), None], abs=0.0501)

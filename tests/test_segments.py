@@ -7,13 +7,13 @@ import pytest
 from needscope.jobs import cluster_mining
 from needscope.jobs.model_reports import segmentation_report_job
 from needscope.ml import kmodes
-from needscope.plans import segments
+from needscope.plans import dashboard, segments
 from needscope.runtime import session_settings, small_frame
 from needscope.schema import FLAGS
 from needscope.sources.documents import read_document
 from needscope.sources.store import TableStore
 from tests.registries import fact
-from tests.support import complete_facts, rows_of, squared_distances, standardised
+from tests.support import complete_facts, rows_of, run_sql, squared_distances, standardised
 
 
 def lloyd(points, centres, iterations):
@@ -192,3 +192,54 @@ def test_modes_that_merge_are_split_again(spark):
 )
 def test_an_empty_registry_has_no_segments(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def planted_registry(registry, seed, hot_copies=0, typical=None):
+    """Four made-up segments of unequal size, with 2% of the flags flipped."""
+    dice = np.random.default_rng(seed)
+    typical = dice.random((4, len(FLAGS))) < 0.4 if typical is None else typical
+    answers = typical[dice.choice(4, 3000, p=[0.4, 0.3, 0.2, 0.1])] ^ (dice.random((3000, len(FLAGS))) < 0.02)
+    facts = [fact(key, *np.compress(row, FLAGS)) for key, row in enumerate(answers)]
+    return registry(survey_facts=facts + [fact(-1, *FLAGS[::2])] * hot_copies)
+
+
+@pytest.mark.parametrize(("seed", "hot_copies"), [*((seed, 0) for seed in range(8)), (5, 1500)])
+def test_rare_patterns_do_not_lure_centres_from_large_segments(spark, registry, seed, hot_copies):
+    data_dir = planted_registry(registry, seed, hot_copies)
+    best = best_cost_of_twenty(standardised(complete_facts(data_dir)), 4)
+    assert segmentation_report_job(spark, data_dir).first().cost <= 1.02 * best
+
+
+def test_choose_k_finds_four_segments_that_differ_on_every_flag(spark, registry):
+    typical = np.arange(len(FLAGS)) % 4 == np.arange(4)[:, None]
+    assert segments.choose_k(spark, planted_registry(registry, 5, typical=typical)).where("chosen").first().k == 4
+
+
+def test_choose_k_gives_spare_centres_to_rare_flags_because_that_is_cheapest(spark, registry):
+    # With this seed, two flags belong to no segment. Standardised, the 2% who have one lie far from everyone.
+    data_dir = planted_registry(registry, 5)
+    points = standardised(complete_facts(data_dir))
+    for row in segments.choose_k(spark, data_dir, sizes=[4, 6]).collect():
+        assert row.cost <= 1.02 * best_cost_of_twenty(points, row.k)
+
+
+def test_the_segment_dashboard_and_other_reports_chart_the_stored_labels(spark, awkward_dir, empty_dir, output_dir):
+    assert cluster_mining.segment_dashboard_job(spark, empty_dir, output_dir).collect() == []
+    lines = cluster_mining.segment_dashboard_job(spark, awkward_dir, output_dir).orderBy("segment").collect()
+    records = complete_facts(awkward_dir).drop_duplicates()
+    records["segment"] = squared_distances(standardised(records), [line.centre for line in lines]).argmin(axis=1)
+    charted = records.merge(run_sql(awkward_dir, "SELECT DISTINCT record_id, tier FROM matched_facts").to_pandas())
+    sizes = records.groupby("segment").size().tolist()
+    assert [line.records for line in lines] == sizes == sorted(sizes, reverse=True)
+    for line in lines:
+        members = charted[charted.segment == line.segment]
+        assert (line.people, line.tiers) == (len(members), sorted(charted.tier.dropna().unique()))
+        assert line.tier_people == [(members.tier == tier).sum() for tier in line.tiers]
+        assert line.avg_score == pytest.approx(members.score.mean(), abs=0.00501)
+        assert line.poor_pct == pytest.approx(100 * members.is_poor.mean(), abs=0.0501)
+        assert line.flag_means == pytest.approx(members[list(FLAGS)].mean().tolist(), abs=0.000501)
+
+    statistics = [(line.segment, line.people, line.avg_score, line.poor_pct) for line in lines]
+    assert rows_of(dashboard.cluster_stats(spark, output_dir)) == statistics
+    radar = read_document(spark, f"{output_dir}/segments.json")["cluster_radar"]
+    assert (radar["values"], radar["labels"][:2]) == ([line.flag_means for line in lines], [None, "Label of i2"])

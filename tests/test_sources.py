@@ -3,21 +3,23 @@
 import gzip
 import json
 import math
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from needscope.runtime import small_frame
-from needscope.schema import STAR_TABLES
-from needscope.sources import store as store_module
+from needscope.catalog import runnables
+from needscope.runtime import session_settings, small_frame
+from needscope.schema import STAR_TABLES, TABLES
+from needscope.sources import csv_tables
 from needscope.sources.csv_tables import read_csv
 from needscope.sources.documents import read_document, read_section, write_document
-from needscope.sources.store import TableStore
+from needscope.sources.store import TableStore, Upsert
 from needscope.sources.tables import Tables
 from needscope.sources.uploads import scan_uploads
-from tests.registries import BOM, UPLOAD_HEADER, upload_line
+from tests.registries import BOM, UPLOAD_HEADER, fact, upload_line
 from tests.support import rows_of
 
 
@@ -128,14 +130,48 @@ def test_writes_are_invisible_until_they_are_committed_together(spark, output_di
         store.read("c")
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 10])
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(store_module, "BROADCAST_KEYS", broadcast_keys)
-    store = TableStore(spark, str(tmp_path / "with space"))
-    store.replace("counts", spark.range(40, numPartitions=4).selectExpr("id", "1L AS n"))
+def test_a_merge_writes_only_its_changes_and_compaction_folds_them_in(spark, tmp_path):
+    store, upsert = TableStore(spark, str(tmp_path / "with space")), Upsert("id", ["version"], {"n": "sum(n)"})
+    store.replace("counts", spark.range(40, numPartitions=4).selectExpr("id", "1L AS n", "0 AS version"))
     before = set(store.read("counts").inputFiles())
-    changes = small_frame(spark, [(3, 5), (3, 1), (99, 2)], "id bigint, n bigint")
-    store.merge("counts", changes, "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    assert rows_of(store.read("counts")) == [*((key, 7 if key == 3 else 1) for key in range(40)), (99, 2)]
-    assert len(before & set(store.read("counts").inputFiles())) == 3
-    assert set(store.superseded()) == before - set(store.read("counts").inputFiles())
+    for changes in ([(3, 5, 2), (3, 1, 7), (99, 2, 1)], [(3, 1, 4)]):
+        store.merge("counts", small_frame(spark, changes, "id bigint, n bigint, version int"), upsert)
+    expected = [*((3, 8, 7) if key == 3 else (key, 1, 0) for key in range(40)), (99, 2, 1)]
+    assert rows_of(store.read("counts")) == expected
+    assert [spark.read.parquet(path).count() for path in store.paths("counts")] == [40, 2, 1]
+    assert store.superseded() == []
+
+    store.compact()
+    assert rows_of(TableStore(spark, str(tmp_path / "with space")).settled("counts")) == expected
+    assert before < set(store.superseded())
+
+
+@pytest.mark.parametrize("name", ["dashboard_summary_job", "municipality_summary", "stream_municipality_poverty"])
+def test_a_column_that_parquet_lacks_is_an_error_rather_than_nulls(spark, registry, name):
+    facts = Path(registry(survey_facts=[fact(1)])) / "survey_facts.parquet"
+    pq.write_table(pq.read_table(facts).drop_columns("is_poor"), facts)
+    with pytest.raises(ValueError, match="lacks the columns is_poor"):
+        runnables()[name](spark, str(facts.parent))
+
+
+def test_a_large_csv_file_is_split_among_tasks_unless_text_spans_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "SPLIT_BYTES", 1000)
+    lines = [",".join(TABLES["dim_person"].names), *(f'{key},Male,3,,,,"a ""b"", c"' for key in range(500))]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for last, is_split in [("500,,,,,,", True), ('500,,,,,,"x\n501,,,,,,y"', False)]:
+            path = written(tmp_path / "dim_person.csv", "\n".join([*lines, last]))
+            persons = Tables(spark, str(tmp_path)).read("dim_person")
+            assert (persons.rdd.getNumPartitions() > 10) == is_split
+            assert [row[0] for row in rows_of(persons)] == list(range(501))
+    with pytest.raises(ValueError, match="line break inside quotes"):
+        read_csv(spark, path, TABLES["dim_person"], line_breaks=False)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_carriage_return_alone_ends_no_uploaded_line(spark, tmp_path, whole_file_bytes):
+    for number, (mark, ending) in enumerate(product(["", BOM], ["\r", "\r\n", ""])):
+        lines = "\r\n".join([UPLOAD_HEADER, upload_line(9), upload_line(number)])
+        written(tmp_path / f"{number}.csv", mark + lines + ending)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "120"}):
+        found = scan_uploads(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+        assert sorted(row.record_id for row in found.collect()) == [1, 2, 4, 5, *[9] * 6]

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the batches, and resume exactly after a stop."""
 
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -32,15 +33,28 @@ def test_a_stream_survives_stops_on_either_side_of_a_commit(spark, awkward_dir,
     assert_same_table(result.toArrow(), run_sql(awkward_dir, sql_definitions()[name]))
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path, output_dir):
-    changes, folder = pq.read_table(f"{awkward_dir}/{EXTRACT}.parquet"), tmp_path / f"{EXTRACT}.parquet"
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_resumed_stream_takes_up_every_file_added_to_its_table(spark, awkward_dir, tmp_path, output_dir, name):
+    table = FACTS if name == "stream_municipality_poverty" else EXTRACT
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "registry", ignore=shutil.ignore_patterns(f"{table}.*"))
+    rows, folder = pq.read_table(f"{awkward_dir}/{table}.parquet"), data_dir / f"{table}.parquet"
     folder.mkdir()
-    for start in reversed(range(0, len(changes), 70)):
-        pq.write_table(changes.slice(start, 70), folder / f"part-{start}.parquet")
-    result = latest_records.stream_latest_records(spark, str(tmp_path), output_dir)
-    assert_same_table(result.toArrow(), run_sql(awkward_dir, sql_definitions()["stream_latest_records"]))
-    assert TableStore(spark, output_dir).progress["batch"] >= 2
-    assert EXTRACT not in TableStore(spark, f"{output_dir}/landing")
+    for part in range(3):
+        pq.write_table(rows[part::3], folder / f"part-{part}.parquet")
+        result = STREAMS[name](spark, str(data_dir), output_dir)
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, sql_definitions()[name]))
+
+
+def test_a_partitioned_table_is_streamed_as_it_grows(spark, awkward_dir, tmp_path, output_dir):
+    changes = pq.read_table(f"{awkward_dir}/{EXTRACT}.parquet")
+    for subtier, part in [("A1", changes[:100]), ("B2", changes.slice(0, 0)), ("C3", changes[100:])]:
+        folder = tmp_path / f"{EXTRACT}.parquet" / f"subtier={subtier}"
+        folder.mkdir(parents=True)
+        pq.write_table(part.drop_columns("subtier"), folder / "part.parquet")
+        result = latest_records.stream_latest_records(spark, str(tmp_path), output_dir)
+    expected = run_sql(awkward_dir, sql_definitions()["stream_latest_records"])
+    assert_same_table(result.select("record_id", "change_id").toArrow(), expected.select(["record_id", "change_id"]))
+    assert {row.subtier for row in result.collect()} == {"A1", "C3"}
 
 
 def test_a_running_stream_updates_its_figures_after_every_file(spark, empty_dir, tmp_path, output_dir):
