@@ -52,9 +52,11 @@ def fit_chain(
     """
     vocabulary, columns = list(rows_with), list(rows_with.values())
     fold_ids, folds = np.unique(folds, return_inverse=True)
+    # About the largest statistic that chance gives among this many unrelated words.
+    luckiest = 2 * np.log(len(columns) + 2)
     chain, earlier = [], []
     for category, truth in labels.items():
-        known = ~np.isnan(truth)
+        known, is_set = ~np.isnan(truth), truth == 1
         cells = 3 * folds + np.nan_to_num(truth, nan=2).astype(int)
         counts = np.array([np.bincount(cells[rows], minlength=3 * len(fold_ids)) for rows in [slice(None), *columns]])
         counts = counts.reshape(len(columns) + 1, len(fold_ids), 3)[:, :, :2]
@@ -63,10 +65,15 @@ def fit_chain(
         out_of_fold = np.zeros(len(truth))
         for held_out in range(len(fold_ids) + 1):
             seen = counts[:, np.arange(len(fold_ids)) != held_out].sum(axis=1)
-            chosen = _telling_words(seen[1:], seen[0], max_words)
-            features = [(slice(None), values, penalty) for values in earlier]
-            features += [(columns[word], 1.0, penalty * doubt) for word, doubt in chosen.items()]
-            weights, predicted = _lasso_logistic(features, truth == 1, known & (folds != held_out))
+            used = known & (folds != held_out)
+            strengths = _association(seen[1:], seen[0])
+            best = np.argsort(-strengths, kind="stable")[:max_words]
+            chosen = best[strengths[best] > _SIGNIFICANT].tolist()
+            soft_counts = np.reshape([np.bincount(is_set[used], values[used], 2) for values in earlier], (-1, 2))
+            strengths = np.append(_association(soft_counts, seen[0]), strengths[chosen])
+            features = [(slice(None), values) for values in earlier] + [(columns[word], 1.0) for word in chosen]
+            penalties = penalty * (luckiest / np.maximum(strengths, 1)) ** 2
+            weights, predicted = _lasso_logistic(features, penalties.tolist(), is_set, used)
             out_of_fold[folds == held_out] = predicted[folds == held_out]
 
         word_weights = {vocabulary[word]: weight for word, weight in zip(chosen, weights[1 + len(earlier) :]) if weight}
@@ -76,37 +83,33 @@ def fit_chain(
     return chain
 
 
-def _telling_words(present: np.ndarray, totals: np.ndarray, limit: int) -> dict[int, float]:
-    """The words whose counts per class depart most, and significantly, from the classes' ``totals``.
-
-    Each has a doubt, which is 1 if the luckiest of this many unrelated words would do as well.
-    """
+def _association(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The likelihood-ratio statistic of each feature, from its counts per class and the classes' ``totals``."""
     observed = np.stack([present, totals - present], axis=1)
     expected = observed.sum(axis=2, keepdims=True) * totals / max(totals.sum(), 1)
-    statistic = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(1, 2))
-    best = np.argsort(-statistic, kind="stable")[:limit]
-    luckiest = 2 * np.log(len(present) + 1)
-    return {word: (luckiest / statistic[word]) ** 2 for word in best[statistic[best] > _SIGNIFICANT].tolist()}
+    return 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(1, 2))
 
 
-def _lasso_logistic(features: list[tuple], truth: np.ndarray, used: np.ndarray) -> tuple[list[float], np.ndarray]:
+def _lasso_logistic(
+    features: list[tuple], penalties: list[float], truth: np.ndarray, used: np.ndarray
+) -> tuple[list[float], np.ndarray]:
     """Fit on the ``used`` examples by coordinate descent. Returns the weights, intercept first, and all predictions.
 
-    A feature is the examples that have it, its values there and its penalty.
+    A feature is the examples that have it and its values there.
     """
-    features = [(slice(None), 1.0, 0.0), *features]
+    features, penalties = [(slice(None), 1.0), *features], [0.0, *penalties]
     prior = float(np.log(((truth & used).sum() + 0.01) / ((~truth & used).sum() + 1)))
     weights, margins = [prior] + [0.0] * (len(features) - 1), np.full(len(truth), prior)
     steps = [0.0] * len(features)
     for sweep in range(_SWEEPS):
-        for number, (rows, values, penalty) in enumerate(features):
+        for number, (rows, values) in enumerate(features):
             # Most weights settle early, so those get another look only now and then.
             if abs(steps[number]) < _SETTLED and sweep % 5:
                 continue
             chance, reach = _sigmoid(margins[rows]), used[rows] * values
             curvature = float(((chance - chance * chance) * values * reach).sum()) + _RIDGE
             pull = weights[number] * curvature - float(((chance - truth[rows]) * reach).sum())
-            shrunk = copysign(max(abs(pull) - penalty, 0), pull) / curvature
+            shrunk = copysign(max(abs(pull) - penalties[number], 0), pull) / curvature
             steps[number] = step = min(max(shrunk - weights[number], -_LONGEST_STEP), _LONGEST_STEP)
             if step:
                 weights[number] += step
