@@ -5,6 +5,8 @@ last return documents again: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_
 through, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return stored(STAGES[-1][1](spark, docs, sf_dir), "training-sequences")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.corpus).write.parquet(arguments.output)
