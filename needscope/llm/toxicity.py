@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +44,21 @@ def train(
     """
     spark, highest = docs.sparkSession, F.array(*(F.max(F.col(name).cast("int")) for name in categories))
     labelled = labels.groupBy("doc_id").agg(highest.alias("truth")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).collect()
+    # Thinned first, so that thousands of tasks do not each send in a whole sample's worth of candidates.
+    lot, one_in = F.xxhash64("doc_id"), max(labelled.count() // (2 * max_examples), 1)
+    sample = labelled.where(lot % one_in == 0).orderBy(lot, "doc_id").limit(max_examples).collect()
     numbers = small_frame(spark, list(enumerate(row.doc_id for row in sample)), "example int, doc_id long")
 
     def worded(rows: Rows) -> Rows:
         return ((example, fold, list(words_of(text))) for example, fold, text in rows)
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(numbers), "doc_id")
+    chosen = chosen.groupBy("example").agg(F.min("text").alias("text"))
     chosen = chosen.select("example", F.pmod(F.hash("text"), F.lit(folds)).alias("fold"), "text")
     with Scratch(spark, "toxicity") as scratch:
         examples = scratch.table(map_rows(chosen, worded, "example int, fold int, words array<string>"))
-        rows_with, in_fold = _postings(examples, max_vocabulary)
+        rows_with = _postings(examples, max_vocabulary)
+        in_fold = examples.select("example", "fold").toArrow().sort_by("example")["fold"].to_numpy()
 
     truth = np.array([row.truth for row in sample], float).reshape(-1, len(categories)).clip(0, 1)
     return fit_chain(rows_with, dict(zip(categories, truth.T)), in_fold, penalty, max_model_words)
@@ -93,20 +98,12 @@ def words_of(text: str | None) -> set[str]:
     return words | {word[:_STEM] + "-" for word in words if len(word) > _STEM}
 
 
-def _postings(examples: DataFrame, max_vocabulary: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The examples that hold each of the commonest words, and the fold of each example."""
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").limit(max_vocabulary).collect()]
-    numbers = {word: number for number, word in enumerate(vocabulary)}
-
-    def numbered(rows: Rows) -> Rows:
-        for example, fold, words in rows:
-            yield example, fold, np.sort(np.fromiter(map(numbers.get, numbers.keys() & words), np.int32)).tobytes()
-
-    encoded = map_rows(examples, numbered, "example int, fold int, words binary")
-    once = encoded.groupBy("example").agg(F.min(F.struct("fold", "words")).alias("first"))
-    rows = sorted(once.select("example", "first.*").collect())
-    words = np.frombuffer(b"".join(row.words for row in rows), np.int32)
-    holders = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row.words) // words.itemsize for row in rows])
-    columns = np.split(holders[np.argsort(words, kind="stable")], np.cumsum(np.bincount(words)))
-    return dict(zip(vocabulary, columns)), np.array([row.fold for row in rows], int)
+def _postings(examples: DataFrame, max_vocabulary: int) -> dict[str, np.ndarray]:
+    """The examples that hold each of the commonest words."""
+    uses = examples.select("example", F.explode("words").alias("word"))
+    counts = uses.groupBy("word").count().where("count > 1")
+    vocabulary = counts.orderBy(F.desc("count"), "word").limit(max_vocabulary)
+    holders = F.sort_array(F.collect_list("example")).alias("holders")
+    postings = uses.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("word").agg(holders).toArrow()
+    found = zip(postings["word"].to_pylist(), (rows.values.to_numpy() for rows in postings["holders"]))
+    return dict(sorted(found, key=itemgetter(0)))
