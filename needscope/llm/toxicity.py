@@ -1,7 +1,9 @@
 """Toxicity filtering: a classifier chain fitted on a bounded sample of labelled rows scores every whole text."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -36,7 +38,7 @@ def train(
     """Fit a chain over ``categories``, in that order. They are 0/1 columns of ``labels``, keyed by ``doc_id``.
 
     The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their ids, and the
-    ``max_vocabulary`` words that most of them hold; these two bound what is collected. Equal texts share a fold.
+    ``max_vocabulary`` words that most of them hold; these two bound its memory. Equal texts share a fold.
 
     A null label leaves a document out of that category only. Of repeated labels the highest counts, and a
     repeated document counts once. Labels without a document are ignored. A category without examples of both
@@ -48,6 +50,7 @@ def train(
     lot, one_in = F.xxhash64("doc_id"), max(labelled.count() // (2 * max_examples), 1)
     sample = labelled.where(lot % one_in == 0).orderBy(lot, "doc_id").limit(max_examples).collect()
     numbers = small_frame(spark, list(enumerate(row.doc_id for row in sample)), "example int, doc_id long")
+    truth = np.array([row.truth for row in sample], float).reshape(-1, len(categories)).clip(0, 1)
 
     def worded(rows: Rows) -> Rows:
         return ((example, fold, list(words_of(text))) for example, fold, text in rows)
@@ -57,11 +60,10 @@ def train(
     chosen = chosen.select("example", F.pmod(F.hash("text"), F.lit(folds)).alias("fold"), "text")
     with Scratch(spark, "toxicity") as scratch:
         examples = scratch.table(map_rows(chosen, worded, "example int, fold int, words array<string>"))
-        rows_with = _postings(examples, max_vocabulary)
-        in_fold = examples.select("example", "fold").toArrow().sort_by("example")["fold"].to_numpy()
-
-    truth = np.array([row.truth for row in sample], float).reshape(-1, len(categories)).clip(0, 1)
-    return fit_chain(rows_with, dict(zip(categories, truth.T)), in_fold, penalty, max_model_words)
+        in_fold = np.array([fold for _, fold in sorted(examples.select("example", "fold").collect())], int)
+        known = dict(zip(categories, truth.T))
+        fit = partial(fit_chain, labels=known, folds=in_fold, penalty=penalty, max_words=max_model_words)
+        return _fitted_in_a_task(_postings(examples, max_vocabulary), fit)
 
 
 def assessment(chain: Sequence[Link], text: Column | str) -> Column:
@@ -98,12 +100,22 @@ def words_of(text: str | None) -> set[str]:
     return words | {word[:_STEM] + "-" for word in words if len(word) > _STEM}
 
 
-def _postings(examples: DataFrame, max_vocabulary: int) -> dict[str, np.ndarray]:
+def _postings(examples: DataFrame, max_vocabulary: int) -> DataFrame:
     """The examples that hold each of the commonest words."""
     uses = examples.select("example", F.explode("words").alias("word"))
     counts = uses.groupBy("word").count().where("count > 1")
     vocabulary = counts.orderBy(F.desc("count"), "word").limit(max_vocabulary)
     holders = F.sort_array(F.collect_list("example")).alias("holders")
-    postings = uses.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("word").agg(holders).toArrow()
-    found = zip(postings["word"].to_pylist(), (rows.values.to_numpy() for rows in postings["holders"]))
-    return dict(sorted(found, key=itemgetter(0)))
+    return uses.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("word").agg(holders)
+
+
+def _fitted_in_a_task(postings: DataFrame, fit: Callable[[dict[str, np.ndarray]], list[Link]]) -> list[Link]:
+    """Run ``fit`` on an executor, so that only the model comes back. Without postings Spark may start no task."""
+
+    def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(word.as_py(), rows.values.to_numpy()) for batch in batches for word, rows in zip(*batch.columns)]
+        chain = fit(dict(sorted(found, key=itemgetter(0))))
+        yield pa.record_batch({"link": [json.dumps(vars(link)) for link in chain]})
+
+    links = postings.repartition(1).mapInArrow(fitted, "link string").collect()
+    return [Link(**json.loads(row.link)) for row in links] or fit({})
