@@ -1,24 +1,26 @@
 """Token ids of whole documents, by a Hugging Face tokenizer file, cut into pieces that fit a sequence."""
 
+from collections.abc import Sequence
 from functools import partial
-from itertools import chain, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from needscope.llm.tasks import Rows, bundles, map_rows, utf8
+from needscope.llm.tasks import Rows, bundles, map_rows
 from needscope.sources.files import Files
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_AT_ONCE = 512 * 1024
+_TEXT_AT_ONCE = 1024 * 1024
 _WORDS_AT_ONCE = 200
-_REMEMBERED_WORDS = 800_000
-_SEPARATOR = b" ~ "
-_PROBE = " It's 12  o'clock,\tÉva!\r\n\x0b\x0ć ok ".encode()
+_REMEMBERED_WORDS = 400_000
+_SEPARATOR = " ~ "
+_PROBE = " It's 12  o'clock,\tÉva!\r\n\x0b\x0ć ok "
 
 
 def token_pieces(
@@ -39,7 +41,7 @@ def token_pieces(
     if by_word and Encoder(specification, True).encode([_PROBE]) != Encoder(specification, False).encode([_PROBE]):
         raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied word by word")
     shared = docs.sparkSession.sparkContext.broadcast({"arguments": (specification, by_word)})
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("data"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")))
     cut = partial(_pieces, shared=shared, end_id=end_id, max_length=max_length)
     return map_rows(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -51,34 +53,43 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(specification)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[bytes, bytes] | None = {} if by_word else None
+        self._words: dict[str, bytes] | None = {} if by_word else None
         self._separator = self._encoded(_SEPARATOR)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of each text."""
         if self._words is None:
             return list(map(self._encoded, texts))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = split.flatten().dictionary_encode()
+        ids = pa.array(self._remembered(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"").to_pylist()
+
+    def _remembered(self, words: list[str]) -> list[bytes]:
         if len(self._words) > _REMEMBERED_WORDS:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            self._words = dict(islice(self._words.items(), _REMEMBERED_WORDS // 2))
-        split = [text.split() for text in texts]
-        unseen = list(set(chain.from_iterable(split)).difference(self._words))
+            # Frequent words were met early, so the newest are the ones to forget.
+            while len(self._words) > 0.9 * _REMEMBERED_WORDS:
+                self._words.popitem()
+        found = list(map(self._words.get, words))
+        unseen = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(unseen), _WORDS_AT_ONCE):
-            words = unseen[start : start + _WORDS_AT_ONCE]
-            self._words.update(zip(words, self._encoded_together(words), strict=True))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+            places = unseen[start : start + _WORDS_AT_ONCE]
+            for place, ids in zip(places, self._encoded_together([words[place] for place in places]), strict=True):
+                found[place] = self._words[words[place]] = ids
+        return found
 
-    def _encoded(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
+    def _encoded(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encoded_together(self, words: list[bytes]) -> list[bytes]:
+    def _encoded_together(self, words: list[str]) -> list[bytes]:
         """Encode many words in one call, which costs far less, unless one of them has the separator's id."""
         if len(self._separator) == ID_TYPE.itemsize:
             packed = self._encoded(_SEPARATOR.join(words))
             cuts = np.flatnonzero(np.frombuffer(packed, ID_TYPE) == np.frombuffer(self._separator, ID_TYPE))
             if len(cuts) == len(words) - 1:
-                bounds = [-ID_TYPE.itemsize, *(cuts * ID_TYPE.itemsize).tolist(), len(packed)]
-                return [packed[before + ID_TYPE.itemsize : after] for before, after in pairwise(bounds)]
+                ends = [*(cuts * ID_TYPE.itemsize).tolist(), len(packed)]
+                return [packed[start:end] for start, end in zip([0, *((cuts + 1) * ID_TYPE.itemsize).tolist()], ends)]
         return list(map(self._encoded, words))
 
 

@@ -55,7 +55,7 @@ def plain_best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(text):
-    assert encoder(True).encode([text.encode()]) == encoder(False).encode([text.encode()])
+    assert encoder(True).encode([text]) == encoder(False).encode([text])
 
 
 @settings(deadline=None, max_examples=300)
