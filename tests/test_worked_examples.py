@@ -164,7 +164,7 @@ def test_a_registry_with_its_own_labels_gives_the_same_figures(spark, registry):
         return [tuple(renamed.get(value, value) for value in row) for row in rows]
 
     tables = {name: DIMENSION_ROWS[name] for name in ("dim_tier", "dim_area")}
-    unnamed = {"municipality_sk": 2, "department": "NORTH", "municipality": "Pending code"}
+    unnamed = (2, "M2", "M", "NORTH", "Pending code", None, None, None)
     tables["dim_municipality"] = [DIMENSION_ROWS["dim_municipality"][0], unnamed]
     facts = [
         fact(n, *FLAGS[: n % 5], tier_sk=1 + n % 4, area_sk=1 + n % 3, municipality_sk=1 + n % 2) for n in range(30)
