@@ -12,7 +12,7 @@ already connected. No list of a bucket's pairs is ever made:
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,10 @@ BLOCK_SHINGLES = 200_000
 
 # What a document counts for in a block besides its shingles, so that blocks of tiny texts stay small too.
 _DOCUMENT_LOAD = 100
+
+# The two large shuffles, of all keys and of all texts, go in passes so that only one pass is on disk at a time.
+_PASSES = 2
+
 _SIGNATURES_AT_ONCE = 512
 _TILE = ["key", "left", "right"]
 _MEMBER = ["doc_id", "root", "is_left", "signature"]
@@ -55,9 +59,9 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         signed = scratch.table(_first_per("doc_id", _signed(texts, scheme)))
         sets = scratch.table(_first_per("digest", signed.where(F.col("n_shingles") > 0)))
-        members = _bucket_members(sets, scheme, scratch)
-        candidates = sets.join(members.select("doc_id").distinct(), "doc_id").join(texts, ["doc_id", "version"])
-        candidates = scratch.table(candidates.dropDuplicates(["doc_id", "version"]).drop("digest", "version"))
+        members = reduce(DataFrame.union, (_bucket_members(sets, scheme, n, scratch) for n in range(_PASSES)))
+        involved = sets.join(members.select("doc_id").distinct(), "doc_id")
+        candidates = reduce(DataFrame.union, (scratch.table(_with_texts(involved, texts, n)) for n in range(_PASSES)))
 
         roots = smallest_reachable(_leader_links(members, candidates, scheme), scratch)
         tiles = _tiles(members, _with_roots(candidates.drop("data"), roots), block_shingles, scratch)
@@ -95,8 +99,14 @@ def _with_roots(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _bucket_members(sets: DataFrame, scheme: SignatureScheme, scratch: Scratch) -> DataFrame:
-    """The documents under each ``key`` that several share, with the smallest as ``leader``.
+def _with_texts(sets: DataFrame, texts: DataFrame, pass_number: int) -> DataFrame:
+    """The sets of one pass, each with the text that it was made from."""
+    is_due, version = F.pmod(F.xxhash64("doc_id"), F.lit(_PASSES)) == pass_number, ["doc_id", "version"]
+    return sets.where(is_due).join(texts.where(is_due), version).dropDuplicates(version).drop("digest", "version")
+
+
+def _bucket_members(sets: DataFrame, scheme: SignatureScheme, pass_number: int, scratch: Scratch) -> DataFrame:
+    """The documents under each ``key`` of one pass that several share, with the smallest as ``leader``.
 
     Of buckets with the same members, only that of the lowest key is needed.
     """
@@ -104,7 +114,7 @@ def _bucket_members(sets: DataFrame, scheme: SignatureScheme, scratch: Scratch)
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bundles(rows_of(batches), lambda _: 1, _SIGNATURES_AT_ONCE):
             doc_ids, signatures = zip(*rows)
-            keys = scheme.keys(scheme.matrix(signatures))
+            keys = scheme.keys(scheme.matrix(signatures))[:, pass_number::_PASSES]
             yield pa.record_batch({"key": keys.ravel(), "doc_id": np.repeat(doc_ids, keys.shape[1])})
 
     # The keys are many times larger than the files of signatures, whose splits would make too few tasks.
@@ -157,7 +167,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, block_shingles: int, scrat
 
     lot, n_open, n_settled, block = F.xxhash64("doc_id"), F.col("open"), F.col("settled"), F.col("block")
     is_settled = F.col("root") == F.col("largest")
-    placed = mixed.withColumn("block", F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open)))
+    own_block = F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    placed = mixed.withColumn("block", own_block)
     partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         "key",
