@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from operator import itemgetter
@@ -23,6 +24,7 @@ MAX_MODEL_WORDS = 1_000
 
 _WORD = re.compile(r"\w{1,40}|[^\w\s]{2,4}")
 _STEM = 5
+_RECURS_WITHIN = 200
 
 
 def train(
@@ -95,9 +97,14 @@ def words_of(text: str | None) -> set[str]:
     """The distinct lower-cased words and runs of symbols of a text. Overlong ones count piece by piece.
 
     Each longer word also gives its stem, as in ``idiot-``, so that one inflection teaches the model the others.
+    A stem that recurs, on average within 200 words, gives ``idiot+`` too. That tells a text which dwells on a
+    term from a long one that mentions it in passing.
     """
-    words = set(_WORD.findall((text or "").lower()))
-    return words | {word[:_STEM] + "-" for word in words if len(word) > _STEM}
+    found = _WORD.findall((text or "").lower())
+    words, stems = set(found), Counter(word[:_STEM] for word in found)
+    often = max(2, len(found) / _RECURS_WITHIN)
+    recurring = {stem + "+" for stem, uses in stems.items() if uses >= often}
+    return words | recurring | {word[:_STEM] + "-" for word in words if len(word) > _STEM}
 
 
 def _postings(examples: DataFrame, max_vocabulary: int) -> DataFrame:

@@ -36,6 +36,19 @@ def test_held_out_documents_get_every_category_right_and_odd_rows_pass(spark):
     assert list(map(tuple, kept.collect())) == [(*row, "mine") for row in odd[:4]]
 
 
+def test_a_passing_mention_is_told_from_a_tirade(spark):
+    generator, rows, labels = random.Random(1), [], []
+    kinds = [(1, 150, 3), (0, 150, 1), (0, 900, 3), (0, 150, 0), (1, 900, 12)]
+    for doc_id in range(500):
+        toxic, length, uses = kinds[doc_id % len(kinds)]
+        rows.append((doc_id, " ".join([prose(generator, length), *INSULTS[:1] * uses])))
+        labels.append((doc_id, toxic))
+    docs = documents(spark, rows)
+    chain = toxicity.train(docs, small_frame(spark, labels[:400], "doc_id long, toxic int"), ["toxic"])
+    kept = toxicity.drop_flagged(docs.where("doc_id >= 400"), chain, "toxic")
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, toxic in labels[400:] if not toxic]
+
+
 def test_a_later_link_is_not_told_what_an_earlier_one_merely_memorised():
     # Each word marks ten examples of a single fold, so it predicts nothing about any other fold.
     truth = np.repeat(np.random.default_rng(0).integers(0, 2, 80), 10).astype(float)
