@@ -16,13 +16,13 @@ from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from needscope.llm.components import smallest_reachable
 from needscope.llm.scratch import Scratch, stored
 from needscope.llm.signatures import SignatureScheme
-from needscope.llm.tasks import Groups, Rows, bundles, map_groups, map_rows, rows_of, utf8
+from needscope.llm.tasks import Groups, Rows, bundles, map_groups, map_rows, rows_of, utf8, whole_row
 from needscope.runtime import shuffle_partitions
 
 BLOCK_SHINGLES = 200_000
@@ -75,9 +75,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: SignatureScheme | None = None) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group, one per id. Rows without an id are left out."""
+    """The rows of ``docs`` with the smallest id of each group. Rows without an id are left out.
+
+    Of rows with one id, a single one stays, and it has the text by which that id was grouped.
+    """
     kept = near_duplicate_groups(docs, scheme).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_row(docs).alias("document"))
+    by_version = Window.partitionBy("doc_id").orderBy(F.xxhash64(utf8("document.text")))
+    numbered = rows.join(kept, "doc_id", "left_semi").withColumn("copy", F.row_number().over(by_version))
+    return numbered.where(F.col("copy") == 1).select("document.*")
 
 
 def _signed(texts: DataFrame, scheme: SignatureScheme) -> DataFrame:

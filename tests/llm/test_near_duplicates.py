@@ -85,6 +85,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(map(tuple, kept.collect())) == [("mine", *row, 0) for row in (rows[0], rows[3], rows[4])]
 
 
+def test_the_text_kept_for_a_repeated_id_does_not_depend_on_row_order(spark):
+    rows = [(1, "one text"), (1, "another text"), (2, "one text"), (3, "another text")]
+    forward, backward = (drop_near_duplicates(documents(spark, each).coalesce(1)) for each in (rows, rows[::-1]))
+    assert sorted(forward.collect()) == sorted(backward.collect())
+    assert sorted(row.text for row in forward.collect()) == ["another text", "one text"]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
