@@ -3,8 +3,11 @@
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,10 @@ _ENTRIES = """
     http_header string, payload binary, payload_bytes long, payload_digest string
 """
 
+# By file name ending, the bytes at which an archive is cut into chunks. Gzipped data has its pair every 64 KiB or so.
+_CHUNK_ENDS = {"gz": "\r\n", "warc": "\r\n\r\n"}
+_PASS_THROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+
 
 def write_archives(
     pages: DataFrame,
@@ -75,10 +82,26 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = MAX_ME
     and ``payload``. ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are computed from what was read; a
     revisit gives those that it states for the payload it stands for.
 
-    A task holds one archive at a time, so size executors for the largest; Spark refuses files above 2 GB.
+    An archive named ``*.gz`` or ``*.warc`` streams through one task and may have any size; its positions do not
+    count a leading byte-order mark. A file with another name is read whole. Empty files give no rows.
     """
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_rows(archives, partial(_entries, max_member_bytes=max_member_bytes), _ENTRIES)
+    return map_rows(_chunks(spark, path), partial(_entries, max_member_bytes=max_member_bytes), _ENTRIES)
+
+
+def _chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a file's path, its size and the next of its bytes. The last chunk may run on beyond that size.
+
+    Under Hadoop's pass-through codec, the text source neither inflates a file nor divides it among tasks.
+    """
+    about, ending = ["_metadata.file_path", "_metadata.file_size"], F.substring_index("_metadata.file_name", ".", -1)
+    chunks = spark.read.format("binaryFile").load(path).where(~ending.isin(*_CHUNK_ENDS)).select(*about, "content")
+    # Shaded builds of Hadoop rename this setting.
+    extension_setting = getattr(spark._jvm, _PASS_THROUGH).OPT_EXTENSION
+    for extension, chunk_end in _CHUNK_ENDS.items():
+        reader = spark.read.option("io.compression.codecs", _PASS_THROUGH).option(extension_setting, f".{extension}")
+        lines = reader.text(path, lineSep=chunk_end).where(ending == extension)
+        chunks = chunks.union(lines.select(*about, F.concat("value", F.lit(chunk_end)).cast("binary")))
+    return chunks
 
 
 def _members(rows: Rows, date: str) -> Rows:
@@ -111,9 +134,17 @@ def _members(rows: Rows, date: str) -> Rows:
         yield (member[:-1],)
 
 
-def _entries(archives: Rows, max_member_bytes: int) -> Rows:
-    for path, content in archives:
-        for item in salvage(content, max_member_bytes):
+def _content(chunks: Rows) -> Iterator[bytes]:
+    """The chunks of one file, up to its size."""
+    position = 0
+    for _, size, chunk in chunks:
+        yield chunk[: size - position]
+        position += len(chunk)
+
+
+def _entries(chunks: Rows, max_member_bytes: int) -> Rows:
+    for path, own_chunks in groupby(chunks, itemgetter(0)):
+        for item in salvage(_content(own_chunks), max_member_bytes):
             if isinstance(item, Gap):
                 yield path, item.start, item.end, item.reason, *[None] * 6
                 continue

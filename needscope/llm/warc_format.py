@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 MAX_MEMBER_BYTES = 1024**3
@@ -16,7 +16,8 @@ _RESTART = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w-]+):(.*)", re.DOTALL)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _MAX_HEADER_BYTES = 16 * 1024 * 1024
-_INFLATE_STEP = 8 * 1024
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
+_STEP = 8 * 1024
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,25 @@ class _Damage(Exception):
         self.inflated = inflated
 
 
+class _Reader:
+    """Bytes by their position in a stream of chunks. Only those read and not yet released are held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self._first = iter(chunks), bytearray(), 0
+
+    def read(self, start: int, size: int) -> bytes:
+        """``size`` bytes from ``start``, or fewer where the stream ends."""
+        end = start + size - self._first
+        while len(self._held) < end and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return bytes(self._held[start - self._first : end])
+
+    def release(self, position: int) -> None:
+        """Forget the bytes before ``position``."""
+        del self._held[: position - self._first]
+        self._first = position
+
+
 def sha1_label(data: bytes) -> str:
     """The digest of ``data`` as WARC headers give it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -58,28 +78,33 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([f"WARC/1.1\r\n{lines}\r\n".encode(), block, _BLANK_LINE])
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
+def salvage(data: bytes | Iterable[bytes], max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
     """Every sound record of an archive, plain or gzipped, and the gaps between them.
 
+    The archive may come in chunks of any size, and only the record at hand is then held in memory.
+
     After a failed check, reading resumes at the next gzip member or version line that passes all checks.
     Of a broken member, records with a matching block digest are still recovered. A member that inflates beyond
-    ``max_member_bytes`` counts as broken there. Damage to a record that embeds an archive can expose the
-    embedded records, which then look like any others.
+    ``max_member_bytes`` counts as broken there, as does a plain record of that length. Damage to a record that
+    embeds an archive can expose the embedded records, which then look like any others.
     """
+    return _salvaged(_Reader([data] if isinstance(data, bytes) else data), max_member_bytes, has_members=True)
+
+
+def _salvaged(reader: _Reader, limit: int, has_members: bool = False) -> Iterator[Record | Gap]:
     position, gap = 0, None
-    while position < len(data):
+    while magic := reader.read(position, len(_GZIP_MAGIC)):
         try:
-            if max_member_bytes and data.startswith(_GZIP_MAGIC, position):
-                inflated, end = _member_at(data, position, max_member_bytes)
-                found = (replace(item, start=position, end=end) for item in salvage(inflated, 0))
+            if has_members and magic == _GZIP_MAGIC:
+                inflated, end = _member_at(reader, position, limit)
+                found = (replace(item, start=position, end=end) for item in _salvaged(_Reader([inflated]), limit))
             else:
-                record = _record_at(data, position)
+                record = _record_at(reader, position, limit)
                 found, end = [record], record.end
         except _Damage as damage:
-            restart = _RESTART.search(data, position + 1)
-            end = restart.start() if restart else len(data)
+            end = _skip_to_restart(reader, position + 1)
             gap = replace(gap or Gap(position, end, str(damage)), end=end)
-            for item in salvage(damage.inflated, 0):
+            for item in _salvaged(_Reader([damage.inflated]), limit):
                 if isinstance(item, Record) and _digest_matches(item.headers, item.block):
                     yield replace(item, start=position, end=end)
         else:
@@ -88,16 +113,29 @@ def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[R
             gap = None
             yield from found
         position = end
+        reader.release(position)
     if gap:
         yield gap
 
 
-def _member_at(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
+def _skip_to_restart(reader: _Reader, position: int) -> int:
+    """Where the next member or version line begins, or else the archive ends."""
+    while True:
+        ahead = reader.read(position, _STEP + _VERSION_BYTES)
+        if restart := _RESTART.search(ahead):
+            return position + restart.start()
+        if len(ahead) <= _STEP:
+            return position + len(ahead)
+        position += _STEP
+        reader.release(position)
+
+
+def _member_at(reader: _Reader, start: int, limit: int) -> tuple[bytes, int]:
     inflater, inflated, position = zlib.decompressobj(wbits=31), bytearray(), start
     while not inflater.eof:
-        if position == len(data) or len(inflated) > limit:
+        step = reader.read(position, _STEP)
+        if not step or len(inflated) > limit:
             raise _Damage("oversized member" if len(inflated) > limit else "truncated member", bytes(inflated))
-        step = data[position : position + _INFLATE_STEP]
         position += len(step)
         try:
             inflated += inflater.decompress(step)
@@ -106,29 +144,38 @@ def _member_at(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
     return bytes(inflated), position - len(inflater.unused_data)
 
 
-def _record_at(data: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _record_at(reader: _Reader, start: int, limit: int) -> Record:
+    headers, block_start = _headers_at(reader, start)
+    if not re.fullmatch(r"[0-9]{1,18}", headers["content-length"]):
+        raise _Damage("malformed length")
+    if (length := int(headers["content-length"])) > limit:
+        raise _Damage("oversized record")
+    if reader.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("wrong length")
+    block = reader.read(block_start, length)
+    if _digest_matches(headers, block) is False:
+        raise _Damage("wrong block digest")
+    return Record(start, block_start + length + len(_BLANK_LINE), headers, block)
+
+
+def _headers_at(reader: _Reader, start: int) -> tuple[dict[str, str], int]:
+    """A record's fields by lower-cased name, and where its block begins."""
+    size = _STEP
+    if not _VERSION_LINE.match(ahead := reader.read(start, size)):
         raise _Damage("no version line")
-    if (header_end := data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)) < 0:
-        raise _Damage("unterminated header")
-    unfolded = re.sub(r"\r\n[ \t]+", " ", data[version.end() : header_end].decode(errors="replace"))
+    while (end := ahead.find(_BLANK_LINE)) < 0:
+        if len(ahead) < size or size >= _MAX_HEADER_BYTES:
+            raise _Damage("unterminated header")
+        size *= 2
+        ahead = reader.read(start, size)
+    unfolded = re.sub(r"\r\n[ \t]+", " ", ahead[_VERSION_BYTES:end].decode(errors="replace"))
     fields = [_FIELD.fullmatch(line) for line in unfolded.split("\r\n")]
     if not all(fields):
         raise _Damage("malformed header")
     names = [field[1].lower() for field in fields]
     if any(names.count(name) != 1 for name in _REQUIRED_FIELDS):
         raise _Damage("missing or repeated field")
-    headers = dict(zip(names, (field[2].strip(" \t") for field in fields)))
-    if not re.fullmatch(r"[0-9]{1,18}", headers["content-length"]):
-        raise _Damage("malformed length")
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(headers["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damage("wrong length")
-    block = data[block_start:block_end]
-    if _digest_matches(headers, block) is False:
-        raise _Damage("wrong block digest")
-    return Record(start, block_end + len(_BLANK_LINE), headers, block)
+    return dict(zip(names, (field[2].strip(" \t") for field in fields))), start + end + len(_BLANK_LINE)
 
 
 def _digest_matches(headers: Mapping[str, str], block: bytes) -> bool | None:

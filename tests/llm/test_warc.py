@@ -2,6 +2,8 @@
 
 import gzip
 import random
+import tracemalloc
+from itertools import chain, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from needscope.llm.warc import read_archives, write_archives
 from needscope.llm.warc_format import Gap, Record, record_bytes, salvage
-from needscope.runtime import small_frame
+from needscope.runtime import session_settings, small_frame
 from tests.llm.corpora import prose
 
 PAGES = "page_id long, url string, html string"
@@ -22,7 +24,7 @@ RECORDS = [
 MEMBERS = list(map(gzip.compress, RECORDS))
 
 
-def salvaged(data: bytes, **options) -> tuple[list[bytes], list[Gap]]:
+def salvaged(data, **options) -> tuple[list[bytes], list[Gap]]:
     found = list(salvage(data, **options))
     return [item.block for item in found if isinstance(item, Record)], [item for item in found if isinstance(item, Gap)]
 
@@ -65,6 +67,30 @@ def test_a_cut_or_oversized_member_gives_up_its_verified_records():
     assert salvaged(bomb + MEMBERS[1], max_member_bytes=10_000) == (BLOCKS[:2], [Gap(0, len(bomb), "oversized member")])
 
 
+def test_a_plain_record_beyond_the_limit_is_quarantined():
+    large = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:9>", "WARC-Date": "2020"}, bytes(9000))
+    expected = (BLOCKS[:1], [Gap(0, len(large), "oversized record")])
+    assert salvaged(large + RECORDS[0], max_member_bytes=8999) == expected
+
+
+@settings(deadline=None)
+@given(st.sampled_from([RECORDS, MEMBERS]), st.integers(8170, 8220), st.integers(1, 9000))
+def test_reading_resumes_after_a_long_gap_wherever_chunks_end(parts, junk, size):
+    data = b"".join([parts[0], bytes(junk), *parts[1:]])
+    chunks = (data[start : start + size] for start in range(0, len(data), size))
+    assert salvaged(chunks) == (BLOCKS, [Gap(len(parts[0]), len(parts[0]) + junk, "no version line")])
+
+
+def test_memory_does_not_grow_with_an_archive_or_its_gaps():
+    chunks = chain(repeat(RECORDS[0], 3000), repeat(bytes(10_000), 3000), repeat(MEMBERS[0], 3000))
+    tracemalloc.start()
+    records = sum(isinstance(item, Record) for item in salvage(chunks))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert records == 6000
+    assert peak < 500_000
+
+
 def test_pages_come_back_and_copies_revisit_the_smallest_id(spark, tmp_path):
     huge = "é" * 9_000_000
     rows = [(7, "http://a.test/ x\r\nWARC-Type: y", "copy"), (3, None, "copy"), *[(9, "", "copy")] * 2]
@@ -101,6 +127,20 @@ def test_gaps_are_logged_as_rows_beside_the_recovered_records(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_archives_larger_than_a_split_reach_the_reader_byte_for_byte(spark, tmp_path):
+    noise = random.Random(0).randbytes(300_000) + b"\r\r\n\r\n\r\r\n\r\n\r\n" * 9000
+    plain, zipped = b"".join([*RECORDS, noise, *RECORDS]), b"".join([*MEMBERS, noise, *MEMBERS])
+    archives = {"a.warc": plain, "b.warc": plain[:-2], "c.warc.gz": zipped, "d.warc.gz": zipped + b"\r\n"}
+    archives |= {"e.warc.gz": zipped + b"\r", "f.warc.gz.open": zipped, "g.warc": b""}
+    expected = []
+    for name, data in archives.items():
+        (tmp_path / name).write_bytes(data)
+        expected += [(name, item.start, item.end, getattr(item, "block", None)) for item in salvage(data)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        found = read_archives(spark, str(tmp_path)).collect()
+    assert sorted((row.archive.rpartition("/")[2], row.start, row.end, row.payload) for row in found) == expected
+
+
 def test_no_pages_give_no_records(spark, output_dir):
     write_archives(small_frame(spark, [], PAGES), output_dir)
     assert read_archives(spark, output_dir).collect() == []
