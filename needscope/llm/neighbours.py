@@ -16,15 +16,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from needscope.llm.projection_forest import Forest
+from needscope.llm.projection_forest import Forest, inner_products
 from needscope.llm.scratch import stored
 from needscope.llm.tasks import Groups, Rows, map_groups, map_rows
 
 SHARD_SIZE = 8192
 QUERY_BLOCK = 2048
 TREES = 64
-LEAF_SIZE = 128
-LEAVES = 96
+LEAF_SIZE = 64
+DOUBT = 0.1
 
 # Within a shard, squared norms differ by at most this factor.
 _NORM_BAND = 1.5
@@ -55,12 +55,17 @@ def build_index(
     return stored(map_groups(shards, ["dimension", "band", "part"], grown, _SHARDS), "forests")
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, leaves: int = LEAVES, block: int = QUERY_BLOCK) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int, doubt: float | None = DOUBT, block: int = QUERY_BLOCK
+) -> DataFrame:
     """Each query's ``k`` nearest candidates as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    The candidates are those of ``leaves`` leaves in every shard, without the query's own id; more leaves
-    raise recall. ``score`` is the exact inner product in double precision, and ties go to the smaller
-    ``vec_id``. An empty index or no usable query gives no rows.
+    In every shard, a query reads leaves until at most the share ``doubt`` of its best candidates was met only
+    once. Clustered vectors thus need few leaves and diffuse ones many, at about the same recall. Less doubt
+    raises recall, and with None every vector is scored.
+
+    A query never finds its own id. ``score`` is the exact inner product in double precision, and ties go to the
+    smaller ``vec_id``. An empty index or no usable query gives no rows.
     """
 
     def packed(groups: Groups) -> Rows:
@@ -77,17 +82,17 @@ def search(index: DataFrame, queries: DataFrame, k: int, leaves: int = LEAVES, b
     blocks = _in_lanes(blocks, "ids", block_lanes, shard_lanes).toDF(*blocks.columns, "block_lane", "shard_lane")
     visits = shards.join(blocks.hint("merge"), lanes).drop("shard_lane", "block_lane")
 
-    best = map_rows(visits, partial(_visit, k=k, leaves=leaves), _BEST)
+    best = map_rows(visits, partial(_visit, k=k, doubt=doubt), _BEST)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = best.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
-def recall(index: DataFrame, queries: DataFrame, k: int, leaves: int = LEAVES) -> float | None:
+def recall(index: DataFrame, queries: DataFrame, k: int, doubt: float = DOUBT) -> float | None:
     """The share of the true ``k`` nearest that ``search`` finds, against scoring every vector; None without any."""
-    found = search(index, queries, k, leaves).select("query_id", "vec_id", F.lit(1).alias("hit"))
-    compared = search(index, queries, k, leaves=0).join(found, ["query_id", "vec_id"], "left")
+    found = search(index, queries, k, doubt).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    compared = search(index, queries, k, doubt=None).join(found, ["query_id", "vec_id"], "left")
     return compared.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
@@ -112,14 +117,16 @@ def _in_lanes(frame: DataFrame, by: str, own_lanes: int, other_lanes: int) -> Da
     return frame.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(other_lanes - 1))))
 
 
-def _visit(visits: Rows, k: int, leaves: int) -> Rows:
-    """Rerank each query's candidates in a shard exactly. With no ``leaves``, all points are candidates."""
+def _visit(visits: Rows, k: int, doubt: float | None) -> Rows:
+    """Each query's best rows in a shard. One point more than ``k`` is sought, because one may be its own."""
     for dimension, members, points, forest, query_ids, queries in visits:
         ids, point_of = np.frombuffer(members, np.int64).reshape(2, -1)
         points, forest = np.frombuffer(points).reshape(-1, dimension), Forest.from_bytes(forest)
         for query_id, query in zip(np.frombuffer(query_ids, np.int64), np.frombuffer(queries).reshape(-1, dimension)):
-            near = forest.candidates(query, leaves) if leaves else np.arange(len(points))
-            scores = np.einsum("ij,j->i", points.take(near, axis=0), query)
+            if doubt is None:
+                near, scores = np.arange(len(points)), inner_products(points, query)
+            else:
+                near, scores = forest.candidates(points, query, k + 1, doubt)
             if len(near) > k + 1:
                 good = scores >= np.partition(scores, -k - 1)[-k - 1]
                 near, scores = near[good], scores[good]

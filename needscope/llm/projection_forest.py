@@ -7,11 +7,18 @@ Every level of a tree has a random direction, and each node halves its points at
 
 import heapq
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
 
+_LEAVES_AT_ONCE = 24
+
+# A share of fewer points would be too unsteady to end a search by.
+_LEAST_WATCHED = 64
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -39,24 +46,42 @@ class Forest:
             medians[:, node] = np.take_along_axis(along, moves[:, middle - start - 1 :][:, :2], axis=1).mean(axis=1)
         return cls(directions, medians, orderings)
 
-    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The points of the ``leaves`` most promising leaves of the whole forest, in ascending order.
+    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """The points of every leaf of the whole forest, most promising leaf first.
 
         All trees share one queue, ordered by the squared margins by which the query misses a branch.
         """
         (trees, size), depth = self.orderings.shape, self.directions.shape[1]
         heights, median = (self.directions @ unit_length(query)).tolist(), self.medians.item
         queue = [(0.0, tree, 1) for tree in range(trees)]
-        found = []
-        while queue and len(found) < leaves:
+        while queue:
             cost, tree, node = heapq.heappop(queue)
             for height in heights[tree][node.bit_length() - 1 :]:
                 margin = height - median(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             leaf = node - (1 << depth)
-            found.append(self.orderings[tree, leaf * size >> depth : (leaf + 1) * size >> depth])
-        return np.flatnonzero(np.bincount(np.concatenate(found)))
+            yield self.orderings[tree, leaf * size >> depth : (leaf + 1) * size >> depth]
+
+    def candidates(self, points: np.ndarray, query: np.ndarray, k: int, doubt: float) -> tuple[np.ndarray, np.ndarray]:
+        """The points met in the search for the ``k`` largest inner products, ascending, and their exact scores.
+
+        Leaves are read until no more than the share ``doubt`` of the best points was met just once. When nearly
+        all of them have turned up again in another tree, few that are as good can still be unseen (Good, 1953).
+        """
+        sightings, scores = np.zeros(len(points), np.int32), np.empty(len(points))
+        leaves, best, watched = self.leaves(query), np.empty(0, int), max(k, _LEAST_WATCHED)
+        while not sightings.all():
+            met = np.bincount(np.concatenate(list(islice(leaves, _LEAVES_AT_ONCE))), minlength=len(points))
+            new = np.flatnonzero((met > 0) & (sightings == 0))
+            sightings += met
+            scores[new] = inner_products(points.take(new, axis=0), query)
+            if len(best := np.concatenate([best, new])) >= watched:
+                best = best[np.argpartition(scores[best], -watched)[-watched:]]
+                if np.count_nonzero(sightings[best] == 1) <= doubt * watched:
+                    break
+        seen = np.flatnonzero(sightings)
+        return seen, scores[seen]
 
     def to_bytes(self) -> bytes:
         """The forest in NumPy's archive format."""
@@ -70,6 +95,11 @@ class Forest:
         return cls(**np.load(io.BytesIO(data)))
 
 
+def inner_products(points: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Each point's score. Unlike in a matrix product, its rounding does not depend on the other points."""
+    return np.einsum("ij,j->i", points, query)
+
+
 def unit_length(vectors: np.ndarray) -> np.ndarray:
     """Nonzero vectors, along the last axis, scaled to length 1 however large or small they are."""
     scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)

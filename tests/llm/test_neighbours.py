@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from needscope.llm import neighbours, queries
-from needscope.llm.projection_forest import Forest
+from needscope.llm.projection_forest import Forest, unit_length
 from needscope.runtime import small_frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -14,17 +14,40 @@ SCHEMA = "vec_id long, embedding array<double>"
 def test_one_leaf_of_each_tree_holds_the_point_and_all_leaves_hold_every_point():
     points = np.random.default_rng(0).standard_normal((333, 8))
     forest = Forest.from_bytes(Forest.grow(points, trees=3, leaf_size=10, seed=1).to_bytes())
-    assert all(number in forest.candidates(point, 1) for number, point in enumerate(points))
-    assert max(len(forest.candidates(point, 1)) for point in points) <= 10
-    assert len(forest.candidates(points[0], 1000)) == len(points)
+    assert all(number in next(forest.leaves(point)) for number, point in enumerate(points))
+    leaves = list(forest.leaves(points[0]))
+    assert max(map(len, leaves)) <= 10
+    assert np.bincount(np.concatenate(leaves)).tolist() == [3] * len(points)
 
 
-def test_a_full_shard_without_any_structure_reaches_the_recall():
-    points = np.random.default_rng(1).standard_normal((neighbours.SHARD_SIZE + 50, 64))
-    points, asked = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [-50])
+def searched(points: np.ndarray, asked: np.ndarray, k: int) -> tuple[float, float]:
+    """The recall in a shard of ``points``, and the share of it that was scored."""
     forest = Forest.grow(points, neighbours.TREES, neighbours.LEAF_SIZE, seed=0)
-    hits = [np.isin(np.argsort(-points @ query)[:20], forest.candidates(query, neighbours.LEAVES)) for query in asked]
-    assert np.mean(hits) >= 0.95
+    met = [forest.candidates(points, query, k, neighbours.DOUBT)[0] for query in asked]
+    hits = [np.isin(np.argsort(points @ -query)[:k], near) for query, near in zip(asked, met)]
+    return np.mean(hits), np.mean(list(map(len, met))) / len(points)
+
+
+@pytest.mark.parametrize(("dimension", "k"), [(3, 20), (64, 1), (64, 20), (64, 200), (768, 20)])
+def test_a_full_shard_without_any_structure_reaches_the_recall(dimension, k):
+    points = unit_length(np.random.default_rng(1).standard_normal((neighbours.SHARD_SIZE + 50, dimension)))
+    recall, _ = searched(*np.split(points, [-50]), k)
+    assert recall >= 0.95
+
+
+def test_clustered_vectors_are_searched_in_a_small_part_of_the_shard():
+    generator, size = np.random.default_rng(3), neighbours.SHARD_SIZE + 50
+    centres = generator.choice(generator.standard_normal((100, 64)), size)
+    recall, scored = searched(*np.split(unit_length(generator.normal(centres, 0.4)), [-50]), k=20)
+    assert recall >= 0.95
+    assert scored < 0.2
+
+
+def test_groups_of_near_copies_do_not_end_a_search_early():
+    generator = np.random.default_rng(4)
+    copies = generator.normal(generator.standard_normal((400, 64)).repeat(20, axis=0), 0.001)
+    recall, _ = searched(unit_length(copies), generator.standard_normal((200, 64)), k=20)
+    assert recall >= 0.9
 
 
 def test_search_over_shards_and_blocks_finds_large_inner_products_of_unequal_norms(spark):
@@ -32,7 +55,7 @@ def test_search_over_shards_and_blocks_finds_large_inner_products_of_unequal_nor
     points = generator.standard_normal((1500, 12)) * generator.lognormal(0, 0.3, (1500, 1))
     vectors = small_frame(spark, list(enumerate(points.tolist())), SCHEMA)
     index, asked = neighbours.build_index(vectors, trees=8, leaf_size=8, shard_size=150), vectors.where("vec_id < 40")
-    found = neighbours.search(index, asked, k=10, leaves=16, block=15).collect()
+    found = neighbours.search(index, asked, k=10, block=15).collect()
 
     scores = points[:40] @ points.T
     np.fill_diagonal(scores, -np.inf)
@@ -40,7 +63,7 @@ def test_search_over_shards_and_blocks_finds_large_inner_products_of_unequal_nor
     assert [row.score for row in found] == pytest.approx([scores[row.query_id, row.vec_id] for row in found])
     recall = np.mean([row.vec_id in np.argsort(-scores[row.query_id])[:10] for row in found])
     assert recall >= 0.9
-    assert neighbours.recall(index, asked, k=10, leaves=16) == pytest.approx(recall)
+    assert neighbours.recall(index, asked, k=10) == pytest.approx(recall)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
