@@ -86,42 +86,19 @@ def exact_quartiles(rows: DataFrame, group: str, labels: Sequence[str], value: s
     """``minimum``, ``q1``, ``median``, ``q3``, ``maximum`` and ``mean`` for each of a group's ``labels``.
 
     A quartile sits at position ``(n - 1) * p`` of the sorted known values and is interpolated linearly.
-    Equal values are counted before the shuffle. Blocks are equally wide on a logarithmic scale, which
-    bounds their number for any finite values, and only those that hold a quartile are sorted.
+    Equal values are counted before the shuffle. The search for the quartiles narrows twice: to blocks that are
+    equally wide on a logarithmic scale, which bounds their number for any finite values, and then to equal
+    parts of the range that such a block really spans, however narrow it is. Only those parts are sorted.
     """
     histogram = (
         rows.where(f"{group} IS NOT NULL AND {value} IS NOT NULL")
         .where(F.col(group).isin(*labels))
         .groupBy(group, F.expr(f"double({value}) AS value"))
         .agg(F.expr("count(*) AS weight"))
-        .withColumn("block", F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BLOCKS_PER_LOG_UNIT})"))
     )
-    keys, whole_group = [group, "block"], Window.partitionBy(group)
-    blocks = histogram.groupBy(*keys).agg(
-        F.expr("sum(weight) AS block_size"),
-        F.expr("min(value) AS minimum"),
-        F.expr("max(value) AS maximum"),
-        F.expr("sum(value * weight) AS total"),
-    )
-    holds_quartile = " OR ".join(
-        f"ceil({place}) >= block_start AND floor({place}) < block_start + block_size"
-        for place in map(_place, QUARTILES.values())
-    )
-    needed = (
-        _with_block_starts(blocks, [group])
-        .withColumns(
-            {
-                "minimum": F.min("minimum").over(whole_group),
-                "maximum": F.max("maximum").over(whole_group),
-                "total": F.sum("total").over(whole_group),
-            }
-        )
-        .where(holds_quartile)
-    )
-    # A quartile lies between two values, so no more than six blocks per label are broadcast.
-    running = F.sum("weight").over(Window.partitionBy(*keys).orderBy("value"))
+    running = F.sum("weight").over(Window.partitionBy(group, "block", "part").orderBy("value"))
     return (
-        _join_blocks(histogram, F.broadcast(needed), keys)
+        quartile_candidates(histogram, group)
         .withColumn("up_to_here", F.col("block_start") + running)
         .groupBy(group)
         .agg(
@@ -133,6 +110,36 @@ def exact_quartiles(rows: DataFrame, group: str, labels: Sequence[str], value: s
     )
 
 
+def quartile_candidates(histogram: DataFrame, group: str) -> DataFrame:
+    """The rows of ``value`` and ``weight`` in each ``block`` and ``part`` that holds a quartile of one of few groups.
+
+    ``block_start`` is the weight before that part. Every row also gets its group's ``group_size``, ``minimum``,
+    ``maximum`` and ``total``.
+    """
+    keys, whole_group = [group, "block"], Window.partitionBy(group)
+    values = histogram.withColumn("block", F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BLOCKS_PER_LOG_UNIT})"))
+    blocks = values.groupBy(*keys).agg(
+        F.expr("sum(weight) AS block_size"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
+        F.expr("sum(value * weight) AS total"),
+    )
+    blocks = _with_block_starts(blocks, [group]).withColumns(
+        {
+            "minimum": F.min("lowest").over(whole_group),
+            "maximum": F.max("highest").over(whole_group),
+            "total": F.sum("total").over(whole_group),
+        }
+    )
+    part = F.expr(f"coalesce(floor(try_divide(value - lowest, highest - lowest) * {_MAX_BLOCKS}), 0)")
+    near = _join_blocks(values, _holding_quartiles(blocks), keys).withColumn("part", part)
+
+    parts = near.groupBy(*keys, "part", "block_start", "group_size").agg(F.expr("sum(weight) AS block_size"))
+    earlier_parts = F.sum("block_size").over(Window.partitionBy(*keys).orderBy("part")) - F.col("block_size")
+    parts = parts.withColumn("block_start", F.col("block_start") + earlier_parts)
+    return _join_blocks(near.drop("block_start", "group_size"), _holding_quartiles(parts), [*keys, "part"])
+
+
 def with_fences(quartiles: DataFrame, reach: float = 1.5) -> DataFrame:
     """Add Tukey's ``low_fence`` and ``high_fence``, ``reach`` interquartile ranges outside the box."""
     margin = F.expr("q3 - q1") * reach
@@ -143,6 +150,15 @@ def _place(share: float) -> str:
     return f"(group_size - 1) * {share}D"
 
 
+def _holding_quartiles(blocks: DataFrame) -> DataFrame:
+    """The blocks that a quartile needs. It lies between two values, so at most six per group are broadcast."""
+    holds_quartile = " OR ".join(
+        f"ceil({place}) >= block_start AND floor({place}) < block_start + block_size"
+        for place in map(_place, QUARTILES.values())
+    )
+    return F.broadcast(blocks.where(holds_quartile).drop("block_size"))
+
+
 def _quantile(share: float) -> Column:
     place = _place(share)
     below = f"min(IF(up_to_here > floor({place}), value, NULL))"

@@ -53,6 +53,13 @@ def test_hash_blocks_follow_the_order_of_the_hash(spark):
     assert len(set(blocks)) == 16
 
 
+def test_few_of_the_values_in_a_very_narrow_range_are_sorted(spark):
+    histogram = spark.range(200_001).selectExpr("'a' AS label", "3 + id * 1e-13 AS value", "1L AS weight")
+    assert ranking.quartile_candidates(histogram, "label").count() < 100
+    [found] = ranking.exact_quartiles(histogram, "label", ["a"], "value").select(*ranking.QUARTILES).collect()
+    assert list(found) == [3 + place * 1e-13 for place in (50_000, 100_000, 150_000)]
+
+
 VALUES = st.one_of(st.floats(-1e12, 1e12), st.floats(3, 3.0001), st.integers(0, 3).map(float))
 
 
