@@ -17,6 +17,9 @@ FILE_REPORT = "file_report"
 # A line gets the first of these that applies.
 VERDICTS = ("bad_header", "malformed", "incomplete", "out_of_range", "unknown_place", "duplicate", ACCEPTED)
 
+# Repeated ids are first sought within stretches of this many lines, so that no id fills a task.
+STRETCH_LINES = 10_000
+
 
 def data_lines(uploads: DataFrame) -> DataFrame:
     """The lines after each file's header that are not empty, with ``line_no`` from 1 and ``has_header``."""
@@ -34,10 +37,21 @@ def data_lines(uploads: DataFrame) -> DataFrame:
 
 def judge_lines(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add the parsed ``record``, if there is one, and the ``verdict`` to each of the ``data_lines``."""
+    judged = staged(_judged_by_stretch(lines, municipalities), "judged-lines")
+    long_files = judged.where(F.col("line_no") >= STRETCH_LINES).select("file_id").distinct()
+    firsts = judged.where(F.col("verdict") == ACCEPTED).join(long_files, "file_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("file_id", "record.record_id").orderBy("line_no"))
+    repeats = staged(firsts.select("file_id", "line_no", place.alias("place")).where("place > 1"), "repeated-lines")
+    verdict = F.expr("IF(place IS NULL, verdict, 'duplicate')")
+    return judged.join(repeats, ["file_id", "line_no"], "left").withColumn("verdict", verdict).drop("place")
+
+
+def _judged_by_stretch(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The verdicts that lines would get if each stretch of a file stood alone."""
     # Lines are shuffled by the id they start with before they are parsed. One shuffle thus both spreads
     # a large file over many tasks and brings repeated ids together.
     leading_id = """coalesce(try_cast(btrim(substring_index(line, ',', 1), '"') AS BIGINT), line_no)"""
-    same_id = ("file_id", "leading_id")
+    same_id = ("file_id", "stretch", "leading_id")
     places = municipalities.selectExpr("municipality AS known_place").distinct()
     flag_values = ", ".join(FLAGS)
     out_of_range = f"least({flag_values}) < 0 OR greatest({flag_values}) > 1 OR age NOT BETWEEN 0 AND {MAX_AGE}"
@@ -50,7 +64,7 @@ def judge_lines(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
     first_sound = F.expr("min(IF(fault IS NULL, line_no, NULL))").over(Window.partitionBy(*same_id))
     return (
-        lines.withColumn("leading_id", F.expr(leading_id))
+        lines.withColumns({"stretch": F.expr(f"line_no DIV {STRETCH_LINES}"), "leading_id": F.expr(leading_id)})
         .repartition(*same_id)
         .withColumn("record", parse_line(F.col("line"), UPLOAD_RECORD))
         .select("*", "record.*")
@@ -69,7 +83,7 @@ def judge_lines(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 def validated(uploads: DataFrame, municipalities: DataFrame) -> dict[str, DataFrame]:
     """The accepted records of ``uploads``, their quarantined lines and the verdicts per file, by table name."""
-    judged = staged(judge_lines(data_lines(uploads), municipalities), "judged-lines")
+    judged = judge_lines(data_lines(uploads), municipalities)
     file_report = (
         judged.select("file_id", "verdict")
         .unionByName(uploads.select("file_id"), allowMissingColumns=True)

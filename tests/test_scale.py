@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from needscope.catalog import runnables
 from needscope.definitions import sql_definitions
+from needscope.functions.csv_lines import header_line
+from needscope.jobs import upload_validation
 from needscope.operators import cleaning, membership, skew
 from needscope.operators.star import Star
-from needscope.runtime import session_settings
-from needscope.schema import EXTRACT, FACTS, FLAGS
+from needscope.runtime import session_settings, small_frame
+from needscope.schema import EXTRACT, FACTS, FLAGS, UPLOAD_RECORD
 from needscope.sources.tables import BROADCAST_SETTING, Tables
 from tests.registries import fact
 from tests.support import assert_same_table, run_sql
@@ -94,6 +96,17 @@ def test_a_hot_person_is_shared_among_tasks(spark, registry, hot_person):
     assert max(per_task.values()) < 1.5 * len(facts) / 16
 
 
+def test_an_id_that_fills_an_upload_is_accepted_once_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(upload_validation, "STRETCH_LINES", 4)
+    records = [(7, "Nowhere")] * 5 + [(7, "Here")] * 20 + [(8, "Here")]
+    lines = [f"{record_id},{place},,,,{',0' * len(FLAGS)}" for record_id, place in records]
+    text = "\n".join([header_line(UPLOAD_RECORD), *lines])
+    uploads = small_frame(spark, [(1, text), (2, text)], "file_id long, csv_text string")
+    tables = upload_validation.validated(uploads, small_frame(spark, [("Here",)], "municipality string"))
+    assert sorted(row[:3] for row in tables["accepted"].collect()) == [(1, 7, 7), (1, 27, 8), (2, 7, 7), (2, 27, 8)]
+    assert [(row.unknown_place, row.duplicate) for row in tables["file_report"].collect()] == [(5, 19)] * 2
+
+
 def test_the_probe_of_a_huge_table_finds_a_hot_key_in_some_of_its_files(spark, output_dir, monkeypatch):
     spark.range(40_000, numPartitions=40).selectExpr("IF(id % 3 = 0, -1, id) AS key").write.parquet(output_dir)
     monkeypatch.setattr(skew, "_OPENED_BYTES", 1000)
