@@ -8,9 +8,10 @@ equal windows together, and loses none:
 2. Every other anchor gets a home, one of the stretches of text that hold it. Neighbouring anchors mostly
    share their home, so a copied passage travels there in one piece.
 3. Homes are gathered into shards. Each is a small, highly repetitive collection, in which a ``RunIndex``
-   marks the windows that also start earlier.
+   marks the windows that also start earlier. Windows whose hash occurs once in the shard need no indexing.
 4. A home too large for a shard is cut into parts. The windows that come first in their part go round again,
-   anchored by all their bytes. A string survives once per part, so the rounds shrink geometrically.
+   anchored by most of their bytes and from then on by all. A string survives once per part, so the rounds
+   shrink geometrically.
 
 Hashes only decide where text goes. Every match is established on the bytes themselves.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from needscope.llm.run_index import RunIndex
 from needscope.llm.scratch import Scratch, stored
 from needscope.llm.tasks import Groups, Rows, bundles, map_groups, rows_of, utf8, whole_row
-from needscope.llm.windows import scrambled, true_runs, window_hashes, window_minima
+from needscope.llm.windows import recurring, scrambled, true_runs, window_hashes, window_minima
 
 MIN_LENGTH = 100
 ANCHOR_LENGTH = 32
@@ -61,9 +62,10 @@ def repeated_spans(
     texts = docs.select(doc_id, base, utf8("text").alias("data")).where(F.col("doc_id").isNotNull())
 
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        rounds = []
+        # Most windows left by the first round share only a common line. A long anchor tells them apart in runs.
+        rounds, anchor_lengths = [], iter([anchor_length, min_length - (min_length - anchor_length) // 4])
         while not rounds or not texts.isEmpty():
-            passages = _passages(texts, min_length, min_length if rounds else anchor_length, shard_bytes, scratch)
+            passages = _passages(texts, min_length, next(anchor_lengths, min_length), shard_bytes, scratch)
             rounds.append(_search_shards(passages, min_length, shard_bytes, scratch))
             texts = rounds[-1].where(F.col("data").isNotNull()).drop("end")
         spans = stored(_merged(reduce(DataFrame.union, rounds).where(F.col("data").isNull())), "repeated-spans")
@@ -103,7 +105,9 @@ def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False)
     def remainders(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         return pa.array((remainder(data.as_py(), cut.as_py()) for data, cut in zip(texts, cuts)), pa.binary())
 
-    return remainders(utf8(text), spans)
+    # Texts without a span do not travel to Python and back.
+    is_cut = F.size(spans) > 0
+    return F.when(is_cut, remainders(utf8(F.when(is_cut, text)), spans)).otherwise(utf8(text))
 
 
 def _passages(texts: DataFrame, min_length: int, anchor_length: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
@@ -196,20 +200,46 @@ def _search(groups: Groups, min_length: int, shard_bytes: int) -> Rows:
     homes = ([(*row, part is not None) for row in set(rows)] for (_, part), rows in groups)
     for shard in bundles(homes, lambda rows: sum(len(row[2]) for row in rows), shard_bytes):
         doc_ids, bases, passages, is_divided = zip(*sorted(row for rows in shard for row in rows))
-        index = RunIndex(passages)
-        repeated = index.seen_before(min_length)
-        begins = index.terminators - index.lengths
-        last_open = np.where(is_divided, index.terminators - min_length, -1)
-        undecided = ~repeated & (np.arange(index.size) <= np.repeat(last_open, index.lengths + 1))
+        text, lengths = b"\0".join([*passages, b""]), np.array([len(passage) for passage in passages])
+        terminators = np.cumsum(lengths + 1) - 1
+        begins = terminators - lengths
+        is_window = np.arange(len(text)) <= np.repeat(terminators - min_length, lengths + 1)
+        repeated = _seen_before(text, is_window, min_length)
+        undecided = is_window & ~repeated & np.repeat(is_divided, lengths + 1)
         for windows in (repeated, undecided):
             starts, stops = true_runs(windows)
-            owners = np.searchsorted(index.terminators, starts)
+            owners = np.searchsorted(terminators, starts)
             starts, ends = starts - begins[owners], stops - begins[owners] + min_length - 1
             for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
                 data = passages[owner][start:end] if windows is undecided else None
                 yield doc_ids[owner], bases[owner] + start, bases[owner] + end, data
 
 
+def _seen_before(text: bytes, is_window: np.ndarray, min_length: int) -> np.ndarray:
+    """Which windows of a shard also start earlier, from an index of the stretches whose hashes recur.
+
+    Two copies of a stretch are indexed. What the index finds for the second holds for all later ones.
+    """
+    parts = (text[start : start + _SLICE_BYTES + min_length - 1] for start in range(0, len(text), _SLICE_BYTES))
+    hashes = [window_hashes(_BYTE_HASHES.take(np.frombuffer(part, np.uint8)), min_length) for part in parts]
+    repeated = np.zeros(len(text), bool)
+    repeated[is_window] = recurring(np.concatenate(hashes)[np.flatnonzero(is_window)])
+    starts, stops = true_runs(repeated)
+    indexed, copies, numbers = [], {}, []
+    for start, stop in zip(starts.tolist(), stops.tolist()):
+        stretch = text[start : stop + min_length - 1]
+        if len(known := copies.setdefault(stretch, [])) < 2:
+            known.append(len(indexed))
+            indexed.append(stretch)
+        numbers.append(known[-1])
+    if indexed:
+        index = RunIndex(indexed)
+        shifts = np.repeat((index.terminators - index.lengths)[numbers] - starts, stops - starts)
+        positions = np.flatnonzero(repeated)
+        repeated[positions] = index.seen_before(min_length)[positions + shifts]
+    return repeated
+
+
 def _merged(ranges: DataFrame) -> DataFrame:
     """Each text's ranges, counted from its first byte, with those that touch or overlap joined."""
     origin = F.shiftleft(F.shiftright("base", 32), 32)

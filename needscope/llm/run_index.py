@@ -51,9 +51,10 @@ class RunIndex:
         unfinished = np.searchsorted(-self.lengths[rows], -np.arange(self.lengths.max()))
         positions, sources = self.terminators[rows], self.terminators[rows - 1]
         lengths = np.zeros_like(positions)
+        run_of_row = np.repeat(np.arange(len(self.run_starts)), np.diff(self.run_starts, append=self.size))
         for active in unfinished.tolist():
             rows = rows[:active]
-            runs = self.run_starts.searchsorted(rows, "right") - 1
+            runs = run_of_row[rows]
             at_head = self.run_starts[runs] == rows
             positions = positions[:active] - 1
             sources = np.where(at_head, self._previous_ends[runs], sources[:active] - 1)
@@ -92,22 +93,32 @@ class RunIndex:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes in sorted order. The last symbol must occur nowhere else.
 
-    Each round sorts by as many ranks of the round before as fit into one integer.
+    Each round sorts by as many ranks of the round before as fit into one integer. Where two fit beside the
+    suffix's start, that is packed in too, because integers sort several times faster than their indices.
     """
     size = len(symbols)
-    order, ranks, reach = np.arange(size), symbols.astype(np.int64), 1
+    starts, ranks, reach = np.arange(size), symbols.astype(np.int64), 1
+    start_bits = (size - 1).bit_length()
     while True:
         bits = max(1, int(ranks.max()).bit_length())
+        is_packed = 2 * bits + start_bits <= 63
+        width = (63 - is_packed * start_bits) // bits
         keys = ranks.copy()
-        for shift in range(reach, reach * (63 // bits), reach):
+        for shift in range(reach, reach * width, reach):
             keys <<= bits
             keys[:-shift] |= ranks[shift:]
-        keys = keys[order]
-        # After the first rounds few suffixes still move, which is the best case of a merge sort.
-        moves = np.argsort(keys, kind="stable" if reach > 8 else "quicksort")
-        order, keys = order[moves], keys[moves]
-        classes = np.cumsum(np.diff(keys, prepend=keys[0]) != 0)
-        if classes[-1] == size - 1:
+        if is_packed:
+            keys <<= start_bits
+            keys |= starts
+            keys.sort()
+            order = keys & ((1 << start_bits) - 1)
+            keys >>= start_bits
+        else:
+            order = np.argsort(keys)
+            keys = keys[order]
+        is_new = keys[1:] != keys[:-1]
+        if is_new.all():
             return order
-        ranks[order] = classes
-        reach *= 63 // bits
+        keys[0], keys[1:] = 0, is_new
+        ranks[order] = np.cumsum(keys, out=keys)
+        reach *= width

@@ -33,6 +33,17 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def recurring(hashes: np.ndarray) -> np.ndarray:
+    """True for every 64-bit hash that occurs more than once, and for the rare others that differ only in low bits."""
+    bits = len(hashes).bit_length()
+    placed = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    places = (placed & ((1 << bits) - 1)).view(np.int64)
+    is_tied = (placed[1:] ^ placed[:-1]) >> bits == 0
+    flags = np.zeros(len(hashes), bool)
+    flags[places[1:][is_tied]] = flags[places[:-1][is_tied]] = True
+    return flags
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """The little-endian 64-bit word that starts at each position of ``data``, its end included."""
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))

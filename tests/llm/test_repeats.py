@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from needscope.llm import repeats
 from needscope.llm.repeats import remove_repeats, repeated_spans
-from needscope.llm.run_index import RunIndex
+from needscope.llm.run_index import RunIndex, suffix_array
 from needscope.llm.windows import true_runs
 from tests.llm.corpora import documents, prose
 
@@ -80,6 +81,39 @@ def test_a_passage_in_most_documents_is_divided_among_shards_and_still_exact(spa
     assert found == brute_force_spans(rows, 20)
 
 
+def test_a_common_line_in_varied_text_does_not_cost_a_row_per_window(spark, monkeypatch):
+    generator = random.Random(3)
+    line, passage = prose(generator, 20)[:70], prose(generator, 25)
+    rows = [(n, f"{prose(generator, 9)} {line} {prose(generator, 9)} {passage * (n % 2)}") for n in range(2000)]
+    made, segments = spark.sparkContext.accumulator(0), repeats._segments
+
+    def counted(batches, **lengths):
+        for batch in segments(batches, **lengths):
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(repeats, "_segments", counted)
+    assert found_spans(documents(spark, rows), shard_bytes=32_768) == brute_force_spans(rows, 100)
+    assert 0 < made.value < sum(len(text.encode()) - 99 for _, text in rows) / 5
+
+
+def test_a_shard_indexes_neither_unique_windows_nor_more_than_two_copies(monkeypatch):
+    generator, indexed = random.Random(4), []
+    copied = generator.randbytes(300)
+    rows = [(n, 0, copied if n % 2 else generator.randbytes(300)) for n in range(100)]
+    monkeypatch.setattr(repeats, "RunIndex", lambda passages: indexed.extend(passages) or RunIndex(passages))
+    found = list(repeats._search([((0, None), rows)], 100, repeats.SHARD_BYTES))
+    assert found == [(n, 0, 300, None) for n in range(3, 100, 2)]
+    assert indexed == [copied, copied]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 3), max_size=80), st.sampled_from([1, 2**28]))
+def test_suffixes_are_sorted_whether_or_not_their_starts_fit_into_the_keys(symbols, scale):
+    symbols = [*(symbol * scale for symbol in symbols), 0]
+    assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+
+
 def test_removal_keeps_rows_columns_nulls_and_whole_characters(spark):
     # The accented letters share their first or last byte, so the repeated bytes end inside a character.
     rows = [(1, "é0123456789é"), (1, "é0123456789é"), (2, "©0123456789è"), (2, "©0123456789è"), (3, None)]
