@@ -9,7 +9,7 @@ from needscope.ml import kmeans
 from needscope.operators import indicators, measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.runtime import checkpointed, small_frame, staged, work_folder
+from needscope.runtime import checkpointed, small_frame, staged, tasks_sized_for, work_folder
 from needscope.schema import FACTS, FLAGS, TABLES
 from needscope.sources.store import TableStore
 
@@ -32,7 +32,9 @@ def mine_segments(star: Star, store: TableStore, segments: int) -> tuple[kmeans.
     The segment takes the place of ``stored_cluster``, which becomes ``previous_cluster``. The store extends
     the star's folder, so every report can read it and then shows the new segments.
     """
-    records = staged(star.facts.select(*TABLES[FACTS].names).distinct(), "records")
+    facts = star.facts.select(*TABLES[FACTS].names)
+    with tasks_sized_for(facts):
+        records = staged(facts.distinct(), "records")
     tiered = records.where(flags.all_known()).join(star.dimension("tier", "tier"), "tier_sk", "left")
     patterns = checkpointed(indicators.pattern_counts(tiered, "tier"))
 

@@ -1,6 +1,7 @@
 """What jobs need from the cluster: shared scratch space, durable checkpoints and guarded collects."""
 
 import json
+import math
 import tempfile
 import threading
 import uuid
@@ -21,6 +22,10 @@ Result = TypeVar("Result")
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
+# About how many whole rows of a table one task keeps in memory, and the setting for it.
+ROWS_PER_TASK = 250_000
+ROWS_PER_TASK_SETTING = "spark.needscope.rowsPerTask"
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -88,6 +93,26 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             apply(before)
 
 
+@contextmanager
+def tasks_sized_for(table: DataFrame) -> Iterator[None]:
+    """Within a ``with`` block, divide scans and shuffles among as many tasks as the rows of ``table`` call for.
+
+    For steps such as ``distinct``, which hold all the rows of a task before and after their shuffle. Spark sizes
+    tasks by compressed bytes, and a fact takes some twenty times as much in memory. A scan is never cut finer
+    than the row groups of its files.
+    """
+    spark = table.sparkSession
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    tasks = str(max(math.ceil(table.count() / rows_per_task), spark.sparkContext.defaultParallelism))
+    layout = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, layout):
+        yield
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share the rows of a file scan among all cores if it has too few splits to keep them busy.
 

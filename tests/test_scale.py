@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from needscope.catalog import runnables
 from needscope.definitions import sql_definitions
 from needscope.functions.csv_lines import header_line
-from needscope.jobs import upload_validation
+from needscope.jobs import cluster_mining, upload_validation, warehouse_upsert
 from needscope.operators import cleaning, membership, skew
 from needscope.operators.star import Star
-from needscope.runtime import session_settings, small_frame
+from needscope.runtime import ROWS_PER_TASK_SETTING, session_settings, small_frame, staged, tasks_sized_for
 from needscope.schema import EXTRACT, FACTS, FLAGS, UPLOAD_RECORD
+from needscope.sources.store import TableStore
 from needscope.sources.tables import BROADCAST_SETTING, Tables
 from tests.registries import fact
 from tests.support import assert_same_table, run_sql
@@ -129,3 +130,51 @@ def test_results_are_the_same_when_no_table_can_be_broadcast(spark, awkward_dir,
     with session_settings(spark, NOTHING_IS_SMALL):
         result = QUERIES[name](spark, awkward_dir).toArrow()
     assert_same_table(result, run_sql(awkward_dir, sql_definitions()[name]))
+
+
+def rows_per_file(table) -> list[int]:
+    return [rows for _, rows in table.groupBy("_metadata.file_path").count().collect()]
+
+
+@pytest.fixture
+def facts_for_many_tasks(spark, registry):
+    """600 made-up records and some copies, in a session that allows a task about 25 rows."""
+    facts = [fact(key, *FLAGS[: key % 6]) for key in range(600)]
+    data_dir = registry(survey_facts=facts + facts[:50])
+    spark.conf.set(ROWS_PER_TASK_SETTING, "25")
+    yield data_dir
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
+@pytest.fixture
+def mined_records(monkeypatch) -> list:
+    """The tables of distinct records that segments are mined from, as they are written."""
+    tables = []
+
+    def staged_and_noted(frame, purpose):
+        tables.append(staged(frame, purpose))
+        return tables[-1]
+
+    monkeypatch.setattr(cluster_mining, "staged", staged_and_noted)
+    return tables
+
+
+def test_scans_are_divided_by_rows_only_while_tasks_are_sized(spark, output_dir):
+    files = 4 * spark.sparkContext.defaultParallelism
+    spark.range(10 * files, numPartitions=files).write.parquet(output_dir)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "10"}), tasks_sized_for(spark.read.parquet(output_dir)):
+        assert spark.read.parquet(output_dir).rdd.getNumPartitions() == files
+    assert spark.read.parquet(output_dir).rdd.getNumPartitions() < files
+
+
+def test_mining_drops_copies_in_tasks_of_bounded_size(spark, facts_for_many_tasks, mined_records):
+    assert cluster_mining.cluster_mining_job(spark, facts_for_many_tasks).count() == 600
+    assert max(rows_per_file(mined_records[0])) <= 50
+
+
+def test_a_warehouse_starts_in_tasks_of_bounded_size(spark, facts_for_many_tasks, output_dir):
+    store = TableStore(spark, output_dir)
+    warehouse_upsert.start_target(store, Tables(spark, facts_for_many_tasks))
+    sizes = rows_per_file(store.read("survey_facts"))
+    assert sum(sizes) == 600
+    assert max(sizes) <= 50
