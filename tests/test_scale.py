@@ -178,3 +178,9 @@ def test_a_warehouse_starts_in_tasks_of_bounded_size(spark, facts_for_many_tasks
     sizes = rows_per_file(store.read("survey_facts"))
     assert sum(sizes) == 600
     assert max(sizes) <= 50
+
+
+def test_the_segment_dashboard_drops_copies_in_tasks_of_bounded_size(spark, facts_for_many_tasks, mined_records):
+    lines = cluster_mining.segment_dashboard_job(spark, facts_for_many_tasks).collect()
+    assert sum(line.records for line in lines) == 600
+    assert max(rows_per_file(mined_records[0])) <= 50
