@@ -9,7 +9,15 @@ from needscope.ml import kmeans
 from needscope.operators import indicators, measures
 from needscope.operators.measures import MEASURED
 from needscope.operators.star import Star
-from needscope.runtime import checkpointed, small_frame, staged, tasks_sized_for, work_folder
+from needscope.runtime import (
+    checkpointed,
+    in_short_splits,
+    short_files,
+    small_frame,
+    staged,
+    tasks_sized_for,
+    work_folder,
+)
 from needscope.schema import FACTS, FLAGS, TABLES
 from needscope.sources.store import TableStore
 
@@ -34,7 +42,7 @@ def mine_segments(star: Star, store: TableStore, segments: int) -> tuple[kmeans.
     """
     facts = star.facts.select(*TABLES[FACTS].names)
     with tasks_sized_for(facts):
-        records = staged(facts.distinct(), "records")
+        records = staged(in_short_splits(facts).distinct(), "records")
     tiered = records.where(flags.all_known()).join(star.dimension("tier", "tier"), "tier_sk", "left")
     patterns = checkpointed(indicators.pattern_counts(tiered, "tier"))
 
@@ -49,15 +57,16 @@ def mine_segments(star: Star, store: TableStore, segments: int) -> tuple[kmeans.
     # There is at most one label per pattern: 32,768 rows.
     labels = F.broadcast(segmented.selectExpr("pattern", "segment AS stored_cluster", "distance").distinct())
     relabelled = records.withColumnRenamed("stored_cluster", "previous_cluster").select("*", flags.pattern())
-    store.replace_all(
-        {
-            FACTS: relabelled.join(labels, "pattern", "left").drop("pattern"),
-            VALIDATION: segmented.agg(
-                F.expr("coalesce(sum(people), 0) AS records"), kmeans.total_cost(), kmeans.mean_silhouette()
-            ),
-            SEGMENT_TIERS: segmented.groupBy("segment", "tier").agg(F.expr("sum(people) AS records")),
-        }
-    )
+    with short_files(records.sparkSession):
+        store.replace_all(
+            {
+                FACTS: relabelled.join(labels, "pattern", "left").drop("pattern"),
+                VALIDATION: segmented.agg(
+                    F.expr("coalesce(sum(people), 0) AS records"), kmeans.total_cost(), kmeans.mean_silhouette()
+                ),
+                SEGMENT_TIERS: segmented.groupBy("segment", "tier").agg(F.expr("sum(people) AS records")),
+            }
+        )
     store.commit(extends=star.tables.location)
     return centres, members
 
@@ -88,8 +97,12 @@ def segment_dashboard_job(
     centres, members = mine_segments(Star(spark, data_dir), TableStore(spark, output_dir), segments)
 
     mined = Star(spark, output_dir)
-    rows = mined.matched("stored_cluster", "tier", *MEASURED, *FLAGS).where("stored_cluster IS NOT NULL")
-    cells = checkpointed(measures.tally(rows, "stored_cluster", "tier", flags.pattern())).withColumns(flags.unpacked())
+    with tasks_sized_for(mined.facts, mined.tables.read("dim_person")):
+        rows = mined.matched("stored_cluster", "tier", *MEASURED, *FLAGS).where("stored_cluster IS NOT NULL")
+        tallies = measures.tally(rows, "stored_cluster", "tier", flags.pattern())
+        # The tallies do not grow with the facts, so the charts need no more tasks than there are cores.
+        cells = checkpointed(tallies.repartition(spark.sparkContext.defaultParallelism, "pattern"))
+    cells = cells.withColumns(flags.unpacked())
     feeds = cluster_feeds(cells, cells, mined.catalog)
     published = publish_feeds(feeds, mined.catalog, f"{output_dir}/{SEGMENT_CHARTS_FILE}")
     statistics, by_tier, radar = (published[name][1] for name in ("cluster_stats", "cluster_by_tier", "cluster_radar"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from needscope.jobs.summaries import publish_report
 from needscope.operators import cleaning
 from needscope.operators.cleaning import VERSION_ORDER
-from needscope.runtime import collect_small, run_together, staged, tasks_sized_for, work_folder
+from needscope.runtime import collect_small, in_short_splits, run_together, staged, tasks_sized_for, work_folder
 from needscope.schema import EXTRACT, FACTS, FLAGS, TABLES
 from needscope.sources.store import TableStore, Upsert
 from needscope.sources.tables import Tables
@@ -30,7 +30,7 @@ def start_target(store: TableStore, tables: Tables) -> None:
     """Commit the star as it is before any delivery, with each record once."""
     facts = tables.read(FACTS).select(*TABLES[FACTS].names)
     with tasks_sized_for(facts):
-        store.replace(FACTS, facts.distinct().selectExpr("*", *_UNCHANGED, "'kept' AS origin"))
+        store.replace(FACTS, in_short_splits(facts).distinct().selectExpr("*", *_UNCHANGED, "'kept' AS origin"))
     store.replace_all(
         {
             "dim_person": tables.read("dim_person").selectExpr(*TABLES["dim_person"].names, *_UNCHANGED),

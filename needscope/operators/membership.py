@@ -6,7 +6,7 @@ Surrogate keys come from sequences, so even a huge set of them usually has a sho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-key words of a bitmap that are broadcast: enough for 128 million consecutive keys.
+# About the most 64-key words of a bitmap that are broadcast: enough for 128 million consecutive keys.
 BITMAP_WORDS = 2_000_000
 
 
@@ -21,7 +21,8 @@ def with_listed_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFram
     span = highest - lowest + 1 if count else 0
     if count == span:
         return rows.where(F.col(key).between(lowest, highest))
-    bitmap = dimension.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    if span // 64 >= BITMAP_WORDS and bitmap.count() > BITMAP_WORDS:
+    # An estimate is enough to choose the way, and unlike an exact count it holds no words in memory.
+    if span // 64 >= BITMAP_WORDS and dimension.selectExpr(f"approx_count_distinct({word})").first()[0] > BITMAP_WORDS:
         return None
+    bitmap = dimension.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
     return rows.join(F.broadcast(bitmap), F.expr(f"{word} = word AND bits & {bit} <> 0")).drop("word", "bits")

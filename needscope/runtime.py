@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -93,17 +93,21 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             apply(before)
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
+
 @contextmanager
-def tasks_sized_for(table: DataFrame) -> Iterator[None]:
-    """Within a ``with`` block, divide scans and shuffles among as many tasks as the rows of ``table`` call for.
+def tasks_sized_for(table: DataFrame, *joined: DataFrame) -> Iterator[None]:
+    """Within a ``with`` block, divide scans and shuffles among as many tasks as the longest table's rows call for.
 
-    For steps such as ``distinct``, which hold all the rows of a task before and after their shuffle. Spark sizes
-    tasks by compressed bytes, and a fact takes some twenty times as much in memory. A scan is never cut finer
-    than the row groups of its files.
+    For steps such as ``distinct`` and sort-merge joins, which hold all the rows of a task. Spark sizes tasks by
+    compressed bytes, and a fact takes some twenty times as much in memory. A scan is never cut finer than the
+    row groups of its files, so files from elsewhere go through ``in_short_splits``.
     """
     spark = table.sparkSession
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
-    tasks = str(max(math.ceil(table.count() / rows_per_task), spark.sparkContext.defaultParallelism))
+    rows = max(frame.count() for frame in (table, *joined))
+    tasks = str(max(math.ceil(rows / _rows_per_task(spark)), spark.sparkContext.defaultParallelism))
     layout = {
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.shuffle.partitions": tasks,
@@ -113,6 +117,25 @@ def tasks_sized_for(table: DataFrame) -> Iterator[None]:
         yield
 
 
+def short_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, write no file of more rows than one task should hold."""
+    return session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(_rows_per_task(spark))})
+
+
+def in_short_splits(table: DataFrame) -> DataFrame:
+    """The rows of ``table`` in splits that one task can hold. For use within ``tasks_sized_for``.
+
+    A Parquet row group or a gzip file goes to one task, though it may have millions of rows. A table with such
+    a split is streamed into short files in the shared folder; any other is returned as it is.
+    """
+    spark = table.sparkSession
+    longest = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    if longest <= 2 * _rows_per_task(spark):
+        return table
+    with short_files(spark):
+        return staged(table, "splits")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share the rows of a file scan among all cores if it has too few splits to keep them busy.
 

@@ -9,10 +9,17 @@ from needscope.catalog import runnables
 from needscope.definitions import sql_definitions
 from needscope.functions.csv_lines import header_line
 from needscope.jobs import cluster_mining, upload_validation, warehouse_upsert
-from needscope.operators import cleaning, membership, skew
+from needscope.operators import cleaning, measures, membership, skew
 from needscope.operators.star import Star
-from needscope.runtime import ROWS_PER_TASK_SETTING, session_settings, small_frame, staged, tasks_sized_for
-from needscope.schema import EXTRACT, FACTS, FLAGS, UPLOAD_RECORD
+from needscope.runtime import (
+    ROWS_PER_TASK_SETTING,
+    in_short_splits,
+    session_settings,
+    small_frame,
+    staged,
+    tasks_sized_for,
+)
+from needscope.schema import EXTRACT, FACTS, FLAGS, TABLES, UPLOAD_RECORD
 from needscope.sources.store import TableStore
 from needscope.sources.tables import BROADCAST_SETTING, Tables
 from tests.registries import fact
@@ -184,3 +191,72 @@ def test_the_segment_dashboard_drops_copies_in_tasks_of_bounded_size(spark, fact
     lines = cluster_mining.segment_dashboard_job(spark, facts_for_many_tasks).collect()
     assert sum(line.records for line in lines) == 600
     assert max(rows_per_file(mined_records[0])) <= 50
+
+
+def most_rows_in_a_task(frame) -> int:
+    return max(rows for _, rows in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.fixture
+def facts_held(spark, monkeypatch) -> list[int]:
+    """For each ``distinct`` of whole facts, the most rows that one task takes in before the shuffle."""
+    frames, held = type(spark.range(0)), []
+    distinct = frames.distinct
+
+    def noted_distinct(frame):
+        if frame.columns == TABLES[FACTS].names:
+            held.append(most_rows_in_a_task(frame))
+        return distinct(frame)
+
+    monkeypatch.setattr(frames, "distinct", noted_distinct)
+    return held
+
+
+@pytest.mark.parametrize(("rows", "files", "is_copied"), [(200, 1, True), (200, 20, False), (0, 1, False)])
+def test_only_a_table_with_long_splits_is_copied_to_short_files(spark, output_dir, rows, files, is_copied):
+    spark.range(rows, numPartitions=files).write.parquet(output_dir)
+    table = spark.read.parquet(output_dir)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "10"}), tasks_sized_for(table):
+        divided = in_short_splits(table)
+    assert (divided is not table) == is_copied
+    assert sorted(row.id for row in divided.collect()) == list(range(rows))
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
+def test_the_segment_dashboard_shares_a_long_row_group_among_tasks(spark, facts_for_many_tasks, facts_held, output_dir):
+    lines = cluster_mining.segment_dashboard_job(spark, facts_for_many_tasks, output_dir).collect()
+    assert sum(line.records for line in lines) == sum(line.people for line in lines) == 600
+    assert max(facts_held) <= 50
+    assert max(rows_per_file(TableStore(spark, output_dir).read(FACTS))) <= 50
+
+
+def test_a_new_warehouse_shares_a_long_row_group_among_tasks(spark, facts_for_many_tasks, facts_held, output_dir):
+    store = TableStore(spark, output_dir)
+    warehouse_upsert.start_target(store, Tables(spark, facts_for_many_tasks))
+    assert sorted(row.record_id for row in store.read(FACTS).collect()) == list(range(600))
+    assert max(facts_held) <= 50
+
+
+def test_the_segment_dashboard_joins_scattered_persons_in_tasks_of_bounded_size(spark, registry, monkeypatch):
+    facts = [fact(key, *FLAGS[: key % 6], person_sk=1000 * key) for key in range(600)]
+    data_dir = registry(survey_facts=facts, dim_person=[{"person_sk": 1000 * key} for key in range(550)])
+    tally, joined = measures.tally, []
+
+    def noted_tally(rows, *by):
+        if "people" not in rows.columns:
+            joined.append(most_rows_in_a_task(rows))
+        return tally(rows, *by)
+
+    monkeypatch.setattr(measures, "tally", noted_tally)
+    monkeypatch.setattr(membership, "BITMAP_WORDS", 10)
+    with session_settings(spark, NOTHING_IS_SMALL | {ROWS_PER_TASK_SETTING: "25"}):
+        lines = cluster_mining.segment_dashboard_job(spark, data_dir).collect()
+    assert (sum(line.records for line in lines), sum(line.people for line in lines)) == (600, 550)
+    assert max(joined) <= 50
+
+
+def test_no_bitmap_is_built_for_keys_that_are_too_scattered(spark, monkeypatch):
+    persons = spark.range(100).selectExpr("1000 * id AS person_sk")
+    monkeypatch.setattr(membership, "BITMAP_WORDS", 10)
+    monkeypatch.setattr(type(persons), "groupBy", lambda *_: pytest.fail("The keys were grouped"))
+    assert membership.with_listed_key(persons, persons, "person_sk") is None
